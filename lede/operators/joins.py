@@ -1,0 +1,21 @@
+"""Join helpers with an explicit size check before broadcasting."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Lookup tables with at most this many rows are shipped to every task.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def bounded_broadcast(table: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Hint a broadcast of ``table`` only when its row count is within ``max_rows``.
+
+    The count is one small job over the lookup table. Beyond the bound the
+    table is returned unhinted, so Spark plans a shuffle join and adaptive
+    execution splits skewed keys on the other side.
+    """
+    if table.count() <= max_rows:
+        return F.broadcast(table)
+    return table
