@@ -10,15 +10,20 @@ text crosses the JVM/Python boundary once.
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Sequence
-from functools import lru_cache
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql.functions import pandas_udf
 
 from lede.rules import NAMESPACE_LINK_PREFIXES
 
+# Ship this module's code with the UDF, so executors need no installed copy
+# of the package to run it.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # One bracket pass: the literal that starts a span, its open and close chars.
 Pass = tuple[str, str, str]
 
@@ -28,8 +33,8 @@ def bracket_passes(link_prefixes: Sequence[str] = NAMESPACE_LINK_PREFIXES) -> tu
     return (("{{", "{", "}"), ("(", "(", ")")) + tuple((p, "[", "]") for p in link_prefixes)
 
 
-@lru_cache(maxsize=64)
 def _bracket_re(open_ch: str, close_ch: str) -> re.Pattern[str]:
+    # re keeps its own cache of compiled patterns.
     return re.compile("[" + re.escape(open_ch + close_ch) + "]")
 
 
