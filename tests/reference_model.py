@@ -1,0 +1,95 @@
+"""A plain-Python statement of the lead-sentence rules, for comparison with Spark.
+
+It walks every row in a loop, so it only suits the small test tables.
+"""
+
+from __future__ import annotations
+
+import re
+
+import regex
+
+from lede.functions.balanced import bracket_passes, strip_all
+from lede.rules import INTERNAL_TITLE_MARKERS, REDIRECT_PREFIXES
+
+_LINE = "[^\n\r\x85  ]"
+_DELETIONS = [r"(?s)<!--.*?-->", "<" + _LINE + "*?>", "==" + _LINE + "*?==", r"\{" + _LINE + r"*?\}",
+              "http" + _LINE + r"*?[ \t\n\x0b\f\r]", "&ndash"]
+_TOKEN = regex.compile(
+    r"\[\[|\]\]|<<|>>|'+|(?:St|Dr|Mr|Mrs|bzw)\.|[\p{L}\p{M}\p{N}]+(?:-[\p{L}\p{M}\p{N}]+)*|[^\p{White_Space}]"
+)
+
+
+def markup(s: str) -> str:
+    for pattern in _DELETIONS:
+        s = regex.sub(pattern, "", s)
+    return s
+
+
+def clean(s: str) -> str:
+    return markup(strip_all(s, bracket_passes()))
+
+
+def java_trim(s: str) -> str:
+    a, b = 0, len(s)
+    while a < b and ord(s[a]) <= 32:
+        a += 1
+    while b > a and ord(s[b - 1]) <= 32:
+        b -= 1
+    return s[a:b]
+
+
+def first_sentence(text: str) -> str:
+    out = []
+    for tok in _TOKEN.findall(java_trim(text)):
+        out.append(tok)
+        if tok == ".":
+            break
+    return "".join(t + " " for t in out)
+
+
+def space_quotes(s: str) -> str:
+    s = re.sub(r"([^ '])'", r"\1 '", s)
+    return java_trim(re.sub(r"'([^ '])", r"' \1", s))
+
+
+def normalize(title: str) -> str:
+    t = java_trim(title.split("|")[0]).replace(" ", "_")
+    if t and len(t[0].upper()) == 1:
+        t = t[0].upper() + t[1:]
+    return t
+
+
+def current(revisions):
+    """{(lang, page_id): (title, rev_id, text)} of the latest revisions."""
+    best = {}
+    for lang, pid, rid, ts, title, text in revisions:
+        if (lang, pid) not in best or (ts, rid) > best[(lang, pid)][0]:
+            best[(lang, pid)] = ((ts, rid), title, rid, text)
+    return {k: v[1:] for k, v in best.items()}
+
+
+def sitelink_index(entities):
+    links = {}
+    for eid, typ, sitelinks in entities:
+        if typ != "item" or not sitelinks:
+            continue
+        for lang, value in sitelinks.items():
+            if value is not None and ((lang, value) not in links or eid < links[(lang, value)]):
+                links[(lang, value)] = eid
+    return links
+
+
+def lead_sentences(revisions, entities):
+    """{(lang, page_id): (title, entity_id, sentence)} by the job's rules."""
+    links = sitelink_index(entities)
+    out = {}
+    for (lang, pid), (title, _rid, text) in current(revisions).items():
+        if text is None or text.startswith(REDIRECT_PREFIXES) or any(m in title for m in INTERNAL_TITLE_MARKERS):
+            continue
+        fs = first_sentence(clean(text))
+        if fs == "" or "may refer to" in fs:
+            continue
+        t = normalize(title)
+        out[(lang, pid)] = (t, links.get((lang, t), ""), space_quotes(markup(fs)))
+    return out
