@@ -253,3 +253,26 @@ def subject_candidates(subjects: DataFrame, entities: DataFrame, k: int = TOP_K)
         "subject_name",
         F.coalesce(F.col("candidate_ids"), F.array().cast("array<string>")).alias("candidate_ids"),
     )
+
+
+# The same results stated in SQL over the raw tables (DuckDB dialect).
+_ITEM_SITELINKS_SQL = """
+    SELECT entity_id, e.key AS lang, e.value AS sitelink
+    FROM (SELECT entity_id, unnest(map_entries(sitelinks)) AS e FROM kb_entities WHERE type = 'item')
+    WHERE e.value IS NOT NULL
+"""
+ITEM_NAMES_SQL = """
+    SELECT entity_id, field, e.key AS lang, e.value AS name FROM (
+        SELECT entity_id, 'label' AS field, unnest(map_entries(labels)) AS e FROM kb_entities WHERE type = 'item'
+        UNION ALL
+        SELECT entity_id, 'sitelink' AS field, unnest(map_entries(sitelinks)) AS e FROM kb_entities WHERE type = 'item')
+    WHERE e.value IS NOT NULL
+"""
+UNIQUE_SITELINKS_SQL = f"""
+    SELECT lang, sitelink, min(entity_id) AS entity_id, count(DISTINCT entity_id) AS n_items
+    FROM ({_ITEM_SITELINKS_SQL}) GROUP BY lang, sitelink
+"""
+AMBIGUOUS_SITELINKS_SQL = f"""
+    SELECT lang, sitelink, list_sort(list(DISTINCT entity_id)) AS entity_ids
+    FROM ({_ITEM_SITELINKS_SQL}) GROUP BY lang, sitelink HAVING count(DISTINCT entity_id) > 1
+"""

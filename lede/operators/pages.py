@@ -74,3 +74,34 @@ def page_counts(pages: DataFrame, rules: PageRules = DEFAULT_RULES) -> DataFrame
         F.count_if(valid_flag(rules)).alias("valid_count"),
         F.count_if(internal_flag("title", rules)).alias("invalid_count"),
     )
+
+
+# The same results stated in SQL over the raw tables (DuckDB dialect); the
+# tests compare the Spark jobs with them.
+_CURRENT_SQL = """
+    SELECT lang, page_id, rev_id, rev_ts, ns, title, text FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY lang, page_id ORDER BY rev_ts DESC, rev_id DESC) AS rn
+        FROM page_revisions) WHERE rn = 1
+"""
+_REDIRECT_SQL = (
+    "coalesce(starts_with(text, '#Redirect') OR starts_with(text, '#REDIRECT') "
+    "OR starts_with(text, '#redirect'), false)"
+)
+_INTERNAL_SQL = "coalesce(" + " OR ".join(
+    f"contains(title, '{m}')" for m in DEFAULT_RULES.internal_title_markers
+) + ", false)"
+
+CURRENT_REVISIONS_SQL = _CURRENT_SQL
+DROP_REDIRECTS_SQL = f"SELECT lang, page_id, title, text FROM ({_CURRENT_SQL}) WHERE NOT {_REDIRECT_SQL}"
+DROP_INTERNAL_PAGES_SQL = f"SELECT lang, page_id, title, text FROM ({_CURRENT_SQL}) WHERE NOT {_INTERNAL_SQL}"
+VALID_PAGES_SQL = (
+    f"SELECT lang, page_id, title, text FROM ({_CURRENT_SQL}) "
+    f"WHERE text IS NOT NULL AND NOT {_REDIRECT_SQL} AND NOT {_INTERNAL_SQL}"
+)
+PAGE_COUNTS_SQL = f"""
+    SELECT lang,
+           count(*) FILTER (WHERE text IS NOT NULL AND NOT {_REDIRECT_SQL} AND NOT {_INTERNAL_SQL}) AS valid_count,
+           count(*) FILTER (WHERE {_INTERNAL_SQL}) AS invalid_count
+    FROM ({_CURRENT_SQL}) GROUP BY lang
+"""

@@ -160,3 +160,12 @@ def read_published_run(spark: SparkSession, root: str, run_id: str) -> DataFrame
     if not is_committed(spark, target):
         raise FileNotFoundError(f"run {run_id} under {root} is not published")
     return spark.read.schema(SENTENCE_TABLE).parquet(target)
+
+
+# The duplicate report stated in SQL over the stored table (DuckDB dialect).
+SENTENCE_TABLE_DUPLICATES_SQL = """
+    SELECT lang, page_id, sum(copies)::BIGINT AS n_rows, count(*) AS n_distinct FROM (
+        SELECT page_id, lang, rev_id, title, subject_id, sentence, lem_sentence, indexed_ts, count(*) AS copies
+        FROM prior_sentences GROUP BY ALL)
+    GROUP BY lang, page_id HAVING sum(copies) > 1
+"""
