@@ -19,3 +19,12 @@ def bounded_broadcast(table: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS)
     if table.count() <= max_rows:
         return F.broadcast(table)
     return table
+
+
+def within_rows(tables: list[DataFrame], max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
+    """True when every table has at most ``max_rows`` rows, counted in one job."""
+    counts = None
+    for t in tables:
+        c = t.agg(F.count(F.lit(1)).alias("n"))
+        counts = c if counts is None else counts.unionByName(c)
+    return all(r.n <= max_rows for r in counts.collect())

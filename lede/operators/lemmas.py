@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lede.functions.text import has_annotation, java_trim, restore_brackets, tokens
-from lede.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
+from lede.operators.joins import DEFAULT_BROADCAST_ROWS, within_rows
 
 # Lemma marking a form that has no lemma: the token is kept as written.
 NO_LEMMA = "--"
@@ -75,34 +75,38 @@ class Lexicons:
     ):
         if check:
             require_consistent(lemma_lexicon, tag_lexicon)
+        # Every lookup table below has at most as many rows as its lexicon, so
+        # one count of the raw lexicons bounds all five broadcasts. Beyond the
+        # bound the lookups become shuffle joins, which adaptive execution
+        # splits where common tokens make them skewed.
+        small = within_rows([lemma_lexicon, tag_lexicon], max_broadcast_rows)
+
+        def ship(table: DataFrame) -> DataFrame:
+            return F.broadcast(table) if small else table
+
         en = lemma_lexicon.filter(F.col("lang") == "en")
         # English lookups use the form alone; a null-tag row is the entry.
-        self.en = bounded_broadcast(
+        self.en = ship(
             en.groupBy("form").agg(
                 F.coalesce(F.max(F.when(F.col("tag").isNull(), F.col("lemma"))), F.min("lemma")).alias(
                     "lemma"
                 )
-            ),
-            max_broadcast_rows,
+            )
         )
         de = lemma_lexicon.filter(F.col("lang") == "de")
-        self.de_tagged = bounded_broadcast(
-            de.filter(F.col("tag").isNotNull()).groupBy("form", "tag").agg(F.min("lemma").alias("lemma")),
-            max_broadcast_rows,
+        self.de_tagged = ship(
+            de.filter(F.col("tag").isNotNull()).groupBy("form", "tag").agg(F.min("lemma").alias("lemma"))
         )
-        self.de_default = bounded_broadcast(
-            de.filter(F.col("tag").isNull()).groupBy("form").agg(F.min("lemma").alias("lemma")),
-            max_broadcast_rows,
+        self.de_default = ship(
+            de.filter(F.col("tag").isNull()).groupBy("form").agg(F.min("lemma").alias("lemma"))
         )
-        self.tag_context = bounded_broadcast(
+        self.tag_context = ship(
             tag_lexicon.filter(F.col("prev_form").isNotNull())
             .groupBy("form", "prev_form")
-            .agg(F.min("tag").alias("tag")),
-            max_broadcast_rows,
+            .agg(F.min("tag").alias("tag"))
         )
-        self.tag_default = bounded_broadcast(
-            tag_lexicon.filter(F.col("prev_form").isNull()).groupBy("form").agg(F.min("tag").alias("tag")),
-            max_broadcast_rows,
+        self.tag_default = ship(
+            tag_lexicon.filter(F.col("prev_form").isNull()).groupBy("form").agg(F.min("tag").alias("tag"))
         )
 
 

@@ -43,7 +43,13 @@ def tokenize_pages(pages: DataFrame, rules: PageRules = DEFAULT_RULES) -> DataFr
     ).select("lang", "page_id", F.col("pos").cast("int").alias("pos"), "token")
 
 
-def first_sentence_stage(pages: DataFrame, rules: PageRules = DEFAULT_RULES) -> DataFrame:
+# Characters of cleaned text tokenized before falling back to the whole text.
+PREFIX_CHARS = 4096
+
+
+def first_sentence_stage(
+    pages: DataFrame, rules: PageRules = DEFAULT_RULES, prefix_chars: int = PREFIX_CHARS
+) -> DataFrame:
     """Every current page with its first sentence (valid pages) and its reason.
 
     Output: lang, page_id, rev_id, title, first_sentence, reason. Only valid
@@ -69,25 +75,26 @@ def first_sentence_stage(pages: DataFrame, rules: PageRules = DEFAULT_RULES) ->
         F.col("text").isNull().alias("_null_text"),
         clean_text_col(F.when(valid, F.col("text")), rules).alias("_clean"),
     )
-    cut = cleaned.select(
-        "lang",
-        "page_id",
-        "rev_id",
-        "title",
-        "_internal",
-        "_redirect",
-        "_null_text",
-        _once(tokens(java_trim("_clean"))).alias("_toks"),
+    keep = ["lang", "page_id", "rev_id", "title", "_internal", "_redirect", "_null_text"]
+    # Tokenize a prefix first. A "." token followed by two more tokens inside
+    # the prefix lies at least two characters before the cut, and the token
+    # rule never looks further than two characters past a match, so those
+    # tokens equal the whole text's. Only texts without such a period in the
+    # prefix are tokenized whole; each step is evaluated once per row.
+    prefix = F.substring(F.regexp_replace("_clean", r"\A[\x00-\x20]+", ""), 1, prefix_chars)
+    cut = cleaned.select(*keep, "_clean", _once(tokens(prefix)).alias("_ptoks"))
+    idx = F.array_position("_ptoks", ".")
+    prefix_ok = (idx > 0) & (F.size("_ptoks") >= idx + 2)
+    cut = cut.select(
+        *keep,
+        "_ptoks",
+        _once(F.when(~prefix_ok, tokens(java_trim("_clean")))).alias("_ftoks"),
     )
     cut = cut.select(
-        "lang",
-        "page_id",
-        "rev_id",
-        "title",
-        "_internal",
-        "_redirect",
-        "_null_text",
-        first_sentence_of_tokens(F.col("_toks")).alias("first_sentence"),
+        *keep,
+        F.when(prefix_ok, first_sentence_of_tokens(F.col("_ptoks")))
+        .otherwise(first_sentence_of_tokens(F.col("_ftoks")))
+        .alias("first_sentence"),
     )
     fs = F.col("first_sentence")
     reason = (
