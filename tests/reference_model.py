@@ -12,7 +12,7 @@ import regex
 from lede.functions.balanced import bracket_passes, strip_all
 from lede.rules import INTERNAL_TITLE_MARKERS, REDIRECT_PREFIXES
 
-_LINE = "[^\n\r\x85  ]"
+_LINE = "[^\n\r\u0085\u2028\u2029]"
 _DELETIONS = [r"(?s)<!--.*?-->", "<" + _LINE + "*?>", "==" + _LINE + "*?==", r"\{" + _LINE + r"*?\}",
               "http" + _LINE + r"*?[ \t\n\x0b\f\r]", "&ndash"]
 _TOKEN = regex.compile(
@@ -93,3 +93,83 @@ def lead_sentences(revisions, entities):
         t = normalize(title)
         out[(lang, pid)] = (t, links.get((lang, t), ""), space_quotes(markup(fs)))
     return out
+
+
+# --- lemmas ----------------------------------------------------------------
+
+MARKS = ("[[", "]]", "'''")
+BRACKETS = (("-lrb-", "("), ("-rrb-", ")"), ("-lcb-", "{"), ("-rcb-", "}"), ("-lsb-", "["), ("-rsb-", "]"))
+
+
+def tokens(s: str) -> list[str]:
+    return _TOKEN.findall(s)
+
+
+def lexicon_maps(lemma_rows, tag_rows):
+    en, de_tag, de_def, ctx, dflt = {}, {}, {}, {}, {}
+    for lang, form, tag, lemma in lemma_rows:
+        if lang == "en":
+            if form not in en or tag is None:
+                en[form] = lemma
+        elif lang == "de":
+            (de_def if tag is None else de_tag)[form if tag is None else (form, tag)] = lemma
+    for form, prev, tag in tag_rows:
+        if prev is None:
+            dflt[form] = tag
+        else:
+            ctx[(form, prev)] = tag
+    return en, de_tag, de_def, ctx, dflt
+
+
+def lemma_tokens(lang, toks, maps):
+    """[(token, tag, lemma, known)] of one sentence."""
+    en, de_tag, de_def, ctx, dflt = maps
+    out = []
+    for i, t in enumerate(toks):
+        if lang == "en":
+            found = en.get(t, en.get(t.lower()))
+            lem = found if found is not None else t
+            for a, b in BRACKETS:
+                lem = lem.replace(a, b)
+            lem = lem.lower()
+            tag = None
+        else:
+            tag = ctx.get((t, toks[i - 1])) if i > 0 else None
+            tag = tag if tag is not None else dflt.get(t)
+            found = de_tag.get((t, tag)) if tag is not None else None
+            found = found if found is not None else de_def.get(t)
+            lem = t if found == "--" else (found.lower() if found is not None else t.lower())
+        if any(m in t for m in MARKS):
+            lem = t
+        out.append((t, tag, lem, found is not None))
+    return out
+
+
+def lem_sentence(lang, sentence, maps):
+    if lang not in ("en", "de"):
+        return ""
+    return java_trim(" ".join(x[2] for x in lemma_tokens(lang, tokens(sentence), maps)))
+
+
+# --- subjects, words, phrases ------------------------------------------------
+
+_QUOTED = regex.compile("'+" + _LINE + "*?'+")
+
+
+def subject_name(sentence: str) -> str:
+    found = _QUOTED.findall(sentence)
+    last = found[-1] if found else ""
+    name = java_trim(last.replace("'", ""))
+    return java_trim(name.replace("[[ ", "").replace(" ]]", ""))
+
+
+_WORD = regex.compile(r"[\p{L}\p{M}\p{N}]+")
+
+
+def words(s):
+    return _WORD.findall(s.lower()) if s is not None else []
+
+
+def contains_phrase(doc, q):
+    n = len(q)
+    return n > 0 and any(doc[i : i + n] == q for i in range(len(doc) - n + 1))
