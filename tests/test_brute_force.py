@@ -177,3 +177,102 @@ def test_redirects(spark, tables):
             cur_id = nxt
     got = {(r.lang, r.page_id): (r.final_page_id, r.hops, r.status) for r in jobs.resolve_redirect_chains(spark, tables["dir"]).collect()}
     assert got == want
+
+
+def valid_current(tables):
+    out = {}
+    for (lang, pid), (title, rid, text) in M.current(tables["revs"]).items():
+        if text is None or text.startswith(M.REDIRECT_PREFIXES) or any(m in title for m in M.INTERNAL_TITLE_MARKERS):
+            continue
+        out[(lang, pid)] = (title, rid, text)
+    return out
+
+
+def test_page_reports(spark, tables, linked):
+    valid = valid_current(tables)
+    firsts = {k: M.first_sentence(M.clean(v[2])) for k, v in valid.items()}
+    got = {(r.lang, r.page_id): r.first_sentence for r in jobs.first_sentences(spark, tables["dir"]).collect()}
+    assert got == firsts
+    n_tokens = sum(len(M.tokens(M.clean(v[2]))) for v in valid.values())
+    assert jobs.tokenize_pages(spark, tables["dir"]).count() == n_tokens
+    by_title = {}
+    for (lang, pid), (title, _, _) in valid.items():
+        by_title.setdefault((lang, M.normalize(title)), []).append(pid)
+    want = {k: sorted(v) for k, v in by_title.items() if len(v) > 1}
+    got = {(r.lang, r.norm_title): r.page_ids for r in jobs.title_collisions(spark, tables["dir"]).collect()}
+    assert got == want
+    links = M.sitelink_index(tables["ents"])
+    dis = {
+        k: (M.normalize(valid[k][0]), links.get((k[0], M.normalize(valid[k][0])), ""))
+        for k, fs in firsts.items()
+        if "may refer to" in fs
+    }
+    got = {(r.lang, r.page_id): (r.norm_title, r.entity_id) for r in jobs.disambiguation_pages(spark, tables["dir"]).collect()}
+    assert got == dis
+
+
+def test_link_reviews(spark, tables, linked):
+    rates = {}
+    for (lang, _), (_, eid, _) in linked.items():
+        n, k = rates.get(lang, (0, 0))
+        rates[lang] = (n + 1, k + (eid != ""))
+    got = {r.lang: (r.n_sentences, r.n_linked, r.rate) for r in jobs.link_rate_by_lang(spark, tables["dir"]).collect()}
+    assert got == {lang: (n, k, k / n) for lang, (n, k) in rates.items()}
+
+    near = {}
+    for eid, typ, sitelinks in tables["ents"]:
+        if typ == "item" and sitelinks:
+            for lang, v in sitelinks.items():
+                if v is not None:
+                    key = (lang, v.lower().replace(" ", "_"))
+                    near[key] = min(eid, near.get(key, eid))
+    want = {
+        k: near.get((k[0], title.lower().replace(" ", "_")))
+        for k, (title, eid, _) in linked.items()
+        if eid == ""
+    }
+    got = {(r.lang, r.page_id): r.near_entity_id for r in jobs.unlinked_titles(spark, tables["dir"]).collect()}
+    assert got == want
+
+    labels = {}
+    for eid, typ, lab in tables["labels"]:
+        if typ == "item" and lab:
+            for lang, v in lab.items():
+                labels[(eid, lang)] = v
+    want = {}
+    for (lang, pid), (_, eid, sentence) in linked.items():
+        if eid == "":
+            continue
+        name = M.subject_name(sentence)
+        label = labels.get((eid, lang))
+        if label is None or M.java_trim(label.lower()) != M.java_trim(name.lower()):
+            want[(lang, pid)] = (eid, name, label)
+    got = {(r.lang, r.page_id): (r.entity_id, r.subject_name, r.label) for r in jobs.subject_label_mismatch(spark, tables["dir"]).collect()}
+    assert got == want
+
+
+def test_sample_is_exact_in_size_and_seeded(spark, tables, linked):
+    from lede.operators.review import sample_per_lang
+
+    rows = jobs.lead_sentences_linked(spark, tables["dir"])
+    per_lang = {}
+    for lang, _ in linked:
+        per_lang[lang] = per_lang.get(lang, 0) + 1
+    a = sample_per_lang(rows, 100, seed=1).collect()
+    b = sample_per_lang(rows.repartition(5), 100, seed=1).collect()
+    c = sample_per_lang(rows, 100, seed=2).collect()
+    assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+    assert sorted(map(tuple, a)) != sorted(map(tuple, c))
+    counts = {}
+    for r in a:
+        counts[r.lang] = counts.get(r.lang, 0) + 1
+        assert linked[(r.lang, r.page_id)] == (r.title, r.entity_id, r.sentence)
+    assert counts == {lang: min(100, n) for lang, n in per_lang.items()}
+
+
+def test_strip_markup_html(spark, data_dir):
+    d = f"{data_dir}/{SCALE}"
+    rows = duckdb.connect().execute(f"select page_id, html from '{d}/pages.parquet'").fetchall()
+    want = {pid: (M.markup(html) if html is not None else None) for pid, html in rows}
+    got = {r.page_id: r.text for r in jobs.strip_markup_html(spark, d).collect()}
+    assert got == want
