@@ -72,7 +72,7 @@ def normalize_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def page_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid and internal-title page counts per language."""
-    return pages.page_counts(_current(spark, tables_dir))
+    return pages.page_counts_of_revisions(read_table(spark, tables_dir, "page_revisions"))
 
 
 def page_validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -76,6 +76,31 @@ def page_counts(pages: DataFrame, rules: PageRules = DEFAULT_RULES) -> DataFrame
     )
 
 
+def current_page_flags(revisions: DataFrame, rules: PageRules = DEFAULT_RULES) -> DataFrame:
+    """The latest revision of every page, reduced to its two flags.
+
+    The flags are computed before the shuffle, so ranking the revisions moves
+    a few bytes per revision instead of its text.
+    """
+    flagged = revisions.select(
+        "lang",
+        "page_id",
+        "rev_ts",
+        "rev_id",
+        valid_flag(rules).alias("valid"),
+        internal_flag("title", rules).alias("internal"),
+    )
+    w = Window.partitionBy(*PAGE_KEY).orderBy(F.col("rev_ts").desc(), F.col("rev_id").desc())
+    return flagged.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
+
+
+def page_counts_of_revisions(revisions: DataFrame, rules: PageRules = DEFAULT_RULES) -> DataFrame:
+    """page_counts over the current revisions of raw revision rows."""
+    return current_page_flags(revisions, rules).groupBy("lang").agg(
+        F.count_if("valid").alias("valid_count"), F.count_if("internal").alias("invalid_count")
+    )
+
+
 # The same results stated in SQL over the raw tables (DuckDB dialect); the
 # tests compare the Spark jobs with them.
 _CURRENT_SQL = """

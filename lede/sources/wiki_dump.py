@@ -78,8 +78,12 @@ def read_wiki_dump(chunks: DataFrame) -> DataFrame:
     Columns: chunk_id, lang, page_id, ns, title, redirect_title, rev_id,
     rev_ts (UTC wall time), text (last revision, entities decoded, untrimmed).
     """
-    parsed = parse_dump_chunks(chunks).filter(F.col("problem").isNull())
-    return parsed.select(
+    return readable_pages(parse_dump_chunks(chunks))
+
+
+def readable_pages(parsed: DataFrame) -> DataFrame:
+    """Typed page rows of already parsed chunks (see parse_dump_chunks)."""
+    return parsed.filter(F.col("problem").isNull()).select(
         "chunk_id",
         "lang",
         F.col("_id").cast("long").alias("page_id"),
