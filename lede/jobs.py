@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lede.operators import lemma_models, lemmas, linking, markup, pages, redirects, review, search
+from lede.operators.reuse import materialize
 from lede.operators.sentences import (
     extract_subject_names as _subjects,
 )
@@ -289,7 +290,7 @@ def collect_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def subject_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ranked items matching each lead sentence's subject name."""
-    subjects = _subjects(_linked(spark, tables_dir))
+    subjects = materialize(_subjects(_linked(spark, tables_dir)))
     return linking.subject_candidates(subjects, _entities(spark, tables_dir))
 
 
@@ -308,7 +309,7 @@ def link_rate_by_lang(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def subject_label_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Linked sentences whose subject name differs from the item's label."""
-    linked = _linked(spark, tables_dir)
+    linked = materialize(_linked(spark, tables_dir))
     return review.subject_label_mismatch(linked, _subjects(linked), _entities(spark, tables_dir))
 
 

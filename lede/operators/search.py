@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lede.functions.text import words
 from lede.operators.linking import distinct_phrases, phrase_key, phrase_matches
+from lede.operators.reuse import materialize
 
 TEXT_FIELDS = ("sentence", "lem_sentence")
 
@@ -15,32 +16,30 @@ def build_search_index(sentences: DataFrame) -> DataFrame:
     """Postings (lang, field, term, page_id, positions) of the sentence table.
 
     Words of both sentence fields with their word numbers, and each subject
-    id as a whole term at position 0. Grouping is on (lang, field, term,
-    page_id); the words of one page are pre-aggregated in the task that
-    produced them, so the shuffle carries one row per page and term.
+    id as a whole term at position 0. All three fields come from one pass
+    over the sentences (a single generator), so the sentence table's plan is
+    evaluated once. Grouping is on (lang, field, term, page_id); a page's
+    postings are pre-aggregated in the task that produced them.
     """
-    text_rows = None
-    for field in TEXT_FIELDS:
-        part = sentences.select(
-            "lang",
-            "page_id",
-            F.lit(field).alias("field"),
-            F.posexplode(words(field)).alias("pos", "term"),
+
+    def numbered(field: str, values) -> F.Column:
+        return F.transform(
+            values, lambda w, i: F.struct(F.lit(field).alias("field"), w.alias("term"), i.alias("pos"))
         )
-        text_rows = part if text_rows is None else text_rows.unionByName(part)
-    text_postings = text_rows.groupBy("lang", "field", "term", "page_id").agg(
-        F.sort_array(F.collect_list(F.col("pos").cast("int"))).alias("positions")
-    )
-    subject_postings = (
-        sentences.select("lang", "page_id", F.explode("subject_id").alias("term"))
-        .filter(F.col("term").isNotNull())
-        .select("lang", F.lit("subject_id").alias("field"), "term", "page_id")
-        .dropDuplicates(["lang", "field", "term", "page_id"])
-        .withColumn("positions", F.array(F.lit(0)))
+
+    entries = F.concat(
+        numbered("sentence", words("sentence")),
+        numbered("lem_sentence", words("lem_sentence")),
+        F.transform(
+            F.filter(F.coalesce("subject_id", F.array().cast("array<string>")), lambda s: s.isNotNull()),
+            lambda s: F.struct(F.lit("subject_id").alias("field"), s.alias("term"), F.lit(0).alias("pos")),
+        ),
     )
-    return text_postings.unionByName(subject_postings).select(
-        "lang", "field", "term", "page_id", "positions"
+    rows = sentences.select("lang", "page_id", F.inline(entries))
+    grouped = rows.groupBy("lang", "field", "term", "page_id").agg(
+        F.sort_array(F.collect_set(F.col("pos").cast("int"))).alias("positions")
     )
+    return grouped.select("lang", "field", "term", "page_id", "positions")
 
 
 def write_search_index(postings: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -84,9 +83,11 @@ def top_terms(postings: DataFrame, field: str = "lem_sentence", k: int = 100) ->
 def search_sentences(mentions: DataFrame, sentences: DataFrame) -> DataFrame:
     """(mention_id, page_id) for every sentence containing the mention as a phrase."""
     phrases = distinct_phrases(mentions, "mention")
-    docs = sentences.select(
-        "lang", F.col("page_id").alias("doc_id"), words("sentence").alias("dwords")
-    ).filter(F.size("dwords") > 0)
+    docs = materialize(
+        sentences.select("lang", F.col("page_id").alias("doc_id"), words("sentence").alias("dwords")).filter(
+            F.size("dwords") > 0
+        )
+    )
     matches = phrase_matches(phrases, docs)
     keyed = (
         mentions.withColumn("_qwords", words("mention"))
