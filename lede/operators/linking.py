@@ -14,6 +14,20 @@ from lede.functions.text import words
 
 TOP_K = 10_000
 
+_GROUP_LIMIT_CONF = "spark.sql.optimizer.windowGroupLimitThreshold"
+
+
+def allow_group_limit(spark, k: int) -> None:
+    """Let Spark plan a top-``k`` window filter as a map-side group limit.
+
+    Spark inserts the limit only for bounds up to this threshold (1,000 by
+    default); below ``k`` a hot group would reach its ranking task whole.
+    The threshold is only ever raised.
+    """
+    current = int(spark.conf.get(_GROUP_LIMIT_CONF, "1000"))
+    if current < k:
+        spark.conf.set(_GROUP_LIMIT_CONF, str(k))
+
 
 def items(entities: DataFrame) -> DataFrame:
     """Entities whose type is exactly "item"."""
@@ -177,10 +191,10 @@ def ranked_label_candidates(phrases: DataFrame, entities: DataFrame, k: int = TO
     Fewer words in the matching label rank first, then entity_id ascending.
     A row_number() filter with a constant bound is planned as a group limit
     before the shuffle, so a phrase with millions of candidates sends at most
-    ``k`` rows per map task (when k is within the session's group-limit
-    threshold, spark.sql.optimizer.windowGroupLimitThreshold).
+    ``k`` rows per map task to the task that ranks it.
     """
     matches = phrase_matches(phrases, label_docs(entities))
+    allow_group_limit(phrases.sparkSession, k)
     w = Window.partitionBy("lang", "phrase").orderBy("n_doc_words", "doc_id")
     return (
         matches.withColumn("rank", F.row_number().over(w))

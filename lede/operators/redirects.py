@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lede.functions.text import normalize_title
 from lede.operators.pages import redirect_flag
+from lede.operators.reuse import materialize
 from lede.rules import DEFAULT_RULES, PageRules
 
 # The first "[[" and the next "]]" after it, across lines.
@@ -36,7 +37,6 @@ def resolve_redirect_chains(
     pages: DataFrame,
     rules: PageRules = DEFAULT_RULES,
     max_hops: int = 64,
-    checkpoint_every: int = 4,
 ) -> DataFrame:
     """Follow every redirect to its final page, detecting loops and dead ends.
 
@@ -44,10 +44,11 @@ def resolve_redirect_chains(
     norm_title) -> smallest page_id; chains stop when the page is missing,
     is not a redirect ("resolved") or was visited before ("cycle"). The loop
     runs one join per hop over only the chains still open; the visited ids
-    of a chain travel with it. Lineage is cut with checkpoint() every few
-    hops. Chains longer than ``max_hops`` raise, instead of being cut.
+    of a chain travel with it. The page lookup and the redirect edges are
+    computed once (materialized) and the open chains at every hop, so each
+    hop joins small inputs instead of recomputing the pages. Chains longer
+    than ``max_hops`` raise, instead of being cut.
     """
-    spark = pages.sparkSession
     titled = pages.select(
         "lang",
         "page_id",
@@ -56,12 +57,14 @@ def resolve_redirect_chains(
     )
     lookup = titled.groupBy("lang", "norm_title").agg(F.min("page_id").alias("next_id"))
     nodes = titled.join(lookup, ["lang", "norm_title"]).filter(F.col("page_id") == F.col("next_id"))
-    nodes = nodes.select("lang", F.col("page_id").alias("next_id"), "is_redirect")
+    nodes = materialize(nodes.select("lang", F.col("page_id").alias("next_id"), "is_redirect"))
     targets = redirect_targets(pages, rules).select("lang", "page_id", "target")
     # next hop of every redirect page: (lang, page_id) -> target page id or null
-    edges = targets.join(
-        lookup.withColumnRenamed("norm_title", "target"), ["lang", "target"], "left"
-    ).select("lang", F.col("page_id").alias("from_id"), "next_id")
+    edges = materialize(
+        targets.join(lookup.withColumnRenamed("norm_title", "target"), ["lang", "target"], "left").select(
+            "lang", F.col("page_id").alias("from_id"), "next_id"
+        )
+    )
 
     open_chains = edges.select(
         "lang",
@@ -99,9 +102,7 @@ def resolve_redirect_chains(
             F.concat("visited", F.array("cur_id")).alias("visited"),
             (F.col("hops") + 1).alias("hops"),
         )
-        if (step + 1) % checkpoint_every == 0:
-            finished = finished.checkpoint()
-            next_open = next_open.checkpoint()
+        next_open = materialize(next_open)
         done.append(finished)
         open_chains = next_open
         if next_open.isEmpty():
