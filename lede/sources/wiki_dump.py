@@ -110,3 +110,22 @@ def dump_quarantine(chunks: DataFrame, keep_xml: bool = False) -> DataFrame:
 def write_quarantine(chunks: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Store the quarantined chunks with their raw xml for inspection."""
     dump_quarantine(chunks, keep_xml=True).write.mode(mode).parquet(path)
+
+
+def read_dump_files(spark, path: str) -> DataFrame:
+    """Raw MediaWiki export files (plain or .bz2) as (chunk_id, dump_file, xml) chunks.
+
+    The files are read as text records ending at each "</page>", so Spark
+    splits even one huge file (bzip2 is a splittable codec) into parallel
+    tasks. Each record is cut to start at its "<page>" and closed again; the
+    file header before the first page and the closing tag are dropped. A page
+    cut off at the end of a truncated file stays unclosed and is quarantined
+    by the parser. chunk_id increases in file order within each file.
+    """
+    records = spark.read.option("lineSep", "</page>").text(path)
+    start = F.instr(F.col("value"), "<page>")
+    return records.filter(start > 0).select(
+        F.monotonically_increasing_id().alias("chunk_id"),
+        F.col("_metadata.file_name").alias("dump_file"),
+        F.concat(F.lit("  "), F.expr("substring(value, instr(value, '<page>'))"), F.lit("</page>\n")).alias("xml"),
+    )
