@@ -259,3 +259,8 @@ def unknown_token_counts(token_lemmas: DataFrame) -> DataFrame:
     return per_page.groupBy("lang", "token").agg(
         F.sum("_n").cast("long").alias("occurrences"), F.count(F.lit(1)).alias("pages")
     )
+
+
+def flag_annotation_tokens(token_rows_df: DataFrame, col: str = "token") -> DataFrame:
+    """Add ``is_mark``: the token holds "[[", "]]" or "'''" and is never lemmatized."""
+    return token_rows_df.withColumn("is_mark", has_annotation(col))

@@ -68,3 +68,17 @@ def clean_texts(revisions: DataFrame, rules: PageRules = DEFAULT_RULES) -> DataF
 def strip_markup_html(web_pages: DataFrame) -> DataFrame:
     """Raw web pages after the markup deletions (null html stays null)."""
     return web_pages.select("page_id", strip_markup("html").alias("text"))
+
+
+def strip_balanced_spans(df: DataFrame, col: str, pattern: str, open_ch: str, close_ch: str) -> DataFrame:
+    """``col`` without every bracket-balanced span starting with ``pattern``.
+
+    ``pattern`` must start with ``open_ch``; an unbalanced span deletes the
+    rest of the text.
+    """
+    return df.withColumn(col, balanced_strip_udf([(pattern, open_ch, close_ch)])(F.col(col)))
+
+
+def clean_column(df: DataFrame, col: str = "text", rules: PageRules = DEFAULT_RULES) -> DataFrame:
+    """``col`` fully cleaned, as the job cleans before cutting the first sentence."""
+    return df.withColumn(col, clean_text_col(col, rules))

@@ -150,3 +150,18 @@ def lead_sentences(pages: DataFrame, rules: PageRules = DEFAULT_RULES) -> DataFr
 def extract_subject_names(sentences: DataFrame, sentence: str = "sentence") -> DataFrame:
     """The last quoted span of every sentence, as ``subject_name``."""
     return sentences.select("lang", "page_id", subject_name(sentence).alias("subject_name"))
+
+
+def drop_empty_sentences(df: DataFrame, col: str = "sentence") -> DataFrame:
+    """Rows whose sentence kept at least one token."""
+    return df.filter(F.length(col) > 0)
+
+
+def drop_disambiguation(df: DataFrame, col: str = "sentence", rules: PageRules = DEFAULT_RULES) -> DataFrame:
+    """Rows whose sentence holds none of the disambiguation phrases (case-sensitive)."""
+    return df.filter(~F.coalesce(any_substring(col, rules.disambiguation_phrases), F.lit(False)))
+
+
+def space_quotes(df: DataFrame, col: str = "sentence") -> DataFrame:
+    """``col`` with every run of apostrophes set apart by spaces, trimmed."""
+    return df.withColumn(col, space_quote_runs(col))

@@ -44,6 +44,16 @@ def write_sentence_table(records: DataFrame, path: str) -> DataFrame:
     return ready
 
 
+def write_sentences(records: DataFrame, path: str, mode: str = "overwrite", shards: int | None = None) -> None:
+    """Store sentence records at ``path`` with ``mode`` ("overwrite" or "append").
+
+    With ``shards`` the records are hash-partitioned by page_id into that many
+    files, one per shard, as a search index would split them.
+    """
+    out = records.repartition(shards, "page_id") if shards else records
+    out.write.mode(mode).parquet(path)
+
+
 def stamped(records: DataFrame, ts: dt.datetime) -> DataFrame:
     """Sentence records with rev_id in the stored column order, stamped ``ts``."""
     return records.withColumn("indexed_ts", F.lit(ts).cast("timestamp_ntz")).select(*STORED_COLUMNS)

@@ -55,6 +55,15 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_declared(spark, table_path(tables_dir, name), TABLES[name])
 
 
-def read_entities(spark: SparkSession, path: str) -> DataFrame:
-    """The entity catalogue as stored: ids, type, label and sitelink maps, modified."""
+def read_entities(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """The entity catalogue as stored: ids, type, label and sitelink maps, modified.
+
+    ``fmt`` is "parquet" (schema checked against the files) or "json" (one
+    entity object per line, read with the declared schema and FAILFAST, so a
+    malformed line stops the read instead of becoming a null row).
+    """
+    if fmt == "json":
+        return spark.read.schema(KB_ENTITIES).option("mode", "FAILFAST").json(path)
+    if fmt != "parquet":
+        raise ValueError(f"unsupported entity format {fmt!r}")
     return read_declared(spark, path, KB_ENTITIES)
