@@ -17,6 +17,7 @@ from lede.operators.sentences import (
 )
 from lede.operators.sentences import first_sentences as _first_sentences
 from lede.operators.sentences import tokenize_pages as _tokenize_pages
+from lede.operators.sentences import lead_sentences as lead_sentences_op
 from lede.operators.sentences import validation_report
 from lede.plans import export, lead_sentences
 from lede.rules import DEFAULT_RULES
@@ -226,22 +227,26 @@ def lemmatize_clean_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lemmas.lemmatize_column(cleaned, "clean", ["lang", "page_id"], _lexicons(spark, tables_dir), "lem_text")
 
 
+def _unlinked_sentences(spark: SparkSession, tables_dir: str, languages) -> DataFrame:
+    """Lead sentences without the entity link, which lemmas never need."""
+    return lead_sentences_op(_current(spark, tables_dir)).filter(F.col("lang").isin(*languages))
+
+
 def suffix_rule_lemmas(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lemmas from learned suffix rules for lead-sentence tokens the lexicon misses."""
     lex = read_table(spark, tables_dir, "lemma_lexicon")
     rules = lemma_models.learn_suffix_rules(lex)
-    unknown = (
-        lemmas.unknown_token_counts(_sentence_tokens(spark, tables_dir, ("en", "de")))
-        .select("lang", "token")
+    toks = lemmas.sentence_token_lemmas(
+        _unlinked_sentences(spark, tables_dir, ("en", "de")), _lexicons(spark, tables_dir)
     )
+    unknown = lemmas.unknown_token_counts(toks).select("lang", "token")
     return lemma_models.apply_suffix_rules(unknown, rules)
 
 
 def lemmatize_with_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lemma sentences by a form model learned from the earlier run's stored lemmas."""
     model = lemma_models.learn_form_model(read_table(spark, tables_dir, "prior_sentences"))
-    linked = _linked(spark, tables_dir).filter(F.col("lang").isin("en", "de"))
-    return lemma_models.lemmatize_with_form_model(linked, model)
+    return lemma_models.lemmatize_with_form_model(_unlinked_sentences(spark, tables_dir, ("en", "de")), model)
 
 
 # --- linking -------------------------------------------------------------

@@ -126,35 +126,114 @@ def aligned_lemma_pairs(stored: DataFrame) -> DataFrame:
     )
 
 
-def learn_form_model(stored: DataFrame) -> DataFrame:
-    """The stored run's most frequent lemma per (lang, token), with its share."""
-    counted = aligned_lemma_pairs(stored).groupBy("lang", "token", "lemma").agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    w = Window.partitionBy("lang", "token")
+def _majority(pairs: DataFrame, keys: list[str], min_support: int) -> DataFrame:
+    counted = pairs.groupBy(*keys, "lemma").agg(F.count(F.lit(1)).alias("n"))
+    w = Window.partitionBy(*keys)
     return (
         counted.withColumn("_total", F.sum("n").over(w))
         .withColumn("_rn", F.row_number().over(w.orderBy(F.col("n").desc(), F.col("lemma"))))
-        .filter(F.col("_rn") == 1)
-        .select("lang", "token", "lemma", (F.col("n") / F.col("_total")).alias("confidence"))
+        .filter((F.col("_rn") == 1) & (F.col("_total") >= min_support))
+        .select(*keys, "lemma", (F.col("n") / F.col("_total")).alias("confidence"))
     )
 
 
-def lemmatize_with_form_model(sentences: DataFrame, model: DataFrame) -> DataFrame:
-    """(lang, page_id, lem_sentence) by the learned form model; unseen tokens lower-cased."""
-    rows = sentences.select(
-        "lang", "page_id", F.posexplode_outer(tokens("sentence")).alias("pos", "token")
-    )
-    looked = rows.join(model.select("lang", "token", F.col("lemma").alias("_m")), ["lang", "token"], "left")
-    lemma = F.when(has_annotation("token"), F.col("token")).otherwise(
-        F.coalesce(F.col("_m"), F.lower("token"))
+class FormModel:
+    """Lemmas the stored run chose: by (previous token, token) where that
+    context was seen at least ``min_context`` times, else by the token."""
+
+    def __init__(self, stored: DataFrame, min_context: int = 2):
+        pairs = aligned_lemma_pairs(stored)
+        self.by_token = _majority(pairs, ["lang", "token"], 1)
+        self.by_context = _majority(pairs.filter(F.col("prev_token").isNotNull()), ["lang", "prev_token", "token"], min_context)
+
+    def annotate(self, rows: DataFrame) -> DataFrame:
+        """Add ``model_lemma`` to rows of (lang, prev_token, token); null when unseen."""
+        ctx = self.by_context.select("lang", "prev_token", "token", F.col("lemma").alias("_ctx"))
+        tok = self.by_token.select("lang", "token", F.col("lemma").alias("_tok"))
+        out = rows.join(ctx, ["lang", "prev_token", "token"], "left").join(tok, ["lang", "token"], "left")
+        return out.withColumn("model_lemma", F.coalesce("_ctx", "_tok")).drop("_ctx", "_tok")
+
+
+def learn_form_model(stored: DataFrame) -> FormModel:
+    """The stored run's lemma choices, learned from its sentences and lemmas."""
+    return FormModel(stored)
+
+
+def _guess(token="token", model="model_lemma"):
+    return F.when(has_annotation(token), F.col(token)).otherwise(F.coalesce(F.col(model), F.lower(token)))
+
+
+def lemmatize_with_form_model(sentences: DataFrame, model: FormModel) -> DataFrame:
+    """(lang, page_id, lem_sentence) by the learned model; unseen tokens lower-cased."""
+    toks = sentences.select("lang", "page_id", tokens("sentence").alias("_t"))
+    rows = toks.select(
+        "lang",
+        "page_id",
+        F.inline_outer(
+            F.transform(
+                "_t",
+                lambda t, i: F.struct(
+                    i.alias("pos"), t.alias("token"), F.when(i > 0, F.element_at("_t", i)).alias("prev_token")
+                ),
+            )
+        ),
     )
+    looked = model.annotate(rows)
     return looked.groupBy("lang", "page_id").agg(
         F.array_join(
             F.transform(
-                F.array_sort(F.collect_list(F.when(F.col("pos").isNotNull(), F.struct("pos", lemma.alias("l"))))),
+                F.array_sort(F.collect_list(F.when(F.col("pos").isNotNull(), F.struct("pos", _guess().alias("l"))))),
                 lambda x: x["l"],
             ),
             " ",
         ).alias("lem_sentence")
     )
+
+
+def _held_out(key, fraction: float, seed: int):
+    """True for the held-out share of rows, chosen by a hash of ``key``."""
+    return (F.abs(F.xxhash64(F.lit(seed), key)) % 10_000) < int(fraction * 10_000)
+
+
+def suffix_rule_accuracy(lemma_lexicon: DataFrame, fraction: float = 0.1, seed: int = 0) -> DataFrame:
+    """Held-out accuracy of learned suffix rules, per language.
+
+    Forms are split by a hash: rules are learned from the others and applied
+    to the held-out forms. Returns lang, n_forms, rule_correct and
+    identity_correct (the lower-cased form taken as its own lemma).
+    """
+    pairs = (
+        lemma_lexicon.filter(F.col("lemma") != "--")
+        .select("lang", F.col("form").alias("token"), F.lower("lemma").alias("truth"))
+        .dropDuplicates(["lang", "token"])
+    )
+    test_mask = _held_out(F.concat_ws("|", "lang", "token"), fraction, seed)
+    train = lemma_lexicon.join(
+        pairs.filter(test_mask).select("lang", F.col("token").alias("form")), ["lang", "form"], "left_anti"
+    )
+    held = pairs.filter(test_mask)
+    predicted = apply_suffix_rules(held.select("lang", "token"), learn_suffix_rules(train))
+    scored = held.join(predicted, ["lang", "token"])
+    return scored.groupBy("lang").agg(
+        F.count(F.lit(1)).alias("n_forms"),
+        F.count_if(F.col("lemma") == F.col("truth")).alias("rule_correct"),
+        F.count_if(F.lower("token") == F.col("truth")).alias("identity_correct"),
+    )
+
+
+def form_model_accuracy(stored: DataFrame, fraction: float = 0.2, seed: int = 0) -> DataFrame:
+    """Held-out token accuracy of the form model learned from stored lemma sentences.
+
+    Pages are split by a hash; the model learns from the others and is
+    scored on the held-out pages' aligned (token, lemma) pairs. Returns lang,
+    n_tokens, model_correct and identity_correct.
+    """
+    mask = _held_out(F.concat_ws("|", "lang", F.col("page_id").cast("string")), fraction, seed)
+    model = learn_form_model(stored.filter(~mask))
+    scored = model.annotate(aligned_lemma_pairs(stored.filter(mask)))
+    guess = _guess()
+    return scored.groupBy("lang").agg(
+        F.count(F.lit(1)).alias("n_tokens"),
+        F.count_if(guess == F.col("lemma")).alias("model_correct"),
+        F.count_if(F.lower("token") == F.col("lemma")).alias("identity_correct"),
+    )
