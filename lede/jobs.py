@@ -26,8 +26,17 @@ from lede.sources.tables import read_entities as _read_entities_at
 from lede.sources.tables import read_table, table_path
 
 
-def _current(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pages.current_revisions(read_table(spark, tables_dir, "page_revisions"))
+def _current(spark: SparkSession, tables_dir: str, languages=None) -> DataFrame:
+    """Current revisions, optionally of some languages only.
+
+    The language filter is applied to the revision rows, below the ranking
+    window (lang is one of its partition keys) and into the parquet scan, so
+    pages of other languages are never cleaned.
+    """
+    revisions = read_table(spark, tables_dir, "page_revisions")
+    if languages is not None:
+        revisions = revisions.filter(F.col("lang").isin(*languages))
+    return pages.current_revisions(revisions)
 
 
 def _entities(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -176,7 +185,7 @@ def export_bulk_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _sentence_tokens(spark: SparkSession, tables_dir: str, languages) -> DataFrame:
-    linked = _linked(spark, tables_dir).filter(F.col("lang").isin(*languages))
+    linked = lead_sentences.linked_lead_sentences(_current(spark, tables_dir, languages), _entities(spark, tables_dir))
     return lemmas.sentence_token_lemmas(linked, _lexicons(spark, tables_dir), languages)
 
 
@@ -229,7 +238,7 @@ def lemmatize_clean_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _unlinked_sentences(spark: SparkSession, tables_dir: str, languages) -> DataFrame:
     """Lead sentences without the entity link, which lemmas never need."""
-    return lead_sentences_op(_current(spark, tables_dir)).filter(F.col("lang").isin(*languages))
+    return lead_sentences_op(_current(spark, tables_dir, languages))
 
 
 def suffix_rule_lemmas(spark: SparkSession, tables_dir: str) -> DataFrame:
