@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lede.schemas import SENTENCE_TABLE, STORED_SENTENCES
-from lede.sources.storage import is_committed
+from lede.sources.storage import is_committed, latest_version, read_version, write_version
 
 STORED_COLUMNS = [f.name for f in STORED_SENTENCES.fields]
 CONTENT_COLUMNS = ["title", "subject_id", "sentence", "lem_sentence"]
@@ -111,6 +111,31 @@ def upsert_sentences(
     )
 
 
+def upsert_table(
+    spark: SparkSession,
+    root: str,
+    records: DataFrame,
+    current_keys: DataFrame,
+    ts: dt.datetime | None = None,
+) -> int:
+    """Merge this run's records into the versioned sentence table at ``root``.
+
+    The latest committed version is merged with the records (see
+    upsert_sentences) and written as the next version; readers keep seeing
+    the previous version until that write commits. Returns the new version.
+    """
+    prev = latest_version(spark, root)
+    stored = read_version(spark, root, prev, STORED_SENTENCES)
+    version = 0 if prev is None else prev + 1
+    write_version(upsert_sentences(stored, records, current_keys, ts), root, version)
+    return version
+
+
+def read_table_version(spark: SparkSession, root: str) -> DataFrame:
+    """The latest committed version of a versioned sentence table."""
+    return read_version(spark, root, latest_version(spark, root), STORED_SENTENCES)
+
+
 def sentence_table_diff(stored: DataFrame, records: DataFrame) -> DataFrame:
     """Pages added, removed or changed by this run against the stored table."""
     old = collapse_stored(stored).select(*KEY, *[F.col(c).alias("o_" + c) for c in CONTENT_COLUMNS], F.lit(True).alias("_o"))

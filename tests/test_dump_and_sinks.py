@@ -128,3 +128,31 @@ def test_bulk_files(spark, scratch_dir):
         doc = json.loads(source)
         assert set(doc) == {"page-id", "title", "subject-id", "sentence", "lem-sentence"}
         assert doc["sentence"] == 'say "hi"\n' and isinstance(doc["page-id"], int)
+
+
+def test_versioned_upsert_in_place(spark, scratch_dir):
+    from lede.sources.storage import committed_versions, write_version
+
+    root = f"{scratch_dir}/versioned"
+    write_version(stored(spark, [(1, "de", 10, "A", [""], "a", "a", T0), (2, "de", 10, "B", [""], "b", "b", T0)]), root, 0)
+    new = records(spark, [("de", 1, 11, "A", ["Q1"], "a2", "a2")])
+    seen = spark.createDataFrame([("de", 1), ("de", 2)], "lang string, page_id long")
+    assert sentence_table.upsert_table(spark, root, new, seen) == 1
+    first = sorted(map(tuple, sentence_table.read_table_version(spark, root).collect()))
+    assert [(r[0], r[5]) for r in first] == [(1, "a2")]
+    sentence_table.upsert_table(spark, root, new, seen)
+    assert sorted(map(tuple, sentence_table.read_table_version(spark, root).collect())) == first
+    assert committed_versions(spark, root) == [0, 1, 2]
+    # an unfinished write of a later version is never read
+    os.makedirs(f"{root}/v=000000000009/_temporary", exist_ok=True)
+    assert sorted(map(tuple, sentence_table.read_table_version(spark, root).collect())) == first
+
+
+def test_search_index_table(spark, scratch_dir):
+    from lede.operators.search import build_search_index, write_search_index
+
+    recs = records(spark, [("de", 1, 1, "T", ["Q1"], "Ein Haus", "ein haus"), ("en", 2, 2, "U", [""], "A b", "a b")])
+    write_search_index(build_search_index(recs.drop("rev_id")), f"{scratch_dir}/idx")
+    parts = sorted(os.listdir(f"{scratch_dir}/idx"))
+    assert "lang=de" in parts and "lang=en" in parts
+    assert sorted(os.listdir(f"{scratch_dir}/idx/lang=de")) == ["field=lem_sentence", "field=sentence", "field=subject_id"]
