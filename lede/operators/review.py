@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lede.functions.text import any_substring, java_trim, normalize_title
@@ -68,15 +68,16 @@ def disambiguation_pages(
     )
 
 
-def sample_per_lang(rows: DataFrame, n: int = 500, seed: int = 0) -> DataFrame:
-    """Exactly min(n, rows of the language) rows per language, uniformly.
+def sample_per_lang(rows: DataFrame, n: int = 500, seed: int | Column = 0, by: tuple[str, ...] = ("lang",)) -> DataFrame:
+    """Exactly min(n, rows of the group) rows per group of ``by``, uniformly.
 
     Each row gets a pseudo-random key from a hash of (seed, lang, page_id),
     so the sample does not depend on partitioning or task retries. Keeping
     the n smallest keys is a group limit that Spark applies before the
-    shuffle, so no task ever holds more than n rows per language and map
-    task.
+    shuffle, so no task ever holds more than n rows per group and map task.
+    ``seed`` may be a column, to draw many seeded samples in one job.
     """
-    key = F.xxhash64(F.lit(seed), F.col("lang"), F.col("page_id"))
-    w = Window.partitionBy("lang").orderBy(key, F.col("page_id"))
+    seed_col = seed if isinstance(seed, Column) else F.lit(seed)
+    key = F.xxhash64(seed_col, F.col("lang"), F.col("page_id"))
+    w = Window.partitionBy(*by).orderBy(key, F.col("page_id"))
     return rows.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= n).drop("_rn")

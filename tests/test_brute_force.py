@@ -276,3 +276,20 @@ def test_strip_markup_html(spark, data_dir):
     want = {pid: (M.markup(html) if html is not None else None) for pid, html in rows}
     got = {r.page_id: r.text for r in jobs.strip_markup_html(spark, d).collect()}
     assert got == want
+
+
+def test_sample_is_uniform_over_seeds(spark):
+    from pyspark.sql import functions as F
+
+    from lede.operators.review import sample_per_lang
+
+    # 40 made-up rows in one language, 5 drawn per seed, 400 seeds in one
+    # job: each row is expected 50 times.
+    rows = spark.createDataFrame([("en", i) for i in range(40)], "lang string, page_id long")
+    seeded = rows.select("lang", "page_id", F.explode(F.sequence(F.lit(1), F.lit(400))).alias("seed"))
+    drawn = sample_per_lang(seeded, 5, seed=F.col("seed"), by=("seed", "lang"))
+    assert drawn.groupBy("seed").count().filter("count != 5").count() == 0
+    counts = [r["count"] for r in drawn.groupBy("page_id").count().collect()]
+    assert len(counts) == 40 and sum(counts) == 2000
+    chi2 = sum((c - 50) ** 2 / 50 for c in counts)
+    assert chi2 < 80  # 39 degrees of freedom; the 0.9999 quantile is about 80

@@ -5,7 +5,7 @@ from lede import jobs
 from lede.operators.sentences import REASONS
 from tests import reference_model
 
-SCALES = ["sf0.001", "sf0.01"]
+SCALES = ["sf0.001", "sf0.01", "odd"]
 
 
 def load(path, sql):
