@@ -56,7 +56,9 @@ def write_sentences(records: DataFrame, path: str, mode: str = "overwrite", shar
 
 def stamped(records: DataFrame, ts: dt.datetime) -> DataFrame:
     """Sentence records with rev_id in the stored column order, stamped ``ts``."""
-    return records.withColumn("indexed_ts", F.lit(ts).cast("timestamp_ntz")).select(*STORED_COLUMNS)
+    # From text, so neither the Python nor the session time zone shifts it.
+    stamp = F.lit(ts.isoformat(sep=" ")).cast("timestamp_ntz")
+    return records.withColumn("indexed_ts", stamp).select(*STORED_COLUMNS)
 
 
 def append_sentences(records: DataFrame, path: str, ts: dt.datetime | None = None) -> None:

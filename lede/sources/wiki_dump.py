@@ -44,6 +44,7 @@ def _problem(p) -> F.Column:
         F.when(p.isNull() | p["_corrupt_record"].isNotNull(), "malformed or cut-off page element")
         .when(p["id"].isNull(), "page without id")
         .when(~p["id"].rlike(r"^[0-9]+$"), "non-numeric page id")
+        .when(p["id"].try_cast("long").isNull(), "page id out of range")
         .when(p["title"].isNull(), "page without title")
     )
 
@@ -86,7 +87,7 @@ def readable_pages(parsed: DataFrame) -> DataFrame:
     return parsed.filter(F.col("problem").isNull()).select(
         "chunk_id",
         "lang",
-        F.col("_id").cast("long").alias("page_id"),
+        F.col("_id").try_cast("long").alias("page_id"),
         F.col("_ns").try_cast("int").alias("ns"),
         "title",
         "redirect_title",

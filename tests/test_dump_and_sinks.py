@@ -36,6 +36,7 @@ def chunks(spark):
         (7, "dewiki-x.xml", page(15, "Cut", rev(106, "2020-01-01T00:00:00Z", "      <text>never clo"))[:120]),
         (8, "dewiki-x.xml", page("16x", "Bad id", rev(107, "2020-01-01T00:00:00Z", "      <text>t</text>\n"))),
         (9, "enwiki-y.xml", page(17, "En", rev(108, "2020-01-01T00:00:00Z", "      <text>e</text>\n"))),
+        (11, "enwiki-y.xml", page("99999999999999999999999", "Huge id", rev(109, "2020-01-01T00:00:00Z", "      <text>h</text>\n"))),
         (10, "dewiki-x.xml", "</mediawiki>\n"),
     ]
     return spark.createDataFrame(rows, "chunk_id long, dump_file string, xml string")
@@ -55,7 +56,7 @@ def test_read_wiki_dump(spark):
 
 def test_quarantine_holds_every_unreadable_page(spark):
     bad = {r.chunk_id: r.reason for r in wiki_dump.dump_quarantine(chunks(spark)).collect()}
-    assert sorted(bad) == [7, 8]
+    assert sorted(bad) == [7, 8, 11]
     good = {r.chunk_id for r in wiki_dump.read_wiki_dump(chunks(spark)).collect()}
     pages = {r.chunk_id for r in chunks(spark).filter(F.col("xml").contains("<page>")).collect()}
     assert good | set(bad) == pages and not good & set(bad)

@@ -7,7 +7,7 @@ from tests.test_dump_and_sinks import HEADER, chunks
 def test_dump_files_read_like_chunks(spark, scratch_dir):
     made = chunks(spark).orderBy("chunk_id").collect()
     # a whole export file assembled from the made-up chunks, minus the cut-off one
-    body = "".join(r.xml for r in made if r.chunk_id not in (1, 7, 9, 10))
+    body = "".join(r.xml for r in made if r.chunk_id not in (1, 7, 9, 10, 11))
     text = HEADER + body + "</mediawiki>\n"
     with open(f"{scratch_dir}/dewiki-test.xml", "w", encoding="utf-8", newline="") as f:
         f.write(text)
