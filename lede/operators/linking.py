@@ -237,6 +237,21 @@ def _ranked_lists(ranked: DataFrame) -> DataFrame:
     )
 
 
+def _with_lists(keyed: DataFrame, lists: DataFrame, columns: list[str]) -> DataFrame:
+    """Attach ranked candidate lists to rows keyed by (lang, phrase); [] without one.
+
+    Rows without a phrase (no words) cannot match, so they bypass the join:
+    a shuffle join would send all of their null keys to a single task.
+    """
+    empty = F.array().cast("array<string>")
+    worded = keyed.filter(F.col("phrase").isNotNull())
+    joined = worded.join(lists, ["lang", "phrase"], "left").select(
+        *columns, F.coalesce(F.col("candidate_ids"), empty).alias("candidate_ids")
+    )
+    wordless = keyed.filter(F.col("phrase").isNull()).select(*columns, empty.alias("candidate_ids"))
+    return joined.unionByName(wordless)
+
+
 def collect_candidates(mentions: DataFrame, entities: DataFrame, k: int = TOP_K) -> DataFrame:
     """Every mention with its ranked candidate ids, [] when none match."""
     phrases = distinct_phrases(mentions, "mention")
@@ -244,13 +259,7 @@ def collect_candidates(mentions: DataFrame, entities: DataFrame, k: int = TOP_K)
     keyed = mentions.withColumn("_qwords", words("mention")).withColumn(
         "phrase", F.when(F.size("_qwords") > 0, phrase_key(F.col("_qwords")))
     )
-    out = keyed.join(lists, ["lang", "phrase"], "left")
-    return out.select(
-        "mention_id",
-        "lang",
-        "mention",
-        F.coalesce(F.col("candidate_ids"), F.array().cast("array<string>")).alias("candidate_ids"),
-    )
+    return _with_lists(keyed, lists, ["mention_id", "lang", "mention"])
 
 
 def subject_candidates(subjects: DataFrame, entities: DataFrame, k: int = TOP_K) -> DataFrame:
@@ -260,14 +269,7 @@ def subject_candidates(subjects: DataFrame, entities: DataFrame, k: int = TOP_K)
     keyed = subjects.withColumn("_qwords", words("subject_name")).withColumn(
         "phrase", F.when(F.size("_qwords") > 0, phrase_key(F.col("_qwords")))
     )
-    out = keyed.join(lists, ["lang", "phrase"], "left")
-    return out.select(
-        "lang",
-        "page_id",
-        "subject_name",
-        F.coalesce(F.col("candidate_ids"), F.array().cast("array<string>")).alias("candidate_ids"),
-    )
-
+    return _with_lists(keyed, lists, ["lang", "page_id", "subject_name"])
 
 # The same results stated in SQL over the raw tables (DuckDB dialect).
 _ITEM_SITELINKS_SQL = """

@@ -293,3 +293,15 @@ def test_sample_is_uniform_over_seeds(spark):
     assert len(counts) == 40 and sum(counts) == 2000
     chi2 = sum((c - 50) ** 2 / 50 for c in counts)
     assert chi2 < 80  # 39 degrees of freedom; the 0.9999 quantile is about 80
+
+
+def test_subject_candidates(spark, tables, linked):
+    labels = label_index(tables)
+    want = {}
+    for (lang, pid), (_, _, sentence) in linked.items():
+        name = M.subject_name(sentence)
+        q = M.words(name)
+        hits = sorted((len(w), eid) for l, eid, w in labels if l == lang and M.contains_phrase(w, q))
+        want[(lang, pid)] = (name, [eid for _, eid in hits][:10000])
+    got = {(r.lang, r.page_id): (r.subject_name, r.candidate_ids) for r in jobs.subject_candidates(spark, tables["dir"]).collect()}
+    assert got == want
