@@ -4,7 +4,7 @@ import duckdb
 import pytest
 
 from lede import jobs
-from tests import reference_model as M
+from tests import plain_model as M
 
 SCALE = "sf0.01"
 

@@ -3,7 +3,7 @@ import pytest
 
 from lede import jobs
 from lede.operators.sentences import REASONS
-from tests import reference_model
+from tests import plain_model
 
 SCALES = ["sf0.001", "sf0.01", "odd"]
 
@@ -17,7 +17,7 @@ def test_lead_sentences_match_plain_model(spark, data_dir, scale):
     d = f"{data_dir}/{scale}"
     revs = load(d, "select lang, page_id, rev_id, rev_ts, title, text from '{d}/page_revisions.parquet'")
     ents = load(d, "select entity_id, type, sitelinks from '{d}/kb_entities.parquet'")
-    want = reference_model.lead_sentences(revs, ents)
+    want = plain_model.lead_sentences(revs, ents)
     got = {(r.lang, r.page_id): (r.title, r.entity_id, r.sentence) for r in jobs.lead_sentences_linked(spark, d).collect()}
     assert got == want
 
