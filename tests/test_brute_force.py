@@ -305,3 +305,90 @@ def test_subject_candidates(spark, tables, linked):
         want[(lang, pid)] = (name, [eid for _, eid in hits][:10000])
     got = {(r.lang, r.page_id): (r.subject_name, r.candidate_ids) for r in jobs.subject_candidates(spark, tables["dir"]).collect()}
     assert got == want
+
+
+def test_validation_reasons_and_tokens(spark, tables):
+    cur = M.current(tables["revs"])
+    want = {}
+    for (lang, pid), (title, rid, text) in cur.items():
+        if any(m in title for m in M.INTERNAL_TITLE_MARKERS):
+            reason = "internal_title"
+        elif text is None:
+            reason = "null_text"
+        elif text.startswith(M.REDIRECT_PREFIXES):
+            reason = "redirect"
+        else:
+            fs = M.first_sentence(M.clean(text))
+            reason = "empty_sentence" if fs == "" else "disambiguation" if "may refer to" in fs else "ok"
+        want[(lang, pid)] = (rid, reason)
+    got = {(r.lang, r.page_id): (r.rev_id, r.reason) for r in jobs.page_validation_report(spark, tables["dir"]).collect()}
+    assert got == want
+    toks = {}
+    for k, (title, rid, text) in valid_current(tables).items():
+        for i, t in enumerate(M.tokens(M.clean(text))):
+            toks[(k[0], k[1], i)] = t
+    got_t = {(r.lang, r.page_id, r.pos): r.token for r in jobs.tokenize_pages(spark, tables["dir"]).collect()}
+    assert got_t == toks
+
+
+def test_sentence_table_diff(spark, tables, linked):
+    maps = M.lexicon_maps(tables["lemma"], tables["tag"])
+    d = tables["dir"]
+    prior = duckdb.connect().execute(
+        f"select lang, page_id, rev_id, indexed_ts, title, subject_id, sentence, lem_sentence from '{d}/prior_sentences.parquet'"
+    ).fetchall()
+    old = {}
+    for lang, pid, rid, ts, title, sid, sent, lem in prior:
+        if (lang, pid) not in old or (rid, ts) > old[(lang, pid)][0]:
+            old[(lang, pid)] = ((rid, ts), (title, list(sid), sent, lem))
+    new = {k: (t, [e], s, M.lem_sentence(k[0], s, maps)) for k, (t, e, s) in linked.items()}
+    want = {}
+    for k in set(old) | set(new):
+        o = old[k][1] if k in old else None
+        n = new.get(k)
+        if o is None:
+            want[k] = ("added", None, n[2])
+        elif n is None:
+            want[k] = ("removed", o[2], None)
+        elif o != n:
+            want[k] = ("changed", o[2], n[2])
+    got = {(r.lang, r.page_id): (r.change, r.old_sentence, r.new_sentence) for r in jobs.sentence_table_diff(spark, d).collect()}
+    assert got == want
+
+
+def test_bulk_actions_hold_the_records(spark, tables, linked):
+    import json
+
+    maps = M.lexicon_maps(tables["lemma"], tables["tag"])
+    for r in jobs.export_bulk_actions(spark, tables["dir"]).collect():
+        title, eid, sentence = linked[(r.lang, r.page_id)]
+        assert json.loads(r.action) == {"index": {"_index": f"test-wiki-sentence-index-{r.lang}", "_type": "wikipedia-sentences"}}
+        assert json.loads(r.source) == {
+            "page-id": r.page_id,
+            "title": title,
+            "subject-id": [eid],
+            "sentence": sentence,
+            "lem-sentence": M.lem_sentence(r.lang, sentence, maps),
+        }
+
+
+def test_hot_page_with_a_third_of_all_rows(spark):
+    import random
+
+    from lede.operators.pages import current_revisions
+
+    # made-up revisions: page 1 holds a third of all rows, in shuffled order
+    rng = random.Random(11)
+    rows = []
+    for i in range(9000):
+        pid = 1 if i % 3 == 0 else 100 + i % 500
+        rows.append((i, pid, "de", 0, f"P{pid}", rng.randint(0, 10**6), f"text {i}"))
+    rng.shuffle(rows)
+    df = spark.createDataFrame(rows, "rev_id long, page_id long, lang string, ns int, title string, ts long, text string")
+    df = df.selectExpr("rev_id", "page_id", "lang", "ns", "title", "timestamp_seconds(ts) as rev_ts", "text").repartition(12)
+    best = {}
+    for rid, pid, _, _, _, ts, _ in rows:
+        if pid not in best or (ts, rid) > best[pid]:
+            best[pid] = (ts, rid)
+    got = {r.page_id: r.rev_id for r in current_revisions(df).collect()}
+    assert got == {pid: rid for pid, (_, rid) in best.items()}
