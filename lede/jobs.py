@@ -17,6 +17,7 @@ from lede.operators.sentences import (
 )
 from lede.operators.sentences import first_sentences as _first_sentences
 from lede.operators.sentences import tokenize_pages as _tokenize_pages
+from lede.operators.sentences import current_clean_texts
 from lede.operators.sentences import lead_sentences as lead_sentences_op
 from lede.operators.sentences import validation_report
 from lede.plans import export, lead_sentences
@@ -39,6 +40,18 @@ def _current(spark: SparkSession, tables_dir: str, languages=None) -> DataFrame:
     return pages.current_revisions(revisions)
 
 
+def _revision_rows(spark: SparkSession, tables_dir: str, languages=None) -> DataFrame:
+    """Raw revision rows, optionally of some languages only (filtered in the scan).
+
+    The sentence jobs take these directly: their stage keeps each page's
+    latest revision itself, before any shuffle.
+    """
+    revisions = read_table(spark, tables_dir, "page_revisions")
+    if languages is not None:
+        revisions = revisions.filter(F.col("lang").isin(*languages))
+    return revisions
+
+
 def _entities(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "kb_entities")
 
@@ -88,7 +101,7 @@ def page_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def page_validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every current page with the reason it yields no sentence, or "ok"."""
-    return validation_report(_current(spark, tables_dir))
+    return validation_report(_revision_rows(spark, tables_dir))
 
 
 def title_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -138,23 +151,23 @@ def strip_markup_html(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tokenize_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The token table of every valid page's cleaned text."""
-    return _tokenize_pages(_current(spark, tables_dir))
+    return _tokenize_pages(_revision_rows(spark, tables_dir))
 
 
 def first_sentences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first sentence of every valid page."""
-    return _first_sentences(_current(spark, tables_dir))
+    return _first_sentences(_revision_rows(spark, tables_dir))
 
 
 def lead_sentences_linked(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First sentence and linked item of every emitted page, without lemmas."""
     return lead_sentences.linked_lead_sentences(
-        _current(spark, tables_dir), _entities(spark, tables_dir)
+        _revision_rows(spark, tables_dir), _entities(spark, tables_dir)
     ).drop("rev_id")
 
 
 def _linked(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return lead_sentences.linked_lead_sentences(_current(spark, tables_dir), _entities(spark, tables_dir))
+    return lead_sentences.linked_lead_sentences(_revision_rows(spark, tables_dir), _entities(spark, tables_dir))
 
 
 def extract_subject_names(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -172,7 +185,7 @@ def lead_sentence_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sentence_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The sentence table with each page's current rev_id."""
     return lead_sentences.sentence_records(
-        _current(spark, tables_dir), _entities(spark, tables_dir), _lexicons(spark, tables_dir)
+        _revision_rows(spark, tables_dir), _entities(spark, tables_dir), _lexicons(spark, tables_dir)
     )
 
 
@@ -185,7 +198,9 @@ def export_bulk_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _sentence_tokens(spark: SparkSession, tables_dir: str, languages) -> DataFrame:
-    linked = lead_sentences.linked_lead_sentences(_current(spark, tables_dir, languages), _entities(spark, tables_dir))
+    linked = lead_sentences.linked_lead_sentences(
+        _revision_rows(spark, tables_dir, languages), _entities(spark, tables_dir)
+    )
     return lemmas.sentence_token_lemmas(linked, _lexicons(spark, tables_dir), languages)
 
 
@@ -231,14 +246,13 @@ def validate_lexicons(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lemmatize_clean_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The lemma text of every valid page's whole cleaned text."""
-    valid = pages.valid_pages(_current(spark, tables_dir))
-    cleaned = valid.select("lang", "page_id", markup.clean_text_col("text").alias("clean"))
+    cleaned = current_clean_texts(_revision_rows(spark, tables_dir)).filter(F.col("clean").isNotNull())
     return lemmas.lemmatize_column(cleaned, "clean", ["lang", "page_id"], _lexicons(spark, tables_dir), "lem_text")
 
 
 def _unlinked_sentences(spark: SparkSession, tables_dir: str, languages) -> DataFrame:
     """Lead sentences without the entity link, which lemmas never need."""
-    return lead_sentences_op(_current(spark, tables_dir, languages))
+    return lead_sentences_op(_revision_rows(spark, tables_dir, languages))
 
 
 def suffix_rule_lemmas(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -329,8 +343,9 @@ def subject_label_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def disambiguation_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Disambiguation pages with their linked item."""
-    current = _current(spark, tables_dir)
-    return review.disambiguation_pages(_first_sentences(current), current, _entities(spark, tables_dir))
+    return review.disambiguation_pages(
+        _first_sentences(_revision_rows(spark, tables_dir)), _current(spark, tables_dir), _entities(spark, tables_dir)
+    )
 
 
 def sample_sentences_for_review(spark: SparkSession, tables_dir: str, seed: int = 0) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lede.functions.text import (
@@ -15,8 +15,8 @@ from lede.functions.text import (
     subject_name,
     tokens,
 )
-from lede.operators.markup import clean_text_col
-from lede.operators.pages import internal_flag, redirect_flag, valid_flag
+from lede.functions.balanced import REVISION_OUTPUT_SCHEMA, bracket_passes, latest_cleaned_per_batch
+from lede.operators.pages import internal_flag, redirect_flag
 from lede.rules import DEFAULT_RULES, PageRules
 
 # Reasons a current page yields no sentence, in the order they are tested.
@@ -34,12 +34,31 @@ def _once(c: Column) -> Column:
     return F.explode(F.array(c))
 
 
-def tokenize_pages(pages: DataFrame, rules: PageRules = DEFAULT_RULES) -> DataFrame:
+def current_clean_texts(revisions: DataFrame, rules: PageRules = DEFAULT_RULES) -> DataFrame:
+    """The fully cleaned text of every page's current revision, if it is a valid page.
+
+    Output: lang, page_id, rev_id, title, clean (null unless the page is
+    valid). Cleaning happens before the shuffle on each batch's latest
+    revisions, so the ranking moves cleaned text, not raw markup.
+    """
+    reduced = _reduced(revisions, rules)
+    valid = ~F.col("_internal") & ~F.col("_redirect") & ~F.col("_null_text")
+    w = Window.partitionBy("lang", "page_id").orderBy(F.col("rev_ts").desc_nulls_last(), F.col("rev_id").desc())
+    ranked = (
+        reduced.select(
+            "lang", "page_id", "rev_id", "rev_ts", "title", F.when(valid, strip_markup("_clean")).alias("clean")
+        )
+        .withColumn("_rank", F.row_number().over(w))
+        .filter(F.col("_rank") == 1)
+    )
+    return ranked.select("lang", "page_id", "rev_id", "title", "clean")
+
+
+def tokenize_pages(revisions: DataFrame, rules: PageRules = DEFAULT_RULES) -> DataFrame:
     """One row per token of every valid page's cleaned text, pos from 0."""
-    valid = pages.filter(valid_flag(rules))
-    cleaned = valid.select("lang", "page_id", clean_text_col("text", rules).alias("_clean"))
+    cleaned = current_clean_texts(revisions, rules).filter(F.col("clean").isNotNull())
     return cleaned.select(
-        "lang", "page_id", F.posexplode(tokens("_clean")).alias("pos", "token")
+        "lang", "page_id", F.posexplode(tokens("clean")).alias("pos", "token")
     ).select("lang", "page_id", F.col("pos").cast("int").alias("pos"), "token")
 
 
@@ -47,51 +66,32 @@ def tokenize_pages(pages: DataFrame, rules: PageRules = DEFAULT_RULES) -> DataFr
 PREFIX_CHARS = 4096
 
 
-def first_sentence_stage(
-    pages: DataFrame, rules: PageRules = DEFAULT_RULES, prefix_chars: int = PREFIX_CHARS
-) -> DataFrame:
-    """Every current page with its first sentence (valid pages) and its reason.
+def _cut(cleaned: DataFrame, keep: list[str], rules: PageRules, prefix_chars: int) -> DataFrame:
+    """First sentence and reason from the flags and the bracket-cleaned text.
 
-    Output: lang, page_id, rev_id, title, first_sentence, reason. Only valid
-    pages are cleaned; the others pass a null text to the cleaner.
+    ``cleaned`` holds ``keep`` plus _internal, _redirect, _null_text and
+    _clean (bracket passes done, null for pages that are not cleaned).
     """
-    flagged = pages.select(
-        "lang",
-        "page_id",
-        "rev_id",
-        "title",
-        "text",
-        internal_flag("title", rules).alias("_internal"),
-        redirect_flag("text", rules).alias("_redirect"),
-    )
-    valid = F.col("text").isNotNull() & ~F.col("_redirect") & ~F.col("_internal")
-    cleaned = flagged.select(
-        "lang",
-        "page_id",
-        "rev_id",
-        "title",
-        "_internal",
-        "_redirect",
-        F.col("text").isNull().alias("_null_text"),
-        clean_text_col(F.when(valid, F.col("text")), rules).alias("_clean"),
-    )
-    keep = ["lang", "page_id", "rev_id", "title", "_internal", "_redirect", "_null_text"]
+    flags = ["_internal", "_redirect", "_null_text"]
+    cleaned = cleaned.select(*keep, *flags, strip_markup("_clean").alias("_clean"))
     # Tokenize a prefix first. A "." token followed by two more tokens inside
     # the prefix lies at least two characters before the cut, and the token
     # rule never looks further than two characters past a match, so those
     # tokens equal the whole text's. Only texts without such a period in the
     # prefix are tokenized whole; each step is evaluated once per row.
     prefix = F.substring(F.regexp_replace("_clean", r"\A[\x00-\x20]+", ""), 1, prefix_chars)
-    cut = cleaned.select(*keep, "_clean", _once(tokens(prefix)).alias("_ptoks"))
+    cut = cleaned.select(*keep, *flags, "_clean", _once(tokens(prefix)).alias("_ptoks"))
     idx = F.array_position("_ptoks", ".")
     prefix_ok = (idx > 0) & (F.size("_ptoks") >= idx + 2)
     cut = cut.select(
         *keep,
+        *flags,
         "_ptoks",
         _once(F.when(~prefix_ok, tokens(java_trim("_clean")))).alias("_ftoks"),
     )
     cut = cut.select(
         *keep,
+        *flags,
         F.when(prefix_ok, first_sentence_of_tokens(F.col("_ptoks")))
         .otherwise(first_sentence_of_tokens(F.col("_ftoks")))
         .alias("first_sentence"),
@@ -106,15 +106,52 @@ def first_sentence_stage(
         .otherwise("ok")
     )
     return cut.select(
+        *keep,
+        F.when(~F.col("_internal") & ~F.col("_null_text") & ~F.col("_redirect"), fs).alias("first_sentence"),
+        reason.alias("reason"),
+    )
+
+
+def _reduced(revisions: DataFrame, rules: PageRules) -> DataFrame:
+    """Per Arrow batch, the latest revision of each page with its flags and
+    bracket-cleaned text (see latest_cleaned_per_batch)."""
+    flagged = revisions.select(
         "lang",
         "page_id",
         "rev_id",
+        F.col("rev_ts").cast("timestamp_ntz").alias("rev_ts"),
         "title",
-        F.when(~F.col("_internal") & ~F.col("_null_text") & ~F.col("_redirect"), fs).alias(
-            "first_sentence"
-        ),
-        reason.alias("reason"),
+        "text",
+        internal_flag("title", rules).alias("_internal"),
+        redirect_flag("text", rules).alias("_redirect"),
     )
+    return flagged.mapInPandas(
+        latest_cleaned_per_batch(bracket_passes(rules.namespace_link_prefixes)), REVISION_OUTPUT_SCHEMA
+    )
+
+
+def first_sentence_stage(
+    revisions: DataFrame, rules: PageRules = DEFAULT_RULES, prefix_chars: int = PREFIX_CHARS
+) -> DataFrame:
+    """The current revision of every page with its first sentence and its reason.
+
+    Input: revision rows (lang, page_id, rev_id, rev_ts, title, text), any
+    number per page; rev_ts may be null. Output, one row per (lang, page_id)
+    for its latest revision (greatest rev_ts, then rev_id): lang, page_id,
+    rev_id, title, first_sentence (valid pages only), reason.
+
+    Texts never cross a shuffle. Before it, each Arrow batch keeps the
+    latest revision of each of its pages and cleans only those (one pandas
+    call per batch for all bracket passes), and the first sentence is cut in
+    the JVM. The ranking window then shuffles narrow rows that carry a
+    sentence instead of an article, with a group limit applied before the
+    shuffle as well.
+    """
+    reduced = _reduced(revisions, rules)
+    cut = _cut(reduced, ["lang", "page_id", "rev_id", "rev_ts", "title"], rules, prefix_chars)
+    w = Window.partitionBy("lang", "page_id").orderBy(F.col("rev_ts").desc_nulls_last(), F.col("rev_id").desc())
+    ranked = cut.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1)
+    return ranked.select("lang", "page_id", "rev_id", "title", "first_sentence", "reason")
 
 
 def first_sentences(pages: DataFrame, rules: PageRules = DEFAULT_RULES) -> DataFrame:

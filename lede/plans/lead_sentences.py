@@ -1,6 +1,6 @@
 """The lead-sentence job as one lazy plan.
 
-current revisions -> valid pages -> clean text -> first sentence
+revisions -> latest per page -> valid pages -> clean text -> first sentence
   -> drop empty / disambiguation -> markup deletions again -> spaced quotes
   -> lemmas (broadcast lexicon lookups, regrouped without a new shuffle)
   -> left join on (lang, title) with the deduplicated sitelinks.
@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from lede.operators.lemmas import Lexicons, lemmatize_column
 from lede.operators.linking import link_titles
-from lede.operators.pages import current_revisions
 from lede.operators.sentences import lead_sentences
 from lede.rules import DEFAULT_RULES, PageRules
 
@@ -25,7 +24,8 @@ def linked_lead_sentences(
 ) -> DataFrame:
     """lang, page_id, rev_id, title, entity_id, sentence for every emitted page.
 
-    ``pages`` holds one current revision per (lang, page_id).
+    ``pages``: revision rows (lang, page_id, rev_id, rev_ts, title, text),
+    any number per page; each page's latest revision is used.
     """
     lead = lead_sentences(pages, rules)
     return link_titles(lead, entities).select(
@@ -41,8 +41,9 @@ def sentence_records(
 ) -> DataFrame:
     """The sentence records of every emitted page, with the page's rev_id.
 
-    Lemmas are computed before the entity join so the regrouping of lemma
-    tokens reuses the (lang, page_id) partitioning of the current revisions.
+    Lemmas are computed before the entity join, so regrouping the lemma
+    tokens reuses the (lang, page_id) partitioning of the ranking window and
+    needs no shuffle of its own.
     """
     lead = lead_sentences(pages, rules)
     lemmatized = lemmatize_column(
@@ -67,6 +68,4 @@ def lead_sentence_index(
     rules: PageRules = DEFAULT_RULES,
 ) -> DataFrame:
     """The sentence table computed from raw revision rows."""
-    return sentence_records(current_revisions(revisions), entities, lexicons, rules).select(
-        *SENTENCE_COLUMNS
-    )
+    return sentence_records(revisions, entities, lexicons, rules).select(*SENTENCE_COLUMNS)
