@@ -14,7 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lede.functions.text import has_annotation, java_trim, restore_brackets, tokens
-from lede.operators.joins import DEFAULT_BROADCAST_ROWS, within_rows
+
+# Lexicons with at most this many rows are shipped to every task.
+DEFAULT_BROADCAST_ROWS = 2_000_000
 
 # Lemma marking a form that has no lemma: the token is kept as written.
 NO_LEMMA = "--"
@@ -63,6 +65,25 @@ def require_consistent(lemma_lexicon: DataFrame, tag_lexicon: DataFrame) -> None
         raise LexiconConflict(f"lexicon keys with several answers, e.g. {sample}")
 
 
+def _check_lexicons(lemma_lexicon: DataFrame, tag_lexicon: DataFrame, max_rows: int, check: bool):
+    """(both lexicons within ``max_rows`` rows, up to five conflicting keys), in one job."""
+    counts = lemma_lexicon.agg(F.count(F.lit(1)).alias("n_answers")).unionByName(
+        tag_lexicon.agg(F.count(F.lit(1)).alias("n_answers"))
+    )
+    rows = counts.select(
+        F.lit("count").alias("lexicon"),
+        F.lit(None).cast("string").alias("lang"),
+        F.lit(None).cast("string").alias("form"),
+        F.lit(None).cast("string").alias("context"),
+        "n_answers",
+    )
+    if check:
+        rows = rows.unionByName(lexicon_conflicts(lemma_lexicon, tag_lexicon).limit(5))
+    found = rows.collect()
+    small = all(r.n_answers <= max_rows for r in found if r.lexicon == "count")
+    return small, [r for r in found if r.lexicon != "count"]
+
+
 class Lexicons:
     """The lookup tables derived from both lexicons, deduplicated by key."""
 
@@ -73,13 +94,16 @@ class Lexicons:
         max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
         check: bool = True,
     ):
-        if check:
-            require_consistent(lemma_lexicon, tag_lexicon)
-        # Every lookup table below has at most as many rows as its lexicon, so
-        # one count of the raw lexicons bounds all five broadcasts. Beyond the
-        # bound the lookups become shuffle joins, which adaptive execution
-        # splits where common tokens make them skewed.
-        small = within_rows([lemma_lexicon, tag_lexicon], max_broadcast_rows)
+        # One small job answers both questions: are the lookup keys
+        # consistent, and are the lexicons small enough to broadcast? Every
+        # lookup table below has at most as many rows as its lexicon, so the
+        # raw counts bound all five broadcasts. Beyond the bound the lookups
+        # become shuffle joins, which adaptive execution splits where common
+        # tokens make them skewed.
+        small, bad = _check_lexicons(lemma_lexicon, tag_lexicon, max_broadcast_rows, check)
+        if bad:
+            sample = ", ".join(f"{r.lexicon}:{r.lang}:{r.form}:{r.context}" for r in bad)
+            raise LexiconConflict(f"lexicon keys with several answers, e.g. {sample}")
 
         def ship(table: DataFrame) -> DataFrame:
             return F.broadcast(table) if small else table
