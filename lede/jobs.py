@@ -433,3 +433,16 @@ def sentence_table_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     from lede.plans.sentence_table import sentence_table_diff as diff
 
     return diff(read_table(spark, tables_dir, "prior_sentences"), lead_sentence_index(spark, tables_dir))
+
+
+# --- lemma quality -------------------------------------------------------
+
+
+def suffix_rule_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out accuracy of suffix-rule lemmas per language (10% of forms held out)."""
+    return lemma_models.suffix_rule_accuracy(read_table(spark, tables_dir, "lemma_lexicon"), 0.1, seed=0)
+
+
+def form_model_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out token accuracy of the form model learned from stored lemma sentences (20% of pages held out)."""
+    return lemma_models.form_model_accuracy(read_table(spark, tables_dir, "prior_sentences"), 0.2, seed=0)
