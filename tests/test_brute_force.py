@@ -392,3 +392,51 @@ def test_hot_page_with_a_third_of_all_rows(spark):
             best[pid] = (ts, rid)
     got = {r.page_id: r.rev_id for r in current_revisions(df).collect()}
     assert got == {pid: rid for pid, (_, rid) in best.items()}
+
+
+def test_whole_text_lemmas(spark, tables):
+    maps = M.lexicon_maps(tables["lemma"], tables["tag"])
+    want = {}
+    for (lang, pid), (title, rid, text) in valid_current(tables).items():
+        if lang in ("en", "de"):
+            lemmas = [x[2] for x in M.lemma_tokens(lang, M.tokens(M.clean(text)), maps)]
+            want[(lang, pid)] = M.java_trim(" ".join(lemmas))
+        else:
+            want[(lang, pid)] = ""
+    got = {(r.lang, r.page_id): r.lem_text for r in jobs.lemmatize_clean_text(spark, tables["dir"]).collect()}
+    assert got == want
+
+
+def test_titles_and_links_of_all_pages(spark, tables):
+    links = M.sitelink_index(tables["ents"])
+    want = {}
+    for (lang, pid), (title, rid, text) in M.current(tables["revs"]).items():
+        nt = M.normalize(title)
+        want[(lang, pid)] = (nt, links.get((lang, nt), ""))
+    got = {(r.lang, r.page_id): (r.norm_title, r.entity_id) for r in jobs.link_by_sitelink(spark, tables["dir"]).collect()}
+    assert got == want
+    got_t = {(r.lang, r.page_id): r.norm_title for r in jobs.normalize_titles(spark, tables["dir"]).collect()}
+    assert got_t == {k: v[0] for k, v in want.items()}
+
+
+def test_per_revision_cleaning(spark, tables):
+    from lede.functions.balanced import strip_balanced
+    from lede.rules import NAMESPACE_LINK_PREFIXES
+
+    texts = {rid: text for _, _, rid, _, _, text in tables["revs"] if text is not None}
+
+    def links(t):
+        for p in NAMESPACE_LINK_PREFIXES:
+            t = strip_balanced(t, p, "[", "]")
+        return t
+
+    expected = {
+        "strip_templates": lambda t: strip_balanced(t, "{{", "{", "}"),
+        "strip_parentheticals": lambda t: strip_balanced(t, "(", "(", ")"),
+        "strip_namespace_links": links,
+        "strip_markup": M.markup,
+        "clean_text": M.clean,
+    }
+    for name, fn in expected.items():
+        got = {r.rev_id: r.text for r in getattr(jobs, name)(spark, tables["dir"]).collect()}
+        assert got == {rid: fn(t) for rid, t in texts.items()}, name
