@@ -9,9 +9,9 @@ from tests import plain_model as M
 SCALE = "sf0.01"
 
 
-@pytest.fixture(scope="module")
-def tables(data_dir):
-    d = f"{data_dir}/{SCALE}"
+@pytest.fixture(scope="module", params=[SCALE, "odd"])
+def tables(request, data_dir):
+    d = f"{data_dir}/{request.param}"
     con = duckdb.connect()
 
     def q(sql):
