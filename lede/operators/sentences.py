@@ -1,4 +1,4 @@
-"""From current pages to first sentences, with the reason a page yields none."""
+"""From revision rows to first sentences, with the reason a page yields none."""
 
 from __future__ import annotations
 
@@ -165,27 +165,27 @@ def first_sentence_stage(
     return ranked.select("lang", "page_id", "rev_id", "title", "first_sentence", "reason")
 
 
-def first_sentences(pages: DataFrame, rules: PageRules = DEFAULT_RULES) -> DataFrame:
-    """The first sentence of every valid page, "" when it has no tokens."""
-    stage = first_sentence_stage(pages, rules)
+def first_sentences(revisions: DataFrame, rules: PageRules = DEFAULT_RULES) -> DataFrame:
+    """The first sentence of every valid current page, "" when it has no tokens."""
+    stage = first_sentence_stage(revisions, rules)
     return stage.filter(F.col("first_sentence").isNotNull()).select(
         "lang", "page_id", "first_sentence"
     )
 
 
-def validation_report(pages: DataFrame, rules: PageRules = DEFAULT_RULES) -> DataFrame:
+def validation_report(revisions: DataFrame, rules: PageRules = DEFAULT_RULES) -> DataFrame:
     """Every current page with its rev_id and the first reason that applies."""
-    return first_sentence_stage(pages, rules).select("lang", "page_id", "rev_id", "reason")
+    return first_sentence_stage(revisions, rules).select("lang", "page_id", "rev_id", "reason")
 
 
-def lead_sentences(pages: DataFrame, rules: PageRules = DEFAULT_RULES) -> DataFrame:
+def lead_sentences(revisions: DataFrame, rules: PageRules = DEFAULT_RULES) -> DataFrame:
     """The emitted pages with their final sentence and normalized title.
 
     Pages whose first sentence is empty or a disambiguation are dropped; the
     kept sentence has the markup deletions applied once more and its quote
     runs spaced. Output: lang, page_id, rev_id, title (normalized), sentence.
     """
-    stage = first_sentence_stage(pages, rules).filter(F.col("reason") == "ok")
+    stage = first_sentence_stage(revisions, rules).filter(F.col("reason") == "ok")
     return stage.select(
         "lang",
         "page_id",

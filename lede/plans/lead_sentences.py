@@ -20,21 +20,21 @@ SENTENCE_COLUMNS = ["lang", "page_id", "title", "subject_id", "sentence", "lem_s
 
 
 def linked_lead_sentences(
-    pages: DataFrame, entities: DataFrame, rules: PageRules = DEFAULT_RULES
+    revisions: DataFrame, entities: DataFrame, rules: PageRules = DEFAULT_RULES
 ) -> DataFrame:
     """lang, page_id, rev_id, title, entity_id, sentence for every emitted page.
 
-    ``pages``: revision rows (lang, page_id, rev_id, rev_ts, title, text),
-    any number per page; each page's latest revision is used.
+    ``revisions``: rows (lang, page_id, rev_id, rev_ts, title, text), any
+    number per page; each page's latest revision is used.
     """
-    lead = lead_sentences(pages, rules)
+    lead = lead_sentences(revisions, rules)
     return link_titles(lead, entities).select(
         "lang", "page_id", "rev_id", "title", "entity_id", "sentence"
     )
 
 
 def sentence_records(
-    pages: DataFrame,
+    revisions: DataFrame,
     entities: DataFrame,
     lexicons: Lexicons,
     rules: PageRules = DEFAULT_RULES,
@@ -45,7 +45,7 @@ def sentence_records(
     tokens reuses the (lang, page_id) partitioning of the ranking window and
     needs no shuffle of its own.
     """
-    lead = lead_sentences(pages, rules)
+    lead = lead_sentences(revisions, rules)
     lemmatized = lemmatize_column(
         lead, "sentence", ["lang", "page_id", "rev_id", "title", "sentence"], lexicons
     )
