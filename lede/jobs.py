@@ -12,14 +12,11 @@ from pyspark.sql import functions as F
 
 from lede.operators import lemma_models, lemmas, linking, markup, pages, redirects, review, search
 from lede.operators.reuse import materialize
-from lede.operators.sentences import (
-    extract_subject_names as _subjects,
-)
+from lede.operators.sentences import current_clean_texts, validation_report
+from lede.operators.sentences import extract_subject_names as _subjects
 from lede.operators.sentences import first_sentences as _first_sentences
-from lede.operators.sentences import tokenize_pages as _tokenize_pages
-from lede.operators.sentences import current_clean_texts
 from lede.operators.sentences import lead_sentences as lead_sentences_op
-from lede.operators.sentences import validation_report
+from lede.operators.sentences import tokenize_pages as _tokenize_pages
 from lede.plans import export, lead_sentences
 from lede.rules import DEFAULT_RULES
 from lede.sources import wiki_dump
@@ -27,24 +24,12 @@ from lede.sources.tables import read_entities as _read_entities_at
 from lede.sources.tables import read_table, table_path
 
 
-def _current(spark: SparkSession, tables_dir: str, languages=None) -> DataFrame:
-    """Current revisions, optionally of some languages only.
-
-    The language filter is applied to the revision rows, below the ranking
-    window (lang is one of its partition keys) and into the parquet scan, so
-    pages of other languages are never cleaned.
-    """
-    revisions = read_table(spark, tables_dir, "page_revisions")
-    if languages is not None:
-        revisions = revisions.filter(F.col("lang").isin(*languages))
-    return pages.current_revisions(revisions)
-
-
 def _revision_rows(spark: SparkSession, tables_dir: str, languages=None) -> DataFrame:
-    """Raw revision rows, optionally of some languages only (filtered in the scan).
+    """Raw revision rows, optionally of some languages only.
 
-    The sentence jobs take these directly: their stage keeps each page's
-    latest revision itself, before any shuffle.
+    The language filter reaches the parquet scan, so pages of other
+    languages are never cleaned. The sentence jobs take these rows directly:
+    their stage keeps each page's latest revision itself, before any shuffle.
     """
     revisions = read_table(spark, tables_dir, "page_revisions")
     if languages is not None:
@@ -52,6 +37,11 @@ def _revision_rows(spark: SparkSession, tables_dir: str, languages=None) -> Data
     return revisions
 
 
+def _current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current revision of every page, whole rows (text included)."""
+    return pages.current_revisions(_revision_rows(spark, tables_dir))
+
+
 def _entities(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "kb_entities")
 
