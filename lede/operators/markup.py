@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from lede.functions.balanced import Pass, balanced_strip_udf, bracket_passes
 from lede.functions.text import strip_markup
+from lede.operators.parallelism import spread
 from lede.rules import DEFAULT_RULES, PageRules
 
 TEMPLATE_PASS: Pass = ("{{", "{", "}")
@@ -28,41 +29,46 @@ def clean_text_col(text: Column | str, rules: PageRules = DEFAULT_RULES) -> Colu
     return strip_markup(balanced_strip_udf(passes)(col))
 
 
-def distinct_revision_texts(revisions: DataFrame) -> DataFrame:
-    """One (rev_id, text) row per revision with text; export repeats collapse."""
-    return revisions.filter(F.col("text").isNotNull()).select("rev_id", "text").dropDuplicates(["rev_id"])
+def _per_revision(revisions: DataFrame, transform) -> DataFrame:
+    """One (rev_id, transform(text)) row per revision with text.
+
+    Every step only deletes characters, so the result is never longer than
+    the text: it is computed before the shuffle that drops the exported
+    repeats (which are copies, so any copy gives the same result), and that
+    shuffle moves the smaller, cleaned text.
+    """
+    texts = spread(revisions.filter(F.col("text").isNotNull()).select("rev_id", "text"))
+    return texts.select("rev_id", transform(F.col("text")).alias("text")).dropDuplicates(["rev_id"])
 
 
-def _apply_passes(revisions: DataFrame, passes: Sequence[Pass]) -> DataFrame:
-    texts = distinct_revision_texts(revisions)
-    return texts.select("rev_id", balanced_strip_udf(passes)(F.col("text")).alias("text"))
+def _passes(passes: Sequence[Pass]):
+    udf = balanced_strip_udf(passes)
+    return lambda text: udf(text)
 
 
 def strip_templates(revisions: DataFrame) -> DataFrame:
     """Every revision's text without its (nested, multi-line) templates."""
-    return _apply_passes(revisions, [TEMPLATE_PASS])
+    return _per_revision(revisions, _passes([TEMPLATE_PASS]))
 
 
 def strip_parentheticals(revisions: DataFrame) -> DataFrame:
     """Every revision's text without parenthesised spans, cut at an unclosed one."""
-    return _apply_passes(revisions, [PARENTHESIS_PASS])
+    return _per_revision(revisions, _passes([PARENTHESIS_PASS]))
 
 
 def strip_namespace_links(revisions: DataFrame, rules: PageRules = DEFAULT_RULES) -> DataFrame:
     """Every revision's text without file, category, user and similar links."""
-    return _apply_passes(revisions, [(p, "[", "]") for p in rules.namespace_link_prefixes])
+    return _per_revision(revisions, _passes([(p, "[", "]") for p in rules.namespace_link_prefixes]))
 
 
 def strip_markup_texts(revisions: DataFrame) -> DataFrame:
     """Every revision's text after the six markup deletions."""
-    texts = distinct_revision_texts(revisions)
-    return texts.select("rev_id", strip_markup("text").alias("text"))
+    return _per_revision(revisions, strip_markup)
 
 
 def clean_texts(revisions: DataFrame, rules: PageRules = DEFAULT_RULES) -> DataFrame:
     """Every revision's fully cleaned text, as the job cleans before cutting."""
-    texts = distinct_revision_texts(revisions)
-    return texts.select("rev_id", clean_text_col("text", rules).alias("text"))
+    return _per_revision(revisions, lambda text: clean_text_col(text, rules))
 
 
 def strip_markup_html(web_pages: DataFrame) -> DataFrame:

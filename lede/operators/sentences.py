@@ -17,6 +17,7 @@ from lede.functions.text import (
 )
 from lede.functions.balanced import REVISION_OUTPUT_SCHEMA, bracket_passes, latest_cleaned_per_batch
 from lede.operators.pages import internal_flag, redirect_flag
+from lede.operators.parallelism import spread
 from lede.rules import DEFAULT_RULES, PageRules
 
 # Reasons a current page yields no sentence, in the order they are tested.
@@ -112,21 +113,10 @@ def _cut(cleaned: DataFrame, keep: list[str], rules: PageRules, prefix_chars: in
     )
 
 
-def _spread(df: DataFrame) -> DataFrame:
-    """``df`` over at least as many partitions as the cluster has cores.
-
-    The cleaning runs before the shuffle, on the scan's own splits; a small
-    input stored in few row groups would otherwise be cleaned by few tasks.
-    Large inputs already have far more splits than cores and pass unchanged.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def _reduced(revisions: DataFrame, rules: PageRules) -> DataFrame:
     """Per Arrow batch, the latest revision of each page with its flags and
     bracket-cleaned text (see latest_cleaned_per_batch)."""
-    flagged = _spread(revisions).select(
+    flagged = spread(revisions).select(
         "lang",
         "page_id",
         "rev_id",
