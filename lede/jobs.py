@@ -96,7 +96,8 @@ def page_validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def title_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Normalized titles shared by several valid pages of one language."""
-    return review.title_collisions(pages.valid_pages(_current(spark, tables_dir)))
+    facts = pages.latest_per_page(_revision_rows(spark, tables_dir), title=F.col("title"), valid=pages.valid_flag())
+    return review.title_collisions(facts.filter(F.col("valid")))
 
 
 # --- markup --------------------------------------------------------------
@@ -349,12 +350,12 @@ def sample_sentences_for_review(spark: SparkSession, tables_dir: str, seed: int
 
 def redirect_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The normalized target of every redirect page."""
-    return redirects.redirect_targets(_current(spark, tables_dir))
+    return redirects.redirect_targets(_revision_rows(spark, tables_dir))
 
 
 def resolve_redirect_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every redirect followed to its final page, loop or dead end."""
-    return redirects.resolve_redirect_chains(_current(spark, tables_dir))
+    return redirects.resolve_redirect_chains(_revision_rows(spark, tables_dir))
 
 
 # --- search --------------------------------------------------------------

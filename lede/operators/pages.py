@@ -76,22 +76,25 @@ def page_counts(pages: DataFrame, rules: PageRules = DEFAULT_RULES) -> DataFrame
     )
 
 
-def current_page_flags(revisions: DataFrame, rules: PageRules = DEFAULT_RULES) -> DataFrame:
-    """The latest revision of every page, reduced to its two flags.
+def latest_per_page(revisions: DataFrame, **columns) -> DataFrame:
+    """The latest revision of every page, reduced to derived columns.
 
-    The flags are computed before the shuffle, so ranking the revisions moves
-    a few bytes per revision instead of its text.
+    Each keyword names a column expression evaluated on every revision row
+    before the shuffle (a flag, a title form, a link target), so ranking the
+    revisions moves those few values instead of the revision's text. Output:
+    lang, page_id, rev_id and the named columns, one row per page.
     """
-    flagged = revisions.select(
-        "lang",
-        "page_id",
-        "rev_ts",
-        "rev_id",
-        valid_flag(rules).alias("valid"),
-        internal_flag("title", rules).alias("internal"),
+    derived = revisions.select(
+        "lang", "page_id", "rev_ts", "rev_id", *[expr.alias(name) for name, expr in columns.items()]
     )
     w = Window.partitionBy(*PAGE_KEY).orderBy(F.col("rev_ts").desc(), F.col("rev_id").desc())
-    return flagged.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
+    ranked = derived.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1)
+    return ranked.drop("_rank", "rev_ts")
+
+
+def current_page_flags(revisions: DataFrame, rules: PageRules = DEFAULT_RULES) -> DataFrame:
+    """The latest revision of every page, reduced to its two flags (valid, internal)."""
+    return latest_per_page(revisions, valid=valid_flag(rules), internal=internal_flag("title", rules))
 
 
 def page_counts_of_revisions(revisions: DataFrame, rules: PageRules = DEFAULT_RULES) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lede.functions.text import normalize_title
-from lede.operators.pages import redirect_flag
+from lede.operators.pages import latest_per_page, redirect_flag
 from lede.operators.reuse import materialize
 from lede.rules import DEFAULT_RULES, PageRules
 
@@ -14,27 +14,40 @@ from lede.rules import DEFAULT_RULES, PageRules
 _LINK_TARGET = r"(?s)\[\[(.*?)\]\]"
 
 
-def redirect_targets(pages: DataFrame, rules: PageRules = DEFAULT_RULES) -> DataFrame:
-    """Every redirect page with its own and its target's normalized title.
+def _target(text: str = "text"):
+    """The first link's target in link form, or null (no link, or empty)."""
+    has_link = F.col(text).rlike(_LINK_TARGET)
+    raw = F.regexp_extract(text, _LINK_TARGET, 1)
+    target = normalize_title(F.regexp_extract(raw, r"(?s)^([^|#]*)", 1))
+    return F.when(has_link & (target != ""), target)
+
+
+def _redirect_facts(revisions: DataFrame, rules: PageRules) -> DataFrame:
+    """Per page, from its latest revision: normalized title, redirect flag, target.
+
+    All three are computed per revision before the ranking shuffle, so no
+    text is shuffled.
+    """
+    return latest_per_page(
+        revisions,
+        norm_title=normalize_title("title"),
+        is_redirect=redirect_flag("text", rules),
+        target=F.when(redirect_flag("text", rules), _target()),
+    )
+
+
+def redirect_targets(revisions: DataFrame, rules: PageRules = DEFAULT_RULES) -> DataFrame:
+    """Every current redirect page with its own and its target's normalized title.
 
     The target is the first link of the text, cut before "|" or "#", in link
     form; null when the text has no link or the target is empty.
     """
-    redirects = pages.filter(redirect_flag("text", rules))
-    has_link = F.col("text").rlike(_LINK_TARGET)
-    raw = F.regexp_extract("text", _LINK_TARGET, 1)
-    cut = F.regexp_extract(raw, r"(?s)^([^|#]*)", 1)
-    target = normalize_title(cut)
-    return redirects.select(
-        "lang",
-        "page_id",
-        normalize_title("title").alias("norm_title"),
-        F.when(has_link & (target != ""), target).alias("target"),
-    )
+    facts = _redirect_facts(revisions, rules)
+    return facts.filter(F.col("is_redirect")).select("lang", "page_id", "norm_title", "target")
 
 
 def resolve_redirect_chains(
-    pages: DataFrame,
+    revisions: DataFrame,
     rules: PageRules = DEFAULT_RULES,
     max_hops: int = 64,
 ) -> DataFrame:
@@ -44,21 +57,16 @@ def resolve_redirect_chains(
     norm_title) -> smallest page_id; chains stop when the page is missing,
     is not a redirect ("resolved") or was visited before ("cycle"). The loop
     runs one join per hop over only the chains still open; the visited ids
-    of a chain travel with it. The page lookup and the redirect edges are
-    computed once (materialized) and the open chains at every hop, so each
-    hop joins small inputs instead of recomputing the pages. Chains longer
-    than ``max_hops`` raise, instead of being cut.
+    of a chain travel with it. The page facts (title, flag, target) come from
+    one narrow ranking of the revisions and are materialized once, as are
+    the open chains at every hop, so each hop joins small inputs. Chains
+    longer than ``max_hops`` raise, instead of being cut.
     """
-    titled = pages.select(
-        "lang",
-        "page_id",
-        normalize_title("title").alias("norm_title"),
-        redirect_flag("text", rules).alias("is_redirect"),
-    )
-    lookup = titled.groupBy("lang", "norm_title").agg(F.min("page_id").alias("next_id"))
-    nodes = titled.join(lookup, ["lang", "norm_title"]).filter(F.col("page_id") == F.col("next_id"))
+    facts = materialize(_redirect_facts(revisions, rules))
+    lookup = facts.groupBy("lang", "norm_title").agg(F.min("page_id").alias("next_id"))
+    nodes = facts.join(lookup, ["lang", "norm_title"]).filter(F.col("page_id") == F.col("next_id"))
     nodes = materialize(nodes.select("lang", F.col("page_id").alias("next_id"), "is_redirect"))
-    targets = redirect_targets(pages, rules).select("lang", "page_id", "target")
+    targets = facts.filter(F.col("is_redirect")).select("lang", "page_id", "target")
     # next hop of every redirect page: (lang, page_id) -> target page id or null
     edges = materialize(
         targets.join(lookup.withColumnRenamed("norm_title", "target"), ["lang", "target"], "left").select(
