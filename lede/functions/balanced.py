@@ -15,7 +15,6 @@ from collections.abc import Sequence
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column
 from pyspark.sql.functions import pandas_udf
 
 from lede.rules import NAMESPACE_LINK_PREFIXES
@@ -96,10 +95,6 @@ def balanced_strip_udf(passes: Sequence[Pass]):
     return _strip.asNondeterministic()
 
 
-def strip_balanced_col(c: Column, passes: Sequence[Pass]) -> Column:
-    return balanced_strip_udf(passes)(c)
-
-
 # Columns the per-batch reduction receives and returns.
 REVISION_INPUT = ["lang", "page_id", "rev_id", "rev_ts", "title", "text", "_internal", "_redirect"]
 REVISION_OUTPUT_SCHEMA = (

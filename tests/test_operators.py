@@ -40,3 +40,32 @@ def test_sharded_write(spark, scratch_dir):
     sentence_table.write_sentences(recs, f"{scratch_dir}/s", shards=4)
     assert spark.read.parquet(f"{scratch_dir}/s").rdd.getNumPartitions() >= 1
     assert spark.read.parquet(f"{scratch_dir}/s").count() == 40
+
+
+def test_clean_column(spark):
+    df = spark.createDataFrame([("{{t}}A (b) [[File:x|y]]<!-- c -->z",), (None,)], "text string")
+    assert [r.text for r in markup.clean_column(df).collect()] == ["A  z", None]
+
+
+def test_require_consistent_stops_on_conflicts(spark):
+    import pytest
+
+    lemma = spark.createDataFrame([("en", "are", None, "be"), ("en", "are", None, "are")], "lang string, form string, tag string, lemma string")
+    tags = spark.createDataFrame([("das", None, "ART")], "form string, prev_form string, tag string")
+    with pytest.raises(lemmas.LexiconConflict):
+        lemmas.require_consistent(lemma, tags)
+    lemmas.require_consistent(lemma.limit(0), tags)
+
+
+def test_write_quarantine_keeps_raw_xml(spark, scratch_dir):
+    from lede.sources import wiki_dump
+
+    # made-up chunks: one readable page and one cut off
+    rows = [
+        (1, "dewiki-x.xml", "  <page>\n    <title>A</title>\n    <ns>0</ns>\n    <id>1</id>\n    <revision><id>2</id><text>t</text></revision>\n  </page>\n"),
+        (2, "dewiki-x.xml", "  <page>\n    <title>B</title>\n    <ns>0</ns>\n    <id>3</id>\n    <revision><id>4</id><text>cut"),
+    ]
+    chunks = spark.createDataFrame(rows, "chunk_id long, dump_file string, xml string")
+    wiki_dump.write_quarantine(chunks, f"{scratch_dir}/q")
+    out = spark.read.parquet(f"{scratch_dir}/q").collect()
+    assert [(r.chunk_id, r.xml) for r in out] == [(2, rows[1][2])] and out[0].reason
