@@ -95,8 +95,7 @@ def balanced_strip_udf(passes: Sequence[Pass]):
     return _strip.asNondeterministic()
 
 
-# Columns the per-batch reduction receives and returns.
-REVISION_INPUT = ["lang", "page_id", "rev_id", "rev_ts", "title", "text", "_internal", "_redirect"]
+# Columns the per-batch reduction returns.
 REVISION_OUTPUT_SCHEMA = (
     "lang string, page_id long, rev_id long, rev_ts timestamp_ntz, title string, "
     "_internal boolean, _redirect boolean, _null_text boolean, _clean string"
