@@ -94,37 +94,3 @@ def balanced_strip_udf(passes: Sequence[Pass]):
 
     return _strip.asNondeterministic()
 
-
-# Columns the per-batch reduction returns.
-REVISION_OUTPUT_SCHEMA = (
-    "lang string, page_id long, rev_id long, rev_ts timestamp_ntz, title string, "
-    "_internal boolean, _redirect boolean, _null_text boolean, _clean string"
-)
-
-
-def latest_cleaned_per_batch(passes: Sequence[Pass]):
-    """A mapInPandas function: per Arrow batch, the latest revision of each page, cleaned.
-
-    Each batch is reduced to one row per (lang, page_id): the greatest
-    (rev_ts, rev_id), null times first, as the final ranking orders them.
-    Only those rows are cleaned, and only when they are valid pages; the
-    text is dropped, so what leaves the batch is the cleaned text alone. A
-    page whose revisions span several batches yields one candidate per
-    batch, and the ranking after the shuffle picks among them.
-    """
-    frozen = tuple(tuple(p) for p in passes)
-
-    def reduce(batches):
-        for pdf in batches:
-            pdf = pdf.sort_values(["lang", "page_id", "rev_ts", "rev_id"], na_position="first", kind="mergesort")
-            pdf = pdf.drop_duplicates(["lang", "page_id"], keep="last")
-            texts = pdf["text"]
-            null_text = texts.isna()
-            valid = ~null_text & ~pdf["_redirect"].astype(bool) & ~pdf["_internal"].astype(bool)
-            cleaned = [strip_all(t, frozen) if ok else None for t, ok in zip(texts, valid)]
-            out = pdf.drop(columns=["text"])
-            out["_null_text"] = null_text.to_numpy()
-            out["_clean"] = cleaned
-            yield out[["lang", "page_id", "rev_id", "rev_ts", "title", "_internal", "_redirect", "_null_text", "_clean"]]
-
-    return reduce

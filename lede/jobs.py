@@ -27,9 +27,8 @@ from lede.sources.tables import read_table, table_path
 def _revision_rows(spark: SparkSession, tables_dir: str, languages=None) -> DataFrame:
     """Raw revision rows, optionally of some languages only.
 
-    The language filter reaches the parquet scan, so pages of other
-    languages are never cleaned. The sentence jobs take these rows directly:
-    their stage keeps each page's latest revision itself, before any shuffle.
+    The language filter reaches the parquet scan (lang is a partition key of
+    the ranking window), so pages of other languages are never cleaned.
     """
     revisions = read_table(spark, tables_dir, "page_revisions")
     if languages is not None:
@@ -37,9 +36,13 @@ def _revision_rows(spark: SparkSession, tables_dir: str, languages=None) -> Data
     return revisions
 
 
-def _current(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The current revision of every page, whole rows (text included)."""
-    return pages.current_revisions(_revision_rows(spark, tables_dir))
+def _current(spark: SparkSession, tables_dir: str, languages=None) -> DataFrame:
+    """The current revision of every page, whole rows (text included).
+
+    The sentence jobs clean only these winners: ranking first costs a
+    shuffle of the current texts, but cleaning is by far the dearer step.
+    """
+    return pages.current_revisions(_revision_rows(spark, tables_dir, languages))
 
 
 def _entities(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,7 +94,7 @@ def page_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def page_validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every current page with the reason it yields no sentence, or "ok"."""
-    return validation_report(_revision_rows(spark, tables_dir))
+    return validation_report(_current(spark, tables_dir))
 
 
 def title_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -142,23 +145,23 @@ def strip_markup_html(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tokenize_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The token table of every valid page's cleaned text."""
-    return _tokenize_pages(_revision_rows(spark, tables_dir))
+    return _tokenize_pages(_current(spark, tables_dir))
 
 
 def first_sentences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first sentence of every valid page."""
-    return _first_sentences(_revision_rows(spark, tables_dir))
+    return _first_sentences(_current(spark, tables_dir))
 
 
 def lead_sentences_linked(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First sentence and linked item of every emitted page, without lemmas."""
     return lead_sentences.linked_lead_sentences(
-        _revision_rows(spark, tables_dir), _entities(spark, tables_dir)
+        _current(spark, tables_dir), _entities(spark, tables_dir)
     ).drop("rev_id")
 
 
 def _linked(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return lead_sentences.linked_lead_sentences(_revision_rows(spark, tables_dir), _entities(spark, tables_dir))
+    return lead_sentences.linked_lead_sentences(_current(spark, tables_dir), _entities(spark, tables_dir))
 
 
 def extract_subject_names(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -176,7 +179,7 @@ def lead_sentence_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sentence_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The sentence table with each page's current rev_id."""
     return lead_sentences.sentence_records(
-        _revision_rows(spark, tables_dir), _entities(spark, tables_dir), _lexicons(spark, tables_dir)
+        _current(spark, tables_dir), _entities(spark, tables_dir), _lexicons(spark, tables_dir)
     )
 
 
@@ -190,7 +193,7 @@ def export_bulk_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _sentence_tokens(spark: SparkSession, tables_dir: str, languages) -> DataFrame:
     linked = lead_sentences.linked_lead_sentences(
-        _revision_rows(spark, tables_dir, languages), _entities(spark, tables_dir)
+        _current(spark, tables_dir, languages), _entities(spark, tables_dir)
     )
     return lemmas.sentence_token_lemmas(linked, _lexicons(spark, tables_dir), languages)
 
@@ -237,13 +240,13 @@ def validate_lexicons(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lemmatize_clean_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The lemma text of every valid page's whole cleaned text."""
-    cleaned = current_clean_texts(_revision_rows(spark, tables_dir)).filter(F.col("clean").isNotNull())
+    cleaned = current_clean_texts(_current(spark, tables_dir)).filter(F.col("clean").isNotNull())
     return lemmas.lemmatize_column(cleaned, "clean", ["lang", "page_id"], _lexicons(spark, tables_dir), "lem_text")
 
 
 def _unlinked_sentences(spark: SparkSession, tables_dir: str, languages) -> DataFrame:
     """Lead sentences without the entity link, which lemmas never need."""
-    return lead_sentences_op(_revision_rows(spark, tables_dir, languages))
+    return lead_sentences_op(_current(spark, tables_dir, languages))
 
 
 def suffix_rule_lemmas(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -335,7 +338,7 @@ def subject_label_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
 def disambiguation_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Disambiguation pages with their linked item."""
     return review.disambiguation_pages(
-        _first_sentences(_revision_rows(spark, tables_dir)), _current(spark, tables_dir), _entities(spark, tables_dir)
+        _first_sentences(_current(spark, tables_dir)), _current(spark, tables_dir), _entities(spark, tables_dir)
     )
 
 
@@ -404,9 +407,10 @@ def dump_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dump_to_sentence_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The sentence table computed from the raw export chunks."""
     dump_pages = wiki_dump.read_wiki_dump(read_table(spark, tables_dir, "dump_xml"))
-    return lead_sentences.sentence_records(
+    # Ranked like revisions, so a page id repeated across chunks still yields one row.
+    return lead_sentences.lead_sentence_index(
         dump_pages, _entities(spark, tables_dir), _lexicons(spark, tables_dir), DEFAULT_RULES
-    ).select(*lead_sentences.SENTENCE_COLUMNS)
+    )
 
 
 # --- the stored sentence table -------------------------------------------

@@ -1,8 +1,8 @@
-"""From revision rows to first sentences, with the reason a page yields none."""
+"""From current pages to first sentences, with the reason a page yields none."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lede.functions.text import (
@@ -15,9 +15,8 @@ from lede.functions.text import (
     subject_name,
     tokens,
 )
-from lede.functions.balanced import REVISION_OUTPUT_SCHEMA, bracket_passes, latest_cleaned_per_batch
+from lede.functions.balanced import balanced_strip_udf, bracket_passes
 from lede.operators.pages import internal_flag, redirect_flag
-from lede.operators.parallelism import spread
 from lede.rules import DEFAULT_RULES, PageRules
 
 # Reasons a current page yields no sentence, in the order they are tested.
@@ -35,29 +34,27 @@ def _once(c: Column) -> Column:
     return F.explode(F.array(c))
 
 
-def current_clean_texts(revisions: DataFrame, rules: PageRules = DEFAULT_RULES) -> DataFrame:
-    """The fully cleaned text of every page's current revision, if it is a valid page.
+def current_clean_texts(pages: DataFrame, rules: PageRules = DEFAULT_RULES) -> DataFrame:
+    """The fully cleaned text of every page that is valid, null for the others.
 
-    Output: lang, page_id, rev_id, title, clean (null unless the page is
-    valid). Cleaning happens before the shuffle on each batch's latest
-    revisions, so the ranking moves cleaned text, not raw markup.
+    ``pages`` holds one row per page (current revisions). Output: lang,
+    page_id, rev_id, title, clean. Only valid pages are cleaned.
     """
-    reduced = _reduced(revisions, rules)
-    valid = ~F.col("_internal") & ~F.col("_redirect") & ~F.col("_null_text")
-    w = Window.partitionBy("lang", "page_id").orderBy(F.col("rev_ts").desc_nulls_last(), F.col("rev_id").desc())
-    ranked = (
-        reduced.select(
-            "lang", "page_id", "rev_id", "rev_ts", "title", F.when(valid, strip_markup("_clean")).alias("clean")
-        )
-        .withColumn("_rank", F.row_number().over(w))
-        .filter(F.col("_rank") == 1)
+    valid = F.col("text").isNotNull() & ~redirect_flag("text", rules) & ~internal_flag("title", rules)
+    return pages.select(
+        "lang",
+        "page_id",
+        "rev_id",
+        "title",
+        strip_markup(balanced_strip_udf(bracket_passes(rules.namespace_link_prefixes))(F.when(valid, F.col("text")))).alias(
+            "clean"
+        ),
     )
-    return ranked.select("lang", "page_id", "rev_id", "title", "clean")
 
 
-def tokenize_pages(revisions: DataFrame, rules: PageRules = DEFAULT_RULES) -> DataFrame:
+def tokenize_pages(pages: DataFrame, rules: PageRules = DEFAULT_RULES) -> DataFrame:
     """One row per token of every valid page's cleaned text, pos from 0."""
-    cleaned = current_clean_texts(revisions, rules).filter(F.col("clean").isNotNull())
+    cleaned = current_clean_texts(pages, rules).filter(F.col("clean").isNotNull())
     return cleaned.select(
         "lang", "page_id", F.posexplode(tokens("clean")).alias("pos", "token")
     ).select("lang", "page_id", F.col("pos").cast("int").alias("pos"), "token")
@@ -113,69 +110,64 @@ def _cut(cleaned: DataFrame, keep: list[str], rules: PageRules, prefix_chars: in
     )
 
 
-def _reduced(revisions: DataFrame, rules: PageRules) -> DataFrame:
-    """Per Arrow batch, the latest revision of each page with its flags and
-    bracket-cleaned text (see latest_cleaned_per_batch)."""
-    flagged = spread(revisions).select(
+def first_sentence_stage(
+    pages: DataFrame, rules: PageRules = DEFAULT_RULES, prefix_chars: int = PREFIX_CHARS
+) -> DataFrame:
+    """Every page with its first sentence (valid pages only) and its reason.
+
+    ``pages`` holds one row per page (lang, page_id, rev_id, title, text),
+    normally the current revisions. Output: lang, page_id, rev_id, title,
+    first_sentence, reason.
+
+    Only valid pages are cleaned (the others pass a null text), in one
+    Arrow-batched call for all bracket passes. Ranking revisions before
+    cleaning costs a shuffle of the current texts, but cleaning is by far
+    the dearer step per byte, so it runs only on each page's winner.
+    """
+    flagged = pages.select(
         "lang",
         "page_id",
         "rev_id",
-        F.col("rev_ts").cast("timestamp_ntz").alias("rev_ts"),
         "title",
         "text",
         internal_flag("title", rules).alias("_internal"),
         redirect_flag("text", rules).alias("_redirect"),
     )
-    return flagged.mapInPandas(
-        latest_cleaned_per_batch(bracket_passes(rules.namespace_link_prefixes)), REVISION_OUTPUT_SCHEMA
+    valid = F.col("text").isNotNull() & ~F.col("_redirect") & ~F.col("_internal")
+    cleaned = flagged.select(
+        "lang",
+        "page_id",
+        "rev_id",
+        "title",
+        "_internal",
+        "_redirect",
+        F.col("text").isNull().alias("_null_text"),
+        balanced_strip_udf(bracket_passes(rules.namespace_link_prefixes))(F.when(valid, F.col("text"))).alias("_clean"),
     )
+    return _cut(cleaned, ["lang", "page_id", "rev_id", "title"], rules, prefix_chars)
 
 
-def first_sentence_stage(
-    revisions: DataFrame, rules: PageRules = DEFAULT_RULES, prefix_chars: int = PREFIX_CHARS
-) -> DataFrame:
-    """The current revision of every page with its first sentence and its reason.
-
-    Input: revision rows (lang, page_id, rev_id, rev_ts, title, text), any
-    number per page; rev_ts may be null. Output, one row per (lang, page_id)
-    for its latest revision (greatest rev_ts, then rev_id): lang, page_id,
-    rev_id, title, first_sentence (valid pages only), reason.
-
-    Texts never cross a shuffle. Before it, each Arrow batch keeps the
-    latest revision of each of its pages and cleans only those (one pandas
-    call per batch for all bracket passes), and the first sentence is cut in
-    the JVM. The ranking window then shuffles narrow rows that carry a
-    sentence instead of an article, with a group limit applied before the
-    shuffle as well.
-    """
-    reduced = _reduced(revisions, rules)
-    cut = _cut(reduced, ["lang", "page_id", "rev_id", "rev_ts", "title"], rules, prefix_chars)
-    w = Window.partitionBy("lang", "page_id").orderBy(F.col("rev_ts").desc_nulls_last(), F.col("rev_id").desc())
-    ranked = cut.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1)
-    return ranked.select("lang", "page_id", "rev_id", "title", "first_sentence", "reason")
-
-
-def first_sentences(revisions: DataFrame, rules: PageRules = DEFAULT_RULES) -> DataFrame:
-    """The first sentence of every valid current page, "" when it has no tokens."""
-    stage = first_sentence_stage(revisions, rules)
+def first_sentences(pages: DataFrame, rules: PageRules = DEFAULT_RULES) -> DataFrame:
+    """The first sentence of every valid page, "" when it has no tokens."""
+    stage = first_sentence_stage(pages, rules)
     return stage.filter(F.col("first_sentence").isNotNull()).select(
         "lang", "page_id", "first_sentence"
     )
 
 
-def validation_report(revisions: DataFrame, rules: PageRules = DEFAULT_RULES) -> DataFrame:
-    """Every current page with its rev_id and the first reason that applies."""
-    return first_sentence_stage(revisions, rules).select("lang", "page_id", "rev_id", "reason")
+def validation_report(pages: DataFrame, rules: PageRules = DEFAULT_RULES) -> DataFrame:
+    """Every page with its rev_id and the first reason that applies."""
+    return first_sentence_stage(pages, rules).select("lang", "page_id", "rev_id", "reason")
 
 
-def lead_sentences(revisions: DataFrame, rules: PageRules = DEFAULT_RULES) -> DataFrame:
+def lead_sentences(pages: DataFrame, rules: PageRules = DEFAULT_RULES) -> DataFrame:
     """The emitted pages with their final sentence and normalized title.
 
     Pages whose first sentence is empty or a disambiguation are dropped; the
     kept sentence has the markup deletions applied once more and its quote
     runs spaced. Output: lang, page_id, rev_id, title (normalized), sentence.
     """
-    stage = first_sentence_stage(revisions, rules).filter(F.col("reason") == "ok")
+    stage = first_sentence_stage(pages, rules).filter(F.col("reason") == "ok")
     return stage.select(
         "lang",
         "page_id",

@@ -1,8 +1,8 @@
 """The lead-sentence job as one lazy plan.
 
-revisions -> latest per page -> valid pages -> clean text -> first sentence
+current revisions -> valid pages -> clean text -> first sentence
   -> drop empty / disambiguation -> markup deletions again -> spaced quotes
-  -> lemmas (broadcast lexicon lookups, regrouped without a new shuffle)
+  -> lemmas (broadcast lexicon lookups, regrouped by page)
   -> left join on (lang, title) with the deduplicated sitelinks.
 """
 
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lede.operators.lemmas import Lexicons, lemmatize_column
 from lede.operators.linking import link_titles
+from lede.operators.pages import current_revisions
 from lede.operators.sentences import lead_sentences
 from lede.rules import DEFAULT_RULES, PageRules
 
@@ -20,32 +21,31 @@ SENTENCE_COLUMNS = ["lang", "page_id", "title", "subject_id", "sentence", "lem_s
 
 
 def linked_lead_sentences(
-    revisions: DataFrame, entities: DataFrame, rules: PageRules = DEFAULT_RULES
+    pages: DataFrame, entities: DataFrame, rules: PageRules = DEFAULT_RULES
 ) -> DataFrame:
     """lang, page_id, rev_id, title, entity_id, sentence for every emitted page.
 
-    ``revisions``: rows (lang, page_id, rev_id, rev_ts, title, text), any
-    number per page; each page's latest revision is used.
+    ``pages``: one row per page (lang, page_id, rev_id, title, text),
+    normally the current revisions.
     """
-    lead = lead_sentences(revisions, rules)
+    lead = lead_sentences(pages, rules)
     return link_titles(lead, entities).select(
         "lang", "page_id", "rev_id", "title", "entity_id", "sentence"
     )
 
 
 def sentence_records(
-    revisions: DataFrame,
+    pages: DataFrame,
     entities: DataFrame,
     lexicons: Lexicons,
     rules: PageRules = DEFAULT_RULES,
 ) -> DataFrame:
     """The sentence records of every emitted page, with the page's rev_id.
 
-    Lemmas are computed before the entity join, so regrouping the lemma
-    tokens reuses the (lang, page_id) partitioning of the ranking window and
-    needs no shuffle of its own.
+    ``pages``: one row per page. Lemmas are regrouped by page before the
+    entity join; that shuffle carries sentence tokens only.
     """
-    lead = lead_sentences(revisions, rules)
+    lead = lead_sentences(pages, rules)
     lemmatized = lemmatize_column(
         lead, "sentence", ["lang", "page_id", "rev_id", "title", "sentence"], lexicons
     )
@@ -67,5 +67,5 @@ def lead_sentence_index(
     lexicons: Lexicons,
     rules: PageRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """The sentence table computed from raw revision rows."""
-    return sentence_records(revisions, entities, lexicons, rules).select(*SENTENCE_COLUMNS)
+    """The sentence table computed from raw revision rows (latest revision per page)."""
+    return sentence_records(current_revisions(revisions), entities, lexicons, rules).select(*SENTENCE_COLUMNS)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lede.operators.lemmas import Lexicons
-from lede.operators.pages import page_counts, page_counts_of_revisions
+from lede.operators.pages import current_revisions, page_counts, page_counts_of_revisions
 from lede.operators.sentences import validation_report
 from lede.plans.lead_sentences import sentence_records
 from lede.plans.sentence_table import write_sentence_table
@@ -58,11 +58,12 @@ def run_sentence_table(
     entities = read_entities(spark, table_path(tables_dir, "kb_entities"))
     lexicons = Lexicons(read_table(spark, tables_dir, "lemma_lexicon"), read_table(spark, tables_dir, "tag_lexicon"))
     counts = _counts(page_counts_of_revisions(revisions, rules))
+    current = current_revisions(revisions)
     if rejected_path:
-        validation_report(revisions, rules).filter(F.col("reason") != "ok").write.mode("overwrite").parquet(
+        validation_report(current, rules).filter(F.col("reason") != "ok").write.mode("overwrite").parquet(
             rejected_path
         )
-    written = write_sentence_table(sentence_records(revisions, entities, lexicons, rules), out_path)
+    written = write_sentence_table(sentence_records(current, entities, lexicons, rules), out_path)
     return RunReport(counts, written.count())
 
 
@@ -95,5 +96,7 @@ def run_dump_to_sentence_table(
         ids = ", ".join(f"{r.lang}:{r.page_id}" for r in repeated)
         raise DuplicatePages(f"page ids in more than one readable chunk: {ids}")
     counts = _counts(page_counts(pages, rules))
+    # One row per page is verified above, so no ranking (and no shuffle of
+    # the texts) is needed before cleaning.
     written = write_sentence_table(sentence_records(pages, entities, lexicons, rules), out_path)
     return RunReport(counts, written.count(), quarantine.count())
