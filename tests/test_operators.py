@@ -69,3 +69,27 @@ def test_write_quarantine_keeps_raw_xml(spark, scratch_dir):
     wiki_dump.write_quarantine(chunks, f"{scratch_dir}/q")
     out = spark.read.parquet(f"{scratch_dir}/q").collect()
     assert [(r.chunk_id, r.xml) for r in out] == [(2, rows[1][2])] and out[0].reason
+
+
+def test_entities_missing_column_fails(spark, scratch_dir):
+    import pytest
+
+    from lede.sources.tables import SchemaMismatch
+
+    path = f"{scratch_dir}/kb.parquet"
+    spark.createDataFrame([("Q1", "item")], "entity_id string, type string").write.parquet(path)
+    with pytest.raises(SchemaMismatch):
+        read_entities(spark, path)
+
+
+def test_failed_input_leaves_the_old_table(spark, scratch_dir):
+    import pytest
+    from pyspark.sql import functions as F
+
+    path = f"{scratch_dir}/table"
+    old = spark.createDataFrame([("de", 1, "T", [""], "s", "l")], sentence_table.SENTENCE_TABLE)
+    old.write.parquet(path)
+    broken = old.withColumn("sentence", F.when(F.col("page_id") > 0, F.raise_error(F.lit("input failed"))).cast("string"))
+    with pytest.raises(Exception):
+        sentence_table.write_sentence_table(broken, path)
+    assert [tuple(r) for r in spark.read.parquet(path).collect()] == [tuple(r) for r in old.collect()]
