@@ -79,6 +79,9 @@ def apply_suffix_rules(words_df: DataFrame, rules: DataFrame) -> DataFrame:
         F.explode(F.sequence(F.lit(1), F.lit(MAX_SUFFIX))).alias("_k"),
     ).filter(F.length("_low") >= F.col("_k") + 2)
     cands = cands.withColumn("suffix", F.expr("substring(_low, -_k)"))
+    # The rules hold at most one row per (lang, suffix of up to MAX_SUFFIX
+    # characters) of a lexicon form, so they are bounded by the lexicon,
+    # which does not grow with the corpus; the tokens are never shuffled.
     hits = cands.join(F.broadcast(rules), ["lang", "suffix"])
     w = Window.partitionBy("lang", "token").orderBy(F.col("_k").desc())
     best = hits.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).select(
