@@ -67,12 +67,23 @@ def unique_sitelinks(entities: DataFrame) -> DataFrame:
 
 
 def ambiguous_sitelinks(entities: DataFrame) -> DataFrame:
-    """Sitelinks claimed by two or more items, with all their ids sorted."""
+    """Sitelinks claimed by two or more items, with all their ids sorted.
+
+    Claims are counted first (pre-aggregated per task), and id arrays are
+    built only for the few sitelinks claimed twice or more, not for every
+    sitelink of the catalogue.
+    """
+    links = item_sitelinks(entities)
+    claimed = (
+        links.groupBy("lang", "sitelink")
+        .agg(F.count(F.lit(1)).alias("_claims"))
+        .filter(F.col("_claims") > 1)
+        .select("lang", "sitelink")
+    )
     return (
-        item_sitelinks(entities)
+        links.join(claimed, ["lang", "sitelink"], "left_semi")
         .groupBy("lang", "sitelink")
         .agg(F.array_sort(F.collect_set("entity_id")).alias("entity_ids"))
-        .filter(F.size("entity_ids") > 1)
     )
 
 
