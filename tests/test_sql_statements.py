@@ -33,7 +33,7 @@ def norm(v):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-@pytest.mark.parametrize("scale", ["sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_job_equals_sql(spark, data_dir, name, scale):
     d = f"{data_dir}/{scale}"
     con = duckdb.connect()
