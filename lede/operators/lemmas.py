@@ -288,3 +288,14 @@ def unknown_token_counts(token_lemmas: DataFrame) -> DataFrame:
 def flag_annotation_tokens(token_rows_df: DataFrame, col: str = "token") -> DataFrame:
     """Add ``is_mark``: the token holds "[[", "]]" or "'''" and is never lemmatized."""
     return token_rows_df.withColumn("is_mark", has_annotation(col))
+
+
+# The lexicon conflicts stated in SQL over the raw tables (DuckDB dialect);
+# GROUP BY treats null tags and previous forms as one key value, as intended.
+VALIDATE_LEXICONS_SQL = """
+    SELECT 'lemma_lexicon' AS lexicon, lang, form, tag AS context, count(DISTINCT lemma) AS n_answers
+    FROM lemma_lexicon GROUP BY lang, form, tag HAVING count(DISTINCT lemma) > 1
+    UNION ALL
+    SELECT 'tag_lexicon' AS lexicon, NULL AS lang, form, prev_form AS context, count(DISTINCT tag) AS n_answers
+    FROM tag_lexicon GROUP BY form, prev_form HAVING count(DISTINCT tag) > 1
+"""

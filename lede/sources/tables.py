@@ -67,3 +67,7 @@ def read_entities(spark: SparkSession, path: str, fmt: str = "parquet") -> DataF
     if fmt != "parquet":
         raise ValueError(f"unsupported entity format {fmt!r}")
     return read_declared(spark, path, KB_ENTITIES)
+
+
+# The entity catalogue as read, stated in SQL over the raw table (DuckDB dialect).
+READ_ENTITIES_SQL = "SELECT entity_id, type, labels, sitelinks, modified FROM kb_entities"

@@ -5,8 +5,9 @@ import duckdb
 import pytest
 
 from lede import jobs
-from lede.operators import linking, pages
+from lede.operators import lemmas, linking, pages
 from lede.plans import sentence_table
+from lede.sources import tables
 
 CASES = {
     "current_revisions": pages.CURRENT_REVISIONS_SQL,
@@ -18,8 +19,10 @@ CASES = {
     "unique_sitelinks": linking.UNIQUE_SITELINKS_SQL,
     "ambiguous_sitelinks": linking.AMBIGUOUS_SITELINKS_SQL,
     "sentence_table_duplicates": sentence_table.SENTENCE_TABLE_DUPLICATES_SQL,
+    "read_entities": tables.READ_ENTITIES_SQL,
+    "validate_lexicons": lemmas.VALIDATE_LEXICONS_SQL,
 }
-TABLES = ["page_revisions", "kb_entities", "prior_sentences"]
+TABLES = ["page_revisions", "kb_entities", "prior_sentences", "lemma_lexicon", "tag_lexicon"]
 
 
 def norm(v):
@@ -29,6 +32,8 @@ def norm(v):
         return v.replace(tzinfo=None)
     if isinstance(v, list):
         return tuple(norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(sorted((k, norm(x)) for k, x in v.items()))
     return v
 
 
@@ -41,7 +46,7 @@ def test_job_equals_sql(spark, data_dir, name, scale):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{d}/{t}.parquet')")
     want_rel = con.execute(CASES[name])
     cols = [c[0] for c in want_rel.description]
-    want = sorted(tuple(norm(v) for v in row) for row in want_rel.fetchall())
+    want = sorted((tuple(norm(v) for v in row) for row in want_rel.fetchall()), key=repr)
     got_df = getattr(jobs, name)(spark, d).select(*cols)
-    got = sorted(tuple(norm(v) for v in row) for row in got_df.collect())
+    got = sorted((tuple(norm(v) for v in row) for row in got_df.collect()), key=repr)
     assert got == want
