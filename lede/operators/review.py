@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lede.functions.text import any_substring, java_trim, normalize_title
 from lede.operators.linking import items, link_titles
+from lede.operators.reuse import materialize
 from lede.rules import DEFAULT_RULES, PageRules
 
 
@@ -45,13 +46,22 @@ def subject_label_mismatch(linked: DataFrame, subjects: DataFrame, entities: Dat
 
 
 def title_collisions(valid: DataFrame) -> DataFrame:
-    """Normalized titles held by two or more valid pages of one language."""
+    """Normalized titles held by two or more valid pages of one language.
+
+    Titles are counted first (pre-aggregated per task); page id arrays are
+    built only for the titles that collide, not for every title.
+    """
+    titled = materialize(valid.select("lang", "page_id", normalize_title("title").alias("norm_title")))
+    shared = (
+        titled.groupBy("lang", "norm_title")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .filter(F.col("_n") > 1)
+        .select("lang", "norm_title")
+    )
     return (
-        valid.select("lang", "page_id", normalize_title("title").alias("norm_title"))
+        titled.join(shared, ["lang", "norm_title"], "left_semi")
         .groupBy("lang", "norm_title")
-        .agg(F.count(F.lit(1)).alias("_n"), F.array_sort(F.collect_list("page_id")).alias("page_ids"))
-        .filter(F.col("_n") > 1)
-        .select("lang", "norm_title", "page_ids")
+        .agg(F.array_sort(F.collect_list("page_id")).alias("page_ids"))
     )
 
 
