@@ -55,3 +55,18 @@ def test_dump_file_split_into_many_tasks(spark, data_dir, scratch_dir):
         assert got_bz2 == want
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+
+
+def test_dump_folder_of_two_languages(spark, scratch_dir):
+    from tests.test_dump_and_sinks import page, rev
+
+    # made-up export files of two wikis in one folder
+    for name, pid in (("dewiki-a.xml", 1), ("enwiki-b.xml.bz2", 2)):
+        body = HEADER + page(pid, f"T{pid}", rev(pid * 10, "2020-01-01T00:00:00Z", f"      <text>p{pid}.</text>\n")) + "</mediawiki>\n"
+        data = body.encode("utf-8")
+        with open(f"{scratch_dir}/{name}", "wb") as f:
+            f.write(bz2.compress(data) if name.endswith(".bz2") else data)
+    chunks = wiki_dump.read_dump_files(spark, scratch_dir)
+    got = sorted((r.lang, r.page_id, r.text) for r in wiki_dump.read_wiki_dump(chunks).collect())
+    assert got == [("de", 1, "p1."), ("en", 2, "p2.")]
+    assert chunks.select("chunk_id").distinct().count() == chunks.count()
