@@ -8,10 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lede.llm.exact_copies import exact_duplicates
+from lede.llm.labelled import held_out
 from lede.llm.pack_sequences import pack_documents
+from lede.llm.quality_classifier import quality_scores
 from lede.llm.quality_rules import judge_documents
+from lede.llm.repeated_passages import repeated_passages
 from lede.llm.shuffle_shards import shard_documents
 from lede.llm.simhash import near_duplicates
+from lede.llm.toxicity import toxicity_scores
 
 SHARDS = 8
 
@@ -55,3 +59,29 @@ def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's pieces and their places in training sequences of 1,024 tokens."""
     return pack_documents(read_table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
+
+
+def toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The toxicity score of every document; 0.7 or more counts as toxic."""
+    scored = toxicity_scores(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+    return with_prediction(scored, 0.7)
+
+
+def with_prediction(scored: DataFrame, threshold: float) -> DataFrame:
+    return scored.select(
+        "doc_id",
+        held_out(F.col("doc_id")).alias("held_out"),
+        "score",
+        (F.col("score") >= threshold).cast("int").alias("predicted"),
+    )
+
+
+def repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages that documents share with earlier or later ones."""
+    return repeated_passages(read_table(spark, tables_dir, "documents"))
+
+
+def quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quality score of every document; 0.5 or more counts as good."""
+    scored = quality_scores(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+    return with_prediction(scored, 0.5)

@@ -101,4 +101,6 @@ def judge_documents(docs: DataFrame) -> DataFrame:
         (~F.col("_failed") & (F.char_length(without_spaces(F.col("_clean"))) >= MIN_TEXT_LEFT * F.col("_chars"))).alias("kept"),
         F.col("_clean").alias("clean_text"),
     )
-    return lines.select(*[docs[name] for name in docs.columns if name != "rules"], rules.alias("rules"))
+    # The generator keeps filters on the verdict above these steps. Pushed below, a
+    # filter would hold copies of them all and work them out for every array element.
+    return lines.select(*[docs[name] for name in docs.columns if name != "rules"], F.explode(F.array(rules)).alias("rules"))
