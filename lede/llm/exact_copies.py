@@ -62,3 +62,19 @@ def exact_duplicates(docs: DataFrame, digest: Callable[[Column], Column] = conte
     return keyed.join(groups, ["_digest", "_variant"]).select(
         "doc_id", "keep_id", "group_size", (F.col("_row") == F.col("_keep_row")).alias("kept"), "text_sha256"
     )
+
+
+def keep_one_copy(docs: DataFrame) -> DataFrame:
+    """``docs`` with one document of each group of equal texts, that of the smallest doc_id.
+
+    Where rows repeat their doc_id and text, or copies have no id at all, any one of them stays.
+    """
+    verdicts = write_stage(exact_duplicates(docs), "verdicts")
+    keepers = verdicts.where("kept").select("keep_id", "text_sha256")
+    keyed = docs.withColumn("_sha256", F.sha2(normalized_text(F.col("text")), 256))
+    kept = keyed.join(
+        keepers, (F.col("_sha256") == F.col("text_sha256")) & F.col("doc_id").eqNullSafe(F.col("keep_id")), "left_semi"
+    )
+    if not verdicts.where("not kept and doc_id <=> keep_id").isEmpty():
+        kept = kept.dropDuplicates(["doc_id", "_sha256"])
+    return kept.drop("_sha256")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lede.llm.exact_copies import exact_duplicates
@@ -13,8 +13,10 @@ from lede.llm.pack_sequences import pack_documents
 from lede.llm.quality_classifier import quality_scores
 from lede.llm.quality_rules import judge_documents
 from lede.llm.repeated_passages import repeated_passages
+from lede.llm.secret_scan import FORMAT, PATTERNS, find_secrets
 from lede.llm.shuffle_shards import shard_documents
 from lede.llm.simhash import near_duplicates
+from lede.llm.subword_pieces import decode_pieces, encode_texts, load_pieces
 from lede.llm.toxicity import toxicity_scores
 
 SHARDS = 8
@@ -85,3 +87,26 @@ def quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quality score of every document; 0.5 or more counts as good."""
     scored = quality_scores(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
     return with_prediction(scored, 0.5)
+
+
+def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts and positions of the secrets in every document."""
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    found = find_secrets(read_table(spark, tables_dir, "documents")).select("doc_id", "secrets")
+    known = F.filter("secrets", lambda span: span["kind"] != FORMAT)
+    kinds = F.transform("secrets", lambda span: span["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in PATTERNS]
+    return found.select("doc_id", *counts, F.sha2(joined(known), 256).alias("base_sha256"), joined(F.col("secrets")).alias("spans"))
+
+
+def piece_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The Unigram pieces of every document, and whether they decode to its text."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    pieces = load_pieces(tokenizer_file("piece_bpe_32k.model"))
+    decoded = decode_pieces(encode_texts(docs, pieces), pieces)
+    return decoded.select(
+        "doc_id", "ids", F.size("ids").alias("n_ids"), (F.col("decoded") == F.col("text")).alias("round_trip")
+    )

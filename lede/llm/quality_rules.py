@@ -104,3 +104,9 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     # The generator keeps filters on the verdict above these steps. Pushed below, a
     # filter would hold copies of them all and work them out for every array element.
     return lines.select(*[docs[name] for name in docs.columns if name != "rules"], F.explode(F.array(rules)).alias("rules"))
+
+
+def clean_documents(docs: DataFrame) -> DataFrame:
+    """The documents that pass, without their failing lines; all columns stay."""
+    judged = judge_documents(docs.drop("rules")).where("rules.kept")
+    return judged.withColumn("text", F.col("rules.clean_text")).select(*docs.columns)

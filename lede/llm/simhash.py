@@ -133,3 +133,13 @@ def near_duplicates(docs: DataFrame, shingle: int = 3) -> DataFrame:
     return marked.join(rooted.join(smallest, "root").select("fingerprint", "component_id"), "fingerprint").select(
         "doc_id", "fingerprint", "component_id"
     )
+
+
+def keep_one_variant(docs: DataFrame, shingle: int = 3) -> DataFrame:
+    """``docs`` with one document of each near-duplicate group, that of the smallest doc_id.
+
+    Documents without an id stay, as no group can name them.
+    """
+    groups = near_duplicates(docs, shingle)
+    dropped = groups.where("doc_id != component_id").select("doc_id").distinct()
+    return docs.join(dropped, "doc_id", "left_anti")
