@@ -60,16 +60,18 @@ class DoubleArrayTrie:
 
     def matches(self, data: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """``length, starts, values``: all strings of the trie at any position of ``data``."""
-        starts = np.arange(len(data))
-        states = np.zeros(len(data), np.int64)
+        codes = data.astype(np.int32) + 1
+        starts = np.arange(len(data), dtype=np.int32)
+        states = np.zeros(len(data), np.int32)
         for length in range(1, self.depth + 1):
-            inside = starts + length <= len(data)
-            starts, states = starts[inside], states[inside]
-            following = self.base[states] + data[starts + length - 1].astype(np.int64) + 1
-            following[following >= len(self.check)] = 0
-            known = self.check[following] == states
-            starts, states = starts[known], following[known]
-            if not len(starts):
+            if len(starts) and starts[-1] + length > len(data):
+                inside = starts + length <= len(data)
+                starts, states = starts[inside], states[inside]
+            following = self.base[states] + codes[starts + (length - 1)]
+            known = np.flatnonzero(self.check[following] == states)
+            if not len(known):
                 return
-            ends = self.value[states] >= 0
-            yield length, starts[ends], self.value[states[ends]]
+            starts, states = starts[known], following[known]
+            values = self.value[states]
+            ends = np.flatnonzero(values >= 0)
+            yield length, starts[ends], values[ends]

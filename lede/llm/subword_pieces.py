@@ -19,9 +19,11 @@ from pyspark.sql import functions as F
 from lede.llm.double_array import DoubleArrayTrie
 
 SPACE = "▁"  # stands for a space
+WORD_END = b"\xff"  # a byte that no UTF-8 text has
 UNKNOWN_PENALTY = 10.0
 SCORE_STEP = 2**-10  # scores are whole multiples, so that their sums are exact and ties are real
-WORD_BATCH = 1 << 16  # words encoded at a time
+WORD_BATCH = 1 << 14  # words encoded at a time
+TEXT_BATCH = 1 << 20  # characters split into words at a time
 KNOWN_WORDS = 1 << 19  # words remembered within a task; more are simply encoded again
 
 
@@ -32,7 +34,7 @@ class Pieces:
     texts: list[str]
     scores: np.ndarray
     byte_ids: np.ndarray
-    plain: list[int]  # ids of pieces that stand for text
+    trie: DoubleArrayTrie  # the pieces that stand for text
 
 
 def load_pieces(path: str) -> Pieces:
@@ -50,7 +52,9 @@ def load_pieces(path: str) -> Pieces:
     scores = np.round(scores / SCORE_STEP) * SCORE_STEP
     byte_ids = np.array([model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)])
     plain = [i for i in ids if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
-    return Pieces(texts, scores, byte_ids, plain)
+    if any(SPACE in texts[i].lstrip(SPACE) for i in plain):
+        raise ValueError("pieces must not reach across words")
+    return Pieces(texts, scores, byte_ids, DoubleArrayTrie({texts[i].encode(): i for i in plain}))
 
 
 class Encoder:
@@ -62,11 +66,8 @@ class Encoder:
 
     def __init__(self, pieces: Pieces):
         self.pieces = pieces
-        keys = {pieces.texts[i].encode(): i for i in pieces.plain}
-        if any(SPACE in pieces.texts[i].lstrip(SPACE) for i in pieces.plain):
-            raise ValueError("pieces must not reach across words")
-        self.trie = DoubleArrayTrie(keys)
-        self.unknown = pieces.scores[pieces.plain].min() - UNKNOWN_PENALTY
+        self.scores = pieces.scores
+        self.unknown = pieces.scores.min() - UNKNOWN_PENALTY
         self.known: dict[str, bytes] = {}
 
     def encode_words(self, words: list[str]) -> list[bytes]:
@@ -75,57 +76,68 @@ class Encoder:
         Words are laid end to end, and positions at the same distance from their
         word's start are solved together. Of equal paths the one with the longer last piece wins.
         """
-        raw = [word.encode() for word in words]
-        sizes = np.array([len(word) for word in raw])
-        data = np.frombuffer(b"".join(raw), dtype=np.uint8)
-        first = np.cumsum(sizes) - sizes
-        place = np.arange(len(data)) - np.repeat(first, sizes)
-        left = np.repeat(sizes, sizes) - place
-        steps = [(starts, length, ids, self.pieces.scores[ids]) for length, starts, ids in self.trie.matches(data)]
+        data = np.frombuffer(b"".join([word.encode() + WORD_END for word in words]), dtype=np.uint8)
+        stops = np.flatnonzero(data == WORD_END[0]).astype(np.int32)
+        begins = np.append(0, stops[:-1] + 1).astype(np.int32)
+        sizes = stops - begins
+        steps = [(length, starts, ids, self.scores[ids]) for length, starts, ids in self.pieces.trie.matches(data)]
         # Every character can also stand alone, as bytes.
-        lead = np.flatnonzero((data & 0xC0) != 0x80)
-        widths = np.diff(np.append(lead, len(data)))
-        steps += [(lead[widths == n], n, np.full((widths == n).sum(), -1), np.full((widths == n).sum(), self.unknown)) for n in range(1, 5)]
-        starts = np.concatenate([step[0] for step in steps])
-        lengths = np.concatenate([np.full(len(step[0]), step[1]) for step in steps])
-        ids, scores = (np.concatenate([step[i] for step in steps]) for i in (2, 3))
-        whole = lengths <= left[starts]
-        starts, lengths, ids, scores = starts[whole], lengths[whole], ids[whole], scores[whole]
-        # Steps in the order of where they end within their word, then of where they start.
-        ends = place[starts] + lengths
-        order = np.lexsort((-lengths, ends))
-        bounds = np.searchsorted(ends[order], np.arange(1, sizes.max(initial=0) + 2))
-        best = np.full(len(data) + len(words) + 1, -np.inf)  # one more slot for each word's end
-        slot = np.arange(len(data)) + np.repeat(np.arange(len(words)), sizes)
-        best[first + np.arange(len(words))] = 0
-        chosen = np.full(len(best), -1)
-        for start, end in zip(bounds[:-1], bounds[1:], strict=True):
-            step = order[start:end]
-            source = slot[starts[step]]
-            target, total = source + lengths[step], best[source] + scores[step]
-            np.maximum.at(best, target, total)
-            winners = np.flatnonzero(total == best[target])[::-1]
-            chosen[target[winners]] = step[winners]
-        back, piece = lengths[chosen].tolist(), ids[chosen].tolist()
-        found, begin = [], 0
-        for word in raw:
-            at, path = begin + len(word), []
-            while at > begin:
-                end, at = at, at - back[at]
-                if piece[end] >= 0:
-                    path.append(piece[end])
-                else:
-                    path += self.pieces.byte_ids[list(word[at - begin : end - begin])].tolist()[::-1]
-            found.append(np.array(path[::-1], dtype=np.int32).tobytes())
-            begin += len(word) + 1
-        return found
+        lead = np.flatnonzero((data & 0xC0) != 0x80).astype(np.int32)
+        widths = np.diff(np.append(lead, len(data))) * (data[lead] != WORD_END[0])
+        for n in range(1, 5):
+            alone = lead[widths == n]
+            steps.append((n, alone, np.full(len(alone), -1, np.int32), np.full(len(alone), self.unknown)))
+        steps.sort(key=lambda step: -step[0])
+        starts, ids, scores = (np.concatenate([step[i] for step in steps]) for i in (1, 2, 3))
+        lengths = np.repeat(np.array([step[0] for step in steps], np.int32), [len(step[1]) for step in steps])
+        # By where steps end within their word; those that end together stay ordered from the longest.
+        place = np.arange(len(data), dtype=np.int32) - np.repeat(begins, sizes + 1)
+        ends = place[starts + lengths]
+        if sizes.max(initial=0) < 1 << 16:
+            ends = ends.astype(np.uint16)
+        order = np.argsort(ends, kind="stable")
+        ends, starts, ids, scores, lengths = ends[order], starts[order], ids[order], scores[order], lengths[order]
+        targets = starts + lengths
+        best, chosen = np.full(len(data), -np.inf), np.zeros(len(data), dtype=np.int64)
+        best[begins] = 0
+        # Steps of one end, length and sort lead to different places, so they are taken together.
+        bounds = np.flatnonzero((ends[1:] != ends[:-1]) | (lengths[1:] != lengths[:-1]) | ((ids[1:] < 0) != (ids[:-1] < 0))) + 1
+        for start, end in zip([0, *bounds.tolist()], [*bounds.tolist(), len(ends)], strict=True):
+            into, total = targets[start:end], best[starts[start:end]] + scores[start:end]
+            better = np.flatnonzero(total > best[into])
+            best[into[better]] = total[better]
+            chosen[into[better]] = start + better
+        # Walk all paths back together, and write each piece at the byte where it starts.
+        written = np.full(len(data), -1, dtype=np.int32)
+        at, begin = stops, begins
+        while (inside := at > begin).any():
+            at, begin = at[inside], begin[inside]
+            step = chosen[at]
+            at = starts[step]
+            written[at] = ids[step]
+            for n in range(4):
+                byte = at[(ids[step] < 0) & (n < lengths[step])] + n
+                written[byte] = self.pieces.byte_ids[data[byte]]
+        found = written >= 0
+        cuts = np.append(0, np.cumsum(found)[stops]) * written.itemsize
+        path = written[found].tobytes()
+        return [path[start:end] for start, end in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True)]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The piece ids of whole texts; a space is put before the first word."""
-        split = [[SPACE + word for word in text.split(" ")] if text else [] for text in texts]
+        found, start, chars = [], 0, 0
+        for end, text in enumerate(texts, 1):
+            chars += len(text)
+            if chars >= TEXT_BATCH or end == len(texts):
+                found += self._encode_some(texts[start:end])
+                start, chars = end, 0
+        return found
+
+    def _encode_some(self, texts: list[str]) -> list[np.ndarray]:
+        split = [(SPACE + text.replace(" ", " " + SPACE)).split(" ") if text else [] for text in texts]
+        if len(self.known) > KNOWN_WORDS:
+            self.known = {}
         new = list({word for words in split for word in words if word not in self.known})
-        if len(self.known) + len(new) > KNOWN_WORDS:
-            self.known, new = {}, list({word for words in split for word in words})
         for start in range(0, len(new), WORD_BATCH):
             batch = new[start : start + WORD_BATCH]
             self.known.update(zip(batch, self.encode_words(batch), strict=True))
