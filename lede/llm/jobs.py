@@ -16,7 +16,7 @@ from lede.llm.repeated_passages import repeated_passages
 from lede.llm.secret_scan import FORMAT, PATTERNS, find_secrets
 from lede.llm.shuffle_shards import shard_documents
 from lede.llm.simhash import near_duplicates
-from lede.llm.subword_pieces import decode_pieces, encode_texts, load_pieces
+from lede.llm.subword_pieces import encode_texts, load_pieces
 from lede.llm.toxicity import toxicity_scores
 
 SHARDS = 8
@@ -104,9 +104,6 @@ def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def piece_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The Unigram pieces of every document, and whether they decode to its text."""
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    pieces = load_pieces(tokenizer_file("piece_bpe_32k.model"))
-    decoded = decode_pieces(encode_texts(docs, pieces), pieces)
-    return decoded.select(
-        "doc_id", "ids", F.size("ids").alias("n_ids"), (F.col("decoded") == F.col("text")).alias("round_trip")
-    )
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    encoded = encode_texts(docs, load_pieces(tokenizer_file("piece_bpe_32k.model")))
+    return encoded.select("doc_id", "ids", F.size("ids").alias("n_ids"), "round_trip")

@@ -24,7 +24,10 @@ SPACE = np.isin(np.arange(256), list(b" \t\n\r\x0b\x0c"))
 GEAR = np.frombuffer(b"".join(xxhash.xxh32_digest(bytes([byte])) for byte in range(256)), dtype=">u4").astype(np.uint32)
 MIN_SHARED_WORDS = 16  # words in repeated chunks in a row
 MIN_PASSAGE_WORDS = 50  # the same with the chunks cut by the passage's two ends
-CHUNKS = "doc_id long, chunk int, start int, end int, words int, before int, after int, digest long"
+COUNT_BITS = 10  # word counts of chunks stop at 1,023; what they are compared with is far lower
+# Narrow rows: the chunk's start and end share a number, as do its place in the text
+# and the words of the chunk, of the one before it and of the one after it.
+CHUNKS = "doc_id long, digest long, span long, counts long"
 
 
 def gear_hash(data: np.ndarray) -> np.ndarray:
@@ -66,20 +69,21 @@ def text_chunks(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
 
 def chunk_documents(docs: DataFrame) -> DataFrame:
     """The chunks of every whole text, with the word counts of the chunks around each."""
-    names = [field.split()[0] for field in CHUNKS.split(", ")]
-    kinds = [pa.int64(), *[pa.int32()] * 6, pa.int64()]
+    names = ["doc_id", "digest", "span", "counts"]
 
     def chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parts: list[tuple] = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 starts, ends, words, digests = text_chunks(text.as_py() or "")
-                around = np.concatenate([[0], words, [0]])
-                ids = np.full(len(starts), doc_id)
-                parts.append((ids, np.arange(len(starts)), starts, ends, words, around[:-2], around[2:], digests))
+                around = np.minimum(np.concatenate([[0], words, [0]]), (1 << COUNT_BITS) - 1)
+                counts = np.arange(len(starts))
+                for part in (around[1:-1], around[:-2], around[2:]):
+                    counts = counts << COUNT_BITS | part
+                parts.append((np.full(len(starts), doc_id), digests, starts << 32 | ends, counts))
             columns = [np.concatenate(column) for column in zip(*parts, strict=True)] or [[]] * len(names)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(column, kind) for column, kind in zip(columns, kinds, strict=True)], names=names
+                [pa.array(column, pa.int64()) for column in columns], names=names
             )
 
     return docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(chunk, CHUNKS)
@@ -107,7 +111,19 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
         .drop("_last")
     )
     in_text = Window.partitionBy("doc_id").orderBy("chunk")
-    runs = chunks.join(shared, "digest").withColumn("run", F.col("chunk") - F.dense_rank().over(in_text))
+    low = (1 << COUNT_BITS) - 1
+    found = chunks.join(shared, "digest").select(
+        "doc_id",
+        "first_doc_id",
+        F.shiftright("span", 32).alias("start"),
+        F.col("span").bitwiseAND((1 << 32) - 1).alias("end"),
+        F.shiftright("counts", 3 * COUNT_BITS).alias("chunk"),
+        *(
+            F.shiftright("counts", place * COUNT_BITS).bitwiseAND(low).alias(name)
+            for place, name in ((2, "words"), (1, "before"), (0, "after"))
+        ),
+    )
+    runs = found.withColumn("run", F.col("chunk") - F.dense_rank().over(in_text))
     return (
         runs.groupBy("doc_id", "run")
         .agg(

@@ -24,7 +24,7 @@ UNKNOWN_PENALTY = 10.0
 SCORE_STEP = 2**-10  # scores are whole multiples, so that their sums are exact and ties are real
 WORD_BATCH = 1 << 14  # words encoded at a time
 TEXT_BATCH = 1 << 20  # characters split into words at a time
-KNOWN_WORDS = 1 << 19  # words remembered within a task; more are simply encoded again
+KNOWN_WORDS = 1 << 18  # words remembered within a task; more are simply encoded again
 
 
 @dataclass
@@ -159,25 +159,26 @@ def decode_ids(ids: list[int], table: list[bytes]) -> str:
 
 
 def encode_texts(docs: DataFrame, pieces: Pieces) -> DataFrame:
-    """``docs`` with ``ids``, the pieces of every whole text; null and empty texts have none."""
-    shared = docs.sparkSession.sparkContext.broadcast(pieces)  # a vocabulary, whose size is fixed
-
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = Encoder(shared.value)
+    """``docs`` with ``ids``, the pieces of every whole text, and ``round_trip``,
+    whether they decode to it. Null and empty texts have no pieces."""
+    @F.pandas_udf("ids array<int>, round_trip boolean")
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encoder, table = Encoder(pieces), piece_bytes(pieces)
         for texts in batches:
-            yield pd.Series(encoder.encode([text or "" for text in texts]))
+            whole = [text or "" for text in texts]
+            ids = encoder.encode(whole)
+            same = [decode_ids(found.tolist(), table) == text for found, text in zip(ids, whole, strict=True)]
+            yield pd.DataFrame({"ids": ids, "round_trip": same})
 
-    return docs.withColumn("ids", encode("text"))
+    encoded = docs.withColumn("_encoded", encode("text"))
+    return encoded.withColumns({"ids": F.col("_encoded.ids"), "round_trip": F.col("_encoded.round_trip")}).drop("_encoded")
 
 
 def decode_pieces(encoded: DataFrame, pieces: Pieces) -> DataFrame:
     """``encoded`` with ``decoded``, the text that ``ids`` stand for; null ids give an empty text."""
-    shared = encoded.sparkSession.sparkContext.broadcast(pieces)
-
     @F.pandas_udf("string")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        table = piece_bytes(shared.value)
+        table = piece_bytes(pieces)
         for batch in batches:
             yield pd.Series([decode_ids([] if ids is None else ids.tolist(), table) for ids in batch], dtype=object)
 

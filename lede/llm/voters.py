@@ -34,11 +34,11 @@ def toxic_stems(sample: DataFrame) -> list[str]:
     no evidence. At most MAX_STEMS short strings reach the driver.
     """
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))
-    pairs = F.transform(F.col("_words"), lambda word, i: F.struct(word.alias("word"), F.get("_words", i - 1).alias("before")))
+    before = F.concat(F.array(F.lit("")), "_words")
     sizes = F.array(*map(F.lit, STEM_CHARS))
     contexts = (
         sample.select("label", words.alias("_words"))
-        .select("label", F.explode(F.array_distinct(pairs)).alias("pair"))
+        .select("label", F.explode(F.array_distinct(F.arrays_zip(F.col("_words").alias("word"), before.alias("before")))).alias("pair"))
         .select("label", "pair.before", F.explode(F.transform(sizes, lambda n: F.substring("pair.word", F.lit(1), n))).alias("stem"))
         .distinct()
     )
