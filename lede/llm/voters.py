@@ -38,7 +38,7 @@ def toxic_stems(sample: DataFrame) -> list[str]:
     sizes = F.array(*map(F.lit, STEM_CHARS))
     contexts = (
         sample.select("label", words.alias("_words"))
-        .select("label", F.explode(F.array_distinct(F.arrays_zip(F.col("_words").alias("word"), before.alias("before")))).alias("pair"))
+        .select("label", F.explode(F.arrays_zip(F.col("_words").alias("word"), before.alias("before"))).alias("pair"))
         .select("label", "pair.before", F.explode(F.transform(sizes, lambda n: F.substring("pair.word", F.lit(1), n))).alias("stem"))
         .distinct()
     )
