@@ -7,6 +7,7 @@ so that decoding gives the text back.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from lede.llm.double_array import DoubleArrayTrie
 
 SPACE = "▁"  # stands for a space
+MARKED_WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
 WORD_END = b"\xff"  # a byte that no UTF-8 text has
 UNKNOWN_PENALTY = 10.0
 SCORE_STEP = 2**-10  # scores are whole multiples, so that their sums are exact and ties are real
@@ -27,6 +29,15 @@ TEXT_BATCH = 1 << 20  # characters split into words at a time
 KNOWN_WORDS = 1 << 18  # words remembered within a task; more are simply encoded again
 
 
+def split_words(text: str) -> list[str]:
+    """The text's words, each with the marks of the spaces before it; one is put before the first."""
+    if not text:
+        return []
+    if text[0] != " " and "  " not in text:
+        return (SPACE + text.replace(" ", " " + SPACE)).split(" ")
+    return MARKED_WORD.findall(SPACE + text.replace(" ", SPACE))
+
+
 @dataclass
 class Pieces:
     """A vocabulary: the text of every piece, log scores, and the ids of the 256 bytes."""
@@ -134,7 +145,7 @@ class Encoder:
         return found
 
     def _encode_some(self, texts: list[str]) -> list[np.ndarray]:
-        split = [(SPACE + text.replace(" ", " " + SPACE)).split(" ") if text else [] for text in texts]
+        split = [split_words(text) for text in texts]
         if len(self.known) > KNOWN_WORDS:
             self.known = {}
         new = list({word for words in split for word in words if word not in self.known})
@@ -161,6 +172,7 @@ def decode_ids(ids: list[int], table: list[bytes]) -> str:
 def encode_texts(docs: DataFrame, pieces: Pieces) -> DataFrame:
     """``docs`` with ``ids``, the pieces of every whole text, and ``round_trip``,
     whether they decode to it. Null and empty texts have no pieces."""
+
     @F.pandas_udf("ids array<int>, round_trip boolean")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder, table = Encoder(pieces), piece_bytes(pieces)
@@ -176,6 +188,7 @@ def encode_texts(docs: DataFrame, pieces: Pieces) -> DataFrame:
 
 def decode_pieces(encoded: DataFrame, pieces: Pieces) -> DataFrame:
     """``encoded`` with ``decoded``, the text that ``ids`` stand for; null ids give an empty text."""
+
     @F.pandas_udf("string")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         table = piece_bytes(pieces)
