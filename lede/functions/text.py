@@ -34,10 +34,16 @@ MARKUP_DELETIONS: tuple[str, ...] = (
 # one character that is not Unicode white space.
 TOKEN_PATTERN = (
     r"\[\[|\]\]|<<|>>|'+|(?:St|Dr|Mr|Mrs|bzw)\."
-    r"|[\p{L}\p{M}\p{N}]+(?:-[\p{L}\p{M}\p{N}]+)*"
+    r"|[\p{L}\p{M}\p{N}]+(?:-[\p{L}\p{M}\p{N}]+)*+"
     r"|[^\p{IsWhite_Space}]"
 )
 
+# The first period that is a token of its own: not the dot of an abbreviation,
+# unless that only ends a longer word.
+SENTENCE_END_PATTERN = (
+    r"(?<!(?<![\p{L}\p{M}\p{N}])(?<![\p{L}\p{M}\p{N}]-)(?:St|Dr|Mr|Mrs|bzw))\."
+)
+
 # Search words: maximal runs of letters, marks and digits.
 WORD_PATTERN = r"[\p{L}\p{M}\p{N}]+"
 

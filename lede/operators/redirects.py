@@ -46,78 +46,87 @@ def redirect_targets(revisions: DataFrame, rules: PageRules = DEFAULT_RULES) ->
     return facts.filter(F.col("is_redirect")).select("lang", "page_id", "norm_title", "target")
 
 
-def resolve_redirect_chains(
-    revisions: DataFrame,
-    rules: PageRules = DEFAULT_RULES,
-    max_hops: int = 64,
-) -> DataFrame:
+def _follow(steps: DataFrame) -> DataFrame:
+    """Where each node of ``steps`` (node, to, hops) ends up, and after how many hops.
+
+    Each round joins the steps with themselves and so doubles their length. A
+    node is done when its step leads to none of the nodes. On a path that ends,
+    every round finishes some node, so once a round finishes none the nodes left
+    lead into loops; they are returned with ``open`` true.
+    """
+    left = None
+    while True:
+        further = steps.select(F.col("node").alias("to"), F.col("to").alias("_to"), F.col("hops").alias("_hops"))
+        steps = materialize(
+            steps.join(further, "to", "left").select(
+                "node",
+                F.when(F.col("_hops").isNull(), F.col("to")).otherwise(F.col("_to")).alias("to"),
+                (F.col("hops") + F.coalesce("_hops", F.lit(0))).alias("hops"),
+                F.col("_hops").isNotNull().alias("open"),
+            )
+        )
+        before, left = left, steps.where("open").count()
+        if left in (0, before):
+            return steps
+
+
+def _loop_hops(steps: DataFrame, nodes: int) -> DataFrame:
+    """Hops until a page comes up again, for nodes that all lead into loops."""
+    # After as many hops as there are nodes, every node is on its loop, and loops are covered.
+    far = materialize(steps.select("node", "to", F.col("node").alias("least")))
+    for _ in range(max(1, nodes.bit_length())):
+        further = far.select(F.col("node").alias("to"), F.col("to").alias("_to"), F.col("least").alias("_least"))
+        far = materialize(
+            far.join(further, "to").select("node", F.col("_to").alias("to"), F.least("least", "_least").alias("least"))
+        )
+    on_loop = far.join(far.select(F.col("to").alias("node")).distinct(), "node").select("node", "least")
+    sizes = on_loop.groupBy("least").agg(F.count("*").alias("size"))
+    loops = materialize(on_loop.join(sizes, "least").select("node", "size"))
+    tails = steps.join(loops, "node", "left_anti").select("node", "to", "hops")
+    tail_hops = _follow(tails).join(loops.withColumnRenamed("node", "to"), "to")
+    return loops.select("node", F.col("size").alias("hops")).unionByName(
+        tail_hops.select("node", (F.col("hops") + F.col("size")).alias("hops"))
+    )
+
+
+def resolve_redirect_chains(revisions: DataFrame, rules: PageRules = DEFAULT_RULES) -> DataFrame:
     """Follow every redirect to its final page, detecting loops and dead ends.
 
-    One step is a join of the open chains with the page lookup (lang,
-    norm_title) -> smallest page_id; chains stop when the page is missing,
-    is not a redirect ("resolved") or was visited before ("cycle"). The loop
-    runs one join per hop over only the chains still open; the visited ids
-    of a chain travel with it. The page facts (title, flag, target) come from
-    one narrow ranking of the revisions and are materialized once, as are
-    the open chains at every hop, so each hop joins small inputs. Chains
-    longer than ``max_hops`` raise, instead of being cut.
+    One step leads from a redirect to the smallest page_id with its target's
+    title. A chain ends when the page is missing, is not a redirect ("resolved")
+    or was visited before ("cycle"). Steps double in length every round, so
+    chains and loops of any length take few rounds and no lists of visited pages.
     """
     facts = materialize(_redirect_facts(revisions, rules))
     lookup = facts.groupBy("lang", "norm_title").agg(F.min("page_id").alias("next_id"))
-    nodes = facts.join(lookup, ["lang", "norm_title"]).filter(F.col("page_id") == F.col("next_id"))
-    nodes = materialize(nodes.select("lang", F.col("page_id").alias("next_id"), "is_redirect"))
-    targets = facts.filter(F.col("is_redirect")).select("lang", "page_id", "target")
-    # next hop of every redirect page: (lang, page_id) -> target page id or null
-    edges = materialize(
-        targets.join(lookup.withColumnRenamed("norm_title", "target"), ["lang", "target"], "left").select(
-            "lang", F.col("page_id").alias("from_id"), "next_id"
+    node = F.struct("lang", "page_id")
+    redirects = facts.filter(F.col("is_redirect")).select("lang", "page_id", F.col("target").alias("norm_title"))
+    steps = materialize(
+        redirects.join(lookup, ["lang", "norm_title"], "left").select(
+            node.alias("node"),
+            F.when(F.col("next_id").isNotNull(), F.struct("lang", F.col("next_id").alias("page_id"))).alias("to"),
+            F.lit(1).alias("hops"),
         )
     )
-
-    open_chains = edges.select(
-        "lang",
-        F.col("from_id").alias("page_id"),
-        F.col("next_id").alias("cur_id"),
-        F.array(F.col("from_id")).alias("visited"),
-        F.lit(1).alias("hops"),
+    ends = _follow(steps)
+    done = ends.where("not open").select(
+        "node.lang",
+        "node.page_id",
+        F.col("to.page_id").alias("final_page_id"),
+        "hops",
+        F.when(F.col("to").isNull(), "missing").otherwise("resolved").alias("status"),
     )
-    done = []
-    for step in range(max_hops):
-        stepped = open_chains.join(
-            nodes.withColumnRenamed("next_id", "cur_id"), ["lang", "cur_id"], "left"
-        )
-        status = (
-            F.when(F.col("cur_id").isNull() | F.col("is_redirect").isNull(), "missing")
-            .when(F.array_contains("visited", F.col("cur_id")), "cycle")
-            .when(~F.col("is_redirect"), "resolved")
-        )
-        stepped = stepped.withColumn("status", status)
-        finished = stepped.filter(F.col("status").isNotNull()).select(
-            "lang",
-            "page_id",
-            F.when(F.col("status") == "resolved", F.col("cur_id")).alias("final_page_id"),
+    looping = ends.where("open").select("node")
+    count = looping.count()
+    if not count:
+        return done
+    loops = _loop_hops(materialize(steps.join(looping, "node", "left_semi")), count)
+    return done.unionByName(
+        loops.select(
+            "node.lang",
+            "node.page_id",
+            F.lit(None).cast("long").alias("final_page_id"),
             F.col("hops").cast("int").alias("hops"),
-            "status",
-        )
-        still_open = stepped.filter(F.col("status").isNull())
-        next_open = still_open.join(
-            edges.withColumnRenamed("from_id", "cur_id").withColumnRenamed("next_id", "_nxt"),
-            ["lang", "cur_id"],
-        ).select(
-            "lang",
-            "page_id",
-            F.col("_nxt").alias("cur_id"),
-            F.concat("visited", F.array("cur_id")).alias("visited"),
-            (F.col("hops") + 1).alias("hops"),
+            F.lit("cycle").alias("status"),
         )
-        next_open = materialize(next_open)
-        done.append(finished)
-        open_chains = next_open
-        if next_open.isEmpty():
-            break
-    else:
-        raise ValueError(f"redirect chains longer than {max_hops} hops")
-    out = done[0]
-    for part in done[1:]:
-        out = out.unionByName(part)
-    return out
+    )

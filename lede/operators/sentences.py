@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lede.functions.text import (
+    SENTENCE_END_PATTERN,
     any_substring,
     first_sentence_of_tokens,
     java_trim,
@@ -60,11 +61,7 @@ def tokenize_pages(pages: DataFrame, rules: PageRules = DEFAULT_RULES) -> DataFr
     ).select("lang", "page_id", F.col("pos").cast("int").alias("pos"), "token")
 
 
-# Characters of cleaned text tokenized before falling back to the whole text.
-PREFIX_CHARS = 4096
-
-
-def _cut(cleaned: DataFrame, keep: list[str], rules: PageRules, prefix_chars: int) -> DataFrame:
+def _cut(cleaned: DataFrame, keep: list[str], rules: PageRules) -> DataFrame:
     """First sentence and reason from the flags and the bracket-cleaned text.
 
     ``cleaned`` holds ``keep`` plus _internal, _redirect, _null_text and
@@ -72,28 +69,15 @@ def _cut(cleaned: DataFrame, keep: list[str], rules: PageRules, prefix_chars: in
     """
     flags = ["_internal", "_redirect", "_null_text"]
     cleaned = cleaned.select(*keep, *flags, strip_markup("_clean").alias("_clean"))
-    # Tokenize a prefix first. A "." token followed by two more tokens inside
-    # the prefix lies at least two characters before the cut, and the token
-    # rule never looks further than two characters past a match, so those
-    # tokens equal the whole text's. Only texts without such a period in the
-    # prefix are tokenized whole; each step is evaluated once per row.
-    prefix = F.substring(F.regexp_replace("_clean", r"\A[\x00-\x20]+", ""), 1, prefix_chars)
-    cut = cleaned.select(*keep, *flags, "_clean", _once(tokens(prefix)).alias("_ptoks"))
-    idx = F.array_position("_ptoks", ".")
-    prefix_ok = (idx > 0) & (F.size("_ptoks") >= idx + 2)
-    cut = cut.select(
-        *keep,
-        *flags,
-        "_ptoks",
-        _once(F.when(~prefix_ok, tokens(java_trim("_clean")))).alias("_ftoks"),
-    )
+    # Only the text up to its first standalone period is tokenized, or all of it
+    # if there is none; each step is evaluated once per row.
+    cut = cleaned.select(*keep, *flags, _once(java_trim("_clean")).alias("_clean"))
+    head = F.regexp_extract("_clean", rf"(?s)\A.*?{SENTENCE_END_PATTERN}", 0)
+    cut = cut.select(*keep, *flags, "_clean", _once(head).alias("_head"))
     cut = cut.select(
-        *keep,
-        *flags,
-        F.when(prefix_ok, first_sentence_of_tokens(F.col("_ptoks")))
-        .otherwise(first_sentence_of_tokens(F.col("_ftoks")))
-        .alias("first_sentence"),
+        *keep, *flags, _once(tokens(F.when(F.col("_head") != "", F.col("_head")).otherwise(F.col("_clean")))).alias("_tokens")
     )
+    cut = cut.select(*keep, *flags, first_sentence_of_tokens(F.col("_tokens")).alias("first_sentence"))
     fs = F.col("first_sentence")
     reason = (
         F.when(F.col("_internal"), "internal_title")
@@ -111,7 +95,7 @@ def _cut(cleaned: DataFrame, keep: list[str], rules: PageRules, prefix_chars: in
 
 
 def first_sentence_stage(
-    pages: DataFrame, rules: PageRules = DEFAULT_RULES, prefix_chars: int = PREFIX_CHARS
+    pages: DataFrame, rules: PageRules = DEFAULT_RULES
 ) -> DataFrame:
     """Every page with its first sentence (valid pages only) and its reason.
 
@@ -144,7 +128,7 @@ def first_sentence_stage(
         F.col("text").isNull().alias("_null_text"),
         balanced_strip_udf(bracket_passes(rules.namespace_link_prefixes))(F.when(valid, F.col("text"))).alias("_clean"),
     )
-    return _cut(cleaned, ["lang", "page_id", "rev_id", "title"], rules, prefix_chars)
+    return _cut(cleaned, ["lang", "page_id", "rev_id", "title"], rules)
 
 
 def first_sentences(pages: DataFrame, rules: PageRules = DEFAULT_RULES) -> DataFrame:

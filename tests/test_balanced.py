@@ -1,3 +1,6 @@
+import re
+from itertools import accumulate
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -5,19 +8,15 @@ from lede.functions.balanced import strip_all, strip_balanced
 
 
 def naive(text: str, pattern: str, o: str, c: str) -> str:
-    """Recursive statement of the rule: drop the first balanced span, recurse on the rest."""
-    start = text.find(pattern)
-    if start < 0:
-        return text
-    depth = 0
-    for i in range(start, len(text)):
-        if text[i] == o:
-            depth += 1
-        elif text[i] == c:
-            depth -= 1
-        if depth == 0:
-            return text[:start] + naive(text[i + 1 :], pattern, o, c)
-    return text[:start]
+    """Mark what each span covers from running sums of the brackets, then keep the rest."""
+    sums = list(accumulate(((ch == o) - (ch == c) for ch in text), initial=0))
+    kept, spans = [], [m.start() for m in re.finditer(f"(?={re.escape(pattern)})", text)]
+    end = 0
+    for start in spans:
+        if start >= end:
+            kept.append(text[end:start])
+            end = next((i for i in range(start + 1, len(sums)) if sums[i] == sums[start]), len(text))
+    return "".join([*kept, text[end:]])
 
 
 def test_link_examples():
