@@ -13,9 +13,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lede.llm.double_array import DoubleArrayTrie
 
@@ -25,6 +27,7 @@ WORD_END = b"\xff"  # a byte that no UTF-8 text has
 UNKNOWN_PENALTY = 10.0
 SCORE_STEP = 2**-10  # scores are whole multiples, so that their sums are exact and ties are real
 WORD_BATCH = 1 << 14  # words encoded at a time
+TEXTS = 256  # texts encoded before their pieces are passed on
 TEXT_BATCH = 1 << 20  # characters split into words at a time
 KNOWN_WORDS = 1 << 18  # words remembered within a task; more are simply encoded again
 
@@ -171,19 +174,25 @@ def decode_ids(ids: list[int], table: list[bytes]) -> str:
 
 def encode_texts(docs: DataFrame, pieces: Pieces) -> DataFrame:
     """``docs`` with ``ids``, the pieces of every whole text, and ``round_trip``,
-    whether they decode to it. Null and empty texts have no pieces."""
+    whether they decode to it. Null and empty texts have no pieces. Columns of
+    these two names are replaced."""
+    rows = docs.drop("ids", "round_trip")
+    names = [*rows.columns, "ids", "round_trip"]
+    schema = T.StructType(rows.schema.fields + [T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("round_trip", T.BooleanType())])
 
-    @F.pandas_udf("ids array<int>, round_trip boolean")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, table = Encoder(pieces), piece_bytes(pieces)
-        for texts in batches:
-            whole = [text or "" for text in texts]
-            ids = encoder.encode(whole)
-            same = [decode_ids(found.tolist(), table) == text for found, text in zip(ids, whole, strict=True)]
-            yield pd.DataFrame({"ids": ids, "round_trip": same})
-
-    encoded = docs.withColumn("_encoded", encode("text"))
-    return encoded.withColumns({"ids": F.col("_encoded.ids"), "round_trip": F.col("_encoded.round_trip")}).drop("_encoded")
+        for batch in batches:
+            for start in range(0, batch.num_rows, TEXTS):
+                part = batch.slice(start, TEXTS)
+                texts = [text or "" for text in part.column("text").to_pylist()]
+                ids = encoder.encode(texts)
+                same = [decode_ids(found.tolist(), table) == text for found, text in zip(ids, texts, strict=True)]
+                ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
+                yield pa.RecordBatch.from_arrays([*part.columns, lists, pa.array(same)], names=names)
+
+    return rows.mapInArrow(encode, schema)
 
 
 def decode_pieces(encoded: DataFrame, pieces: Pieces) -> DataFrame:
