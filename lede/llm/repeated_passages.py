@@ -110,10 +110,11 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
         .where("first_doc_id < _last")
         .drop("_last")
     )
-    in_text = Window.partitionBy("doc_id").orderBy("chunk")
+    in_text = Window.partitionBy("doc_id").orderBy("counts")  # which begin with the chunk's place
     low = (1 << COUNT_BITS) - 1
-    found = chunks.join(shared, "digest").select(
+    found = chunks.join(shared, "digest").drop("digest").withColumn("_place", F.dense_rank().over(in_text)).select(
         "doc_id",
+        "_place",
         "first_doc_id",
         F.shiftright("span", 32).alias("start"),
         F.col("span").bitwiseAND((1 << 32) - 1).alias("end"),
@@ -123,7 +124,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
             for place, name in ((2, "words"), (1, "before"), (0, "after"))
         ),
     )
-    runs = found.withColumn("run", F.col("chunk") - F.dense_rank().over(in_text))
+    runs = found.withColumn("run", F.col("chunk") - F.col("_place"))
     return (
         runs.groupBy("doc_id", "run")
         .agg(
