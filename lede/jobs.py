@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lede.operators import lemma_models, lemmas, linking, markup, pages, redirects, review, search
 from lede.operators.reuse import materialize
-from lede.operators.sentences import current_clean_texts, validation_report
+from lede.operators.sentences import current_clean_texts, first_sentence_stage, validation_report
 from lede.operators.sentences import extract_subject_names as _subjects
 from lede.operators.sentences import first_sentences as _first_sentences
 from lede.operators.sentences import lead_sentences as lead_sentences_op
@@ -331,14 +331,13 @@ def link_rate_by_lang(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def subject_label_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Linked sentences whose subject name differs from the item's label."""
-    linked = materialize(_linked(spark, tables_dir))
-    return review.subject_label_mismatch(linked, _subjects(linked), _entities(spark, tables_dir))
+    return review.subject_label_mismatch(_linked(spark, tables_dir), _entities(spark, tables_dir))
 
 
 def disambiguation_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Disambiguation pages with their linked item."""
     return review.disambiguation_pages(
-        _first_sentences(_current(spark, tables_dir)), _current(spark, tables_dir), _entities(spark, tables_dir)
+        first_sentence_stage(_current(spark, tables_dir)), _entities(spark, tables_dir)
     )
 
 
@@ -374,20 +373,26 @@ def term_document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return search.term_document_frequency(build_search_index(spark, tables_dir))
 
 
+def _lemma_sentences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lead sentences with their lemma sentences, without the entity link."""
+    lead = lead_sentences_op(_current(spark, tables_dir))
+    return lemmas.lemmatize_column(lead, "sentence", ["lang", "page_id", "sentence"], _lexicons(spark, tables_dir))
+
+
 def approx_distinct_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated vocabulary size per language and text field."""
-    return search.approx_distinct_terms(build_search_index(spark, tables_dir))
+    return search.approx_distinct_terms(_lemma_sentences(spark, tables_dir))
 
 
 def approx_top_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The hundred most frequent lemma terms per language."""
-    return search.top_terms(build_search_index(spark, tables_dir), "lem_sentence", 100)
+    return search.top_terms(_lemma_sentences(spark, tables_dir), "lem_sentence", 100)
 
 
 def search_sentences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lead sentences containing each mention as a phrase."""
     return search.search_sentences(
-        read_table(spark, tables_dir, "mentions"), lead_sentence_index(spark, tables_dir)
+        read_table(spark, tables_dir, "mentions"), lead_sentences_op(_current(spark, tables_dir))
     )
 
 

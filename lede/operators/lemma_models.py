@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 
 from lede.functions.text import has_annotation, tokens
 
-MAX_SUFFIX = 6
-
 
 def _common_prefix_length(a, b):
     """Length of the longest common prefix of two string columns (native fold)."""
@@ -32,6 +30,7 @@ def learn_suffix_rules(
     yields the rule "replace the form's ending after the common prefix by the
     lemma's ending". Per (lang, suffix) the most supported replacement wins,
     if it has enough support and covers enough of the pairs with that suffix.
+    Endings may have any length.
     """
     pairs = (
         lemma_lexicon.filter((F.col("lemma") != "--") & (F.length("form") > 0))
@@ -41,11 +40,11 @@ def learn_suffix_rules(
     p = _common_prefix_length(F.col("form"), F.col("lemma"))
     rules = pairs.select(
         "lang",
-        F.substring(F.col("form"), p + 1, 1000).alias("suffix"),
-        F.substring(F.col("lemma"), p + 1, 1000).alias("replacement"),
+        F.substring(F.col("form"), p + 1, F.length("form")).alias("suffix"),
+        F.substring(F.col("lemma"), p + 1, F.length("lemma")).alias("replacement"),
         (F.length("form") - p).alias("_len"),
         p.alias("_stem"),
-    ).filter((F.col("_len") >= 1) & (F.col("_len") <= MAX_SUFFIX) & (F.col("_stem") >= 2))
+    ).filter((F.col("_len") >= 1) & (F.col("_stem") >= 2))
     counted = rules.groupBy("lang", "suffix", "replacement").agg(F.count(F.lit(1)).alias("support"))
     w = Window.partitionBy("lang", "suffix")
     ranked = counted.withColumn("_total", F.sum("support").over(w)).withColumn(
@@ -71,18 +70,16 @@ def apply_suffix_rules(words_df: DataFrame, rules: DataFrame) -> DataFrame:
     Tokens with no matching rule get their lower-cased form. The stem left
     after removing the suffix must keep at least two characters.
     """
+    longest = rules.agg(F.max(F.length("suffix"))).first()[0] or 1
     lowered = words_df.select("lang", "token", F.lower("token").alias("_low"))
     cands = lowered.select(
         "lang",
         "token",
         "_low",
-        F.explode(F.sequence(F.lit(1), F.lit(MAX_SUFFIX))).alias("_k"),
+        F.explode(F.sequence(F.lit(1), F.lit(longest))).alias("_k"),
     ).filter(F.length("_low") >= F.col("_k") + 2)
     cands = cands.withColumn("suffix", F.expr("substring(_low, -_k)"))
-    # The rules hold at most one row per (lang, suffix of up to MAX_SUFFIX
-    # characters) of a lexicon form, so they are bounded by the lexicon,
-    # which does not grow with the corpus; the tokens are never shuffled.
-    hits = cands.join(F.broadcast(rules), ["lang", "suffix"])
+    hits = cands.join(rules, ["lang", "suffix"])
     w = Window.partitionBy("lang", "token").orderBy(F.col("_k").desc())
     best = hits.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).select(
         "lang",
@@ -203,12 +200,13 @@ def suffix_rule_accuracy(lemma_lexicon: DataFrame, fraction: float = 0.1, seed:
 
     Forms are split by a hash: rules are learned from the others and applied
     to the held-out forms. Returns lang, n_forms, rule_correct and
-    identity_correct (the lower-cased form taken as its own lemma).
+    identity_correct (the lower-cased form taken as its own lemma). A form with
+    several lemmas is right with any of them.
     """
     pairs = (
         lemma_lexicon.filter(F.col("lemma") != "--")
-        .select("lang", F.col("form").alias("token"), F.lower("lemma").alias("truth"))
-        .dropDuplicates(["lang", "token"])
+        .groupBy("lang", F.col("form").alias("token"))
+        .agg(F.collect_set(F.lower("lemma")).alias("truths"))
     )
     test_mask = _held_out(F.concat_ws("|", "lang", "token"), fraction, seed)
     train = lemma_lexicon.join(
@@ -219,8 +217,8 @@ def suffix_rule_accuracy(lemma_lexicon: DataFrame, fraction: float = 0.1, seed:
     scored = held.join(predicted, ["lang", "token"])
     return scored.groupBy("lang").agg(
         F.count(F.lit(1)).alias("n_forms"),
-        F.count_if(F.col("lemma") == F.col("truth")).alias("rule_correct"),
-        F.count_if(F.lower("token") == F.col("truth")).alias("identity_correct"),
+        F.count_if(F.array_contains("truths", F.col("lemma"))).alias("rule_correct"),
+        F.count_if(F.array_contains("truths", F.lower("token"))).alias("identity_correct"),
     )
 
 

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lede.functions.text import any_substring, java_trim, normalize_title
+from lede.functions.text import java_trim, normalize_title, subject_name
 from lede.operators.linking import items, link_titles
 from lede.operators.reuse import materialize
-from lede.rules import DEFAULT_RULES, PageRules
 
 
 def link_rate_by_lang(linked: DataFrame) -> DataFrame:
@@ -23,7 +22,7 @@ def link_rate_by_lang(linked: DataFrame) -> DataFrame:
     )
 
 
-def subject_label_mismatch(linked: DataFrame, subjects: DataFrame, entities: DataFrame) -> DataFrame:
+def subject_label_mismatch(linked: DataFrame, entities: DataFrame) -> DataFrame:
     """Linked sentences whose subject name differs from the item's label.
 
     Labels and names are compared lower-cased and trimmed; a missing label
@@ -32,8 +31,7 @@ def subject_label_mismatch(linked: DataFrame, subjects: DataFrame, entities: Dat
     labels = items(entities).select("entity_id", F.explode("labels").alias("lang", "label"))
     rows = (
         linked.filter(F.col("entity_id") != "")
-        .select("lang", "page_id", "entity_id")
-        .join(subjects, ["lang", "page_id"])
+        .select("lang", "page_id", "entity_id", subject_name("sentence").alias("subject_name"))
         .join(labels, ["entity_id", "lang"], "left")
     )
 
@@ -65,17 +63,15 @@ def title_collisions(valid: DataFrame) -> DataFrame:
     )
 
 
-def disambiguation_pages(
-    first: DataFrame, pages: DataFrame, entities: DataFrame, rules: PageRules = DEFAULT_RULES
-) -> DataFrame:
-    """Valid pages whose first sentence is a disambiguation, with their item."""
-    hits = first.filter(any_substring("first_sentence", rules.disambiguation_phrases)).select(
-        "lang", "page_id"
-    )
-    titled = pages.select("lang", "page_id", normalize_title("title").alias("norm_title"))
-    return link_titles(hits.join(titled, ["lang", "page_id"]), entities, "norm_title").select(
-        "lang", "page_id", "norm_title", "entity_id"
+def disambiguation_pages(stage: DataFrame, entities: DataFrame) -> DataFrame:
+    """Valid pages whose first sentence is a disambiguation, with their item.
+
+    ``stage``: pages with their reason (see first_sentence_stage).
+    """
+    hits = stage.filter(F.col("reason") == "disambiguation").select(
+        "lang", "page_id", normalize_title("title").alias("norm_title")
     )
+    return link_titles(hits, entities, "norm_title").select("lang", "page_id", "norm_title", "entity_id")
 
 
 def sample_per_lang(rows: DataFrame, n: int = 500, seed: int | Column = 0, by: tuple[str, ...] = ("lang",)) -> DataFrame:

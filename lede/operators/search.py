@@ -54,27 +54,33 @@ def term_document_frequency(postings: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_terms(postings: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_terms(sentences: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct terms per (lang, field) of the text fields (HyperLogLog++)."""
+    terms = F.concat(
+        *(
+            F.transform(words(name), lambda w, name=name: F.struct(F.lit(name).alias("field"), w.alias("term")))
+            for name in TEXT_FIELDS
+        )
+    )
     return (
-        postings.filter(F.col("field").isin(*TEXT_FIELDS))
+        sentences.select("lang", F.inline(terms))
         .groupBy("lang", "field")
         .agg(F.approx_count_distinct("term", rsd).cast("double").alias("distinct_terms"))
     )
 
 
-def top_terms(postings: DataFrame, field: str = "lem_sentence", k: int = 100) -> DataFrame:
-    """The ``k`` most frequent terms of ``field`` per language, by tf.
+def top_terms(sentences: DataFrame, field: str = "lem_sentence", k: int = 100) -> DataFrame:
+    """The ``k`` most frequent terms of ``field`` per language, by occurrences.
 
-    Counts are exact: the per-term sums are pre-aggregated in each task, so
-    the shuffle carries the vocabulary, not the occurrences, and the top-k
-    filter is a group limit applied before the per-language shuffle. Ties at
-    the cut are broken by term.
+    Counts are exact: they are pre-aggregated in each task, so the shuffle
+    carries the vocabulary, not the occurrences, and the top-k filter is a
+    group limit applied before the per-language shuffle. Ties at the cut are
+    broken by term.
     """
     counts = (
-        postings.filter(F.col("field") == field)
+        sentences.select("lang", F.explode(words(field)).alias("term"))
         .groupBy("lang", "term")
-        .agg(F.sum(F.size("positions")).cast("long").alias("est_count"))
+        .agg(F.count(F.lit(1)).alias("est_count"))
     )
     w = Window.partitionBy("lang").orderBy(F.col("est_count").desc(), F.col("term"))
     return counts.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= k).drop("_rn")

@@ -86,10 +86,8 @@ def run_dump_to_sentence_table(
     entities = read_entities(spark, table_path(tables_dir, "kb_entities"))
     lexicons = Lexicons(read_table(spark, tables_dir, "lemma_lexicon"), read_table(spark, tables_dir, "tag_lexicon"))
     parsed = wiki_dump.parse_dump_chunks(chunks).checkpoint()
-    quarantine = parsed.filter(F.col("problem").isNotNull())
-    quarantine.select("chunk_id", "dump_file", F.col("problem").alias("reason")).join(
-        chunks.select("chunk_id", "xml"), "chunk_id"
-    ).write.mode("overwrite").parquet(quarantine_path)
+    quarantine = wiki_dump.unreadable_chunks(parsed)
+    quarantine.write.mode("overwrite").parquet(quarantine_path)
     pages = wiki_dump.readable_pages(parsed)
     repeated = pages.groupBy("lang", "page_id").count().filter(F.col("count") > 1).limit(5).collect()
     if repeated:

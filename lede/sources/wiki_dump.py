@@ -19,6 +19,10 @@ PAGE_XML_SCHEMA = (
     "text: struct<_VALUE: string, _deleted: string>>>, _corrupt_record string"
 )
 
+# Put at the end of every text before parsing and taken off after it, as the
+# parser drops texts of white space only. A private-use character.
+_TEXT_END = "\ue000"
+
 _PARSE_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": "_corrupt_record",
@@ -32,29 +36,42 @@ def _parsed(chunks: DataFrame) -> DataFrame:
     # An XML parser turns literal carriage returns into line feeds; writing
     # them as character references keeps every character of the text.
     xml = F.replace(F.col("xml"), F.lit("\r"), F.lit("&#13;"))
+    xml = F.replace(xml, F.lit("</text>"), F.lit(f"{_TEXT_END}</text>"))
+    # As a generator's output, a chunk is parsed once and not again in each filter.
     return page_chunks.select(
         "chunk_id",
         "dump_file",
-        F.from_xml(xml, PAGE_XML_SCHEMA, _PARSE_OPTIONS).alias("p"),
+        "xml",
+        F.explode(F.array(F.from_xml(xml, PAGE_XML_SCHEMA, _PARSE_OPTIONS))).alias("p"),
     )
 
 
+def _has_more_than_page(xml) -> F.Column:
+    """True when anything but white space stands around the first page element."""
+    trimmed = F.btrim(xml, F.lit(" \t\r\n"))
+    return ~trimmed.startswith("<page>") | (F.instr(trimmed, "</page>") != F.length(trimmed) - len("</page>") + 1)
+
+
 def _problem(p) -> F.Column:
     return (
         F.when(p.isNull() | p["_corrupt_record"].isNotNull(), "malformed or cut-off page element")
+        .when(_has_more_than_page(F.col("xml")), "content around the page element")
         .when(p["id"].isNull(), "page without id")
         .when(~p["id"].rlike(r"^[0-9]+$"), "non-numeric page id")
         .when(p["id"].try_cast("long").isNull(), "page id out of range")
-        .when(p["title"].isNull(), "page without title")
     )
 
 
 def parse_dump_chunks(chunks: DataFrame) -> DataFrame:
-    """Every page chunk with its parsed fields and a ``problem`` (null when readable)."""
+    """Every page chunk with its parsed fields and a ``problem`` (null when readable).
+
+    Unreadable chunks keep their raw xml in ``unread_xml``.
+    """
     parsed = _parsed(chunks)
     p = F.col("p")
     last = F.element_at(p["revision"], -1)
     text = last["text"]
+    value = text["_VALUE"]
     return parsed.select(
         "chunk_id",
         "dump_file",
@@ -68,8 +85,9 @@ def parse_dump_chunks(chunks: DataFrame) -> DataFrame:
         last["timestamp"].alias("_rev_ts"),
         # Empty element: "" ; deleted or absent element: null.
         F.when(text.isNull() | text["_deleted"].isNotNull(), F.lit(None))
-        .otherwise(F.coalesce(text["_VALUE"], F.lit("")))
+        .otherwise(F.coalesce(F.left(value, F.length(value) - 1), F.lit("")))
         .alias("text"),
+        F.when(_problem(p).isNotNull(), F.col("xml")).alias("unread_xml"),
     )
 
 
@@ -101,11 +119,15 @@ def readable_pages(parsed: DataFrame) -> DataFrame:
 
 def dump_quarantine(chunks: DataFrame, keep_xml: bool = False) -> DataFrame:
     """Page chunks that give no page row, with the reason (and optionally the xml)."""
-    bad = parse_dump_chunks(chunks).filter(F.col("problem").isNotNull())
-    out = bad.select("chunk_id", "dump_file", F.col("problem").alias("reason"))
-    if keep_xml:
-        out = out.join(chunks.select("chunk_id", "xml"), "chunk_id")
-    return out
+    out = unreadable_chunks(parse_dump_chunks(chunks))
+    return out if keep_xml else out.drop("xml")
+
+
+def unreadable_chunks(parsed: DataFrame) -> DataFrame:
+    """chunk_id, dump_file, reason and raw xml of the parsed chunks that give no page."""
+    return parsed.filter(F.col("problem").isNotNull()).select(
+        "chunk_id", "dump_file", F.col("problem").alias("reason"), F.col("unread_xml").alias("xml")
+    )
 
 
 def write_quarantine(chunks: DataFrame, path: str, mode: str = "overwrite") -> None:

@@ -62,6 +62,16 @@ def test_quarantine_holds_every_unreadable_page(spark):
     assert good | set(bad) == pages and not good & set(bad)
 
 
+def test_odd_chunks(spark):
+    # made-up chunks: a text of white space, content after the page, a page without a title
+    blank = page(20, "Blank", rev(1, "2020-01-01T00:00:00Z", "      <text> \n </text>\n"))
+    rows = [(1, "dewiki-x.xml", blank), (2, "dewiki-x.xml", blank + "garbage </x>"), (3, "dewiki-x.xml", blank.replace("<title>Blank</title>", ""))]
+    parsed = wiki_dump.parse_dump_chunks(spark.createDataFrame(rows, "chunk_id long, dump_file string, xml string"))
+    got = {r.chunk_id: (r.title, r.text) for r in wiki_dump.readable_pages(parsed).collect()}
+    assert got == {1: ("Blank", " \n "), 3: (None, " \n ")}
+    assert [(r.chunk_id, r.xml) for r in wiki_dump.unreadable_chunks(parsed).collect()] == [(2, rows[1][2])]
+
+
 def records(spark, rows):
     return spark.createDataFrame(
         rows, "lang string, page_id long, rev_id long, title string, subject_id array<string>, sentence string, lem_sentence string"

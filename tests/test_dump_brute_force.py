@@ -15,7 +15,7 @@ def parse(xml: str):
     except ET.ParseError:
         return "bad"
     pid = page.findtext("id")
-    if pid is None or not pid.isdigit() or page.findtext("title") is None:
+    if pid is None or not pid.isdigit():
         return "bad"
     revs = page.findall("revision")
     last = revs[-1] if revs else None
