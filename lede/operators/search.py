@@ -56,14 +56,12 @@ def term_document_frequency(postings: DataFrame) -> DataFrame:
 
 def approx_distinct_terms(sentences: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct terms per (lang, field) of the text fields (HyperLogLog++)."""
-    terms = F.concat(
-        *(
-            F.transform(words(name), lambda w, name=name: F.struct(F.lit(name).alias("field"), w.alias("term")))
-            for name in TEXT_FIELDS
-        )
-    )
+
+    def terms(field: str) -> F.Column:
+        return F.transform(words(field), lambda w: F.struct(F.lit(field).alias("field"), w.alias("term")))
+
     return (
-        sentences.select("lang", F.inline(terms))
+        sentences.select("lang", F.inline(F.concat(*map(terms, TEXT_FIELDS))))
         .groupBy("lang", "field")
         .agg(F.approx_count_distinct("term", rsd).cast("double").alias("distinct_terms"))
     )
