@@ -1,8 +1,9 @@
 """Passages that repeat across documents, by content-defined chunking.
 
-A gear hash rolls over each text, and a chunk ends wherever the hash of the last
-bytes says so. Text inserted before a passage moves its chunks but does not
-change them, so copies are found by equal digests at any position.
+A gear hash rolls over each text, and a chunk begins at the word with the lowest
+hash around. Text inserted before a passage moves its chunks but does not change
+them. At each chunk's start, one digest covers the next words over several
+chunks, so equal digests are copies of a whole stretch of text at any position.
 """
 
 from __future__ import annotations
@@ -13,21 +14,21 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lede.llm.staging import write_stage
 
 WINDOW_BITS = 16  # bytes that the gear hash remembers
-BOUNDARY_BITS = 2  # one word start in four begins a chunk
 SPACE = np.isin(np.arange(256), list(b" \t\n\r\x0b\x0c"))
 GEAR = np.frombuffer(b"".join(xxhash.xxh32_digest(bytes([byte])) for byte in range(256)), dtype=">u4").astype(np.uint32)
-MIN_SHARED_WORDS = 16  # words in repeated chunks in a row
-MIN_PASSAGE_WORDS = 50  # the same with the chunks cut by the passage's two ends
-COUNT_BITS = 10  # word counts of chunks stop at 1,023; what they are compared with is far lower
-# Narrow rows: the chunk's start and end share a number, as do its place in the text
-# and the words of the chunk, of the one before it and of the one after it.
-CHUNKS = "doc_id long, digest long, span long, counts long"
+CHUNK_WORDS = 9  # a chunk begins in every nine words in a row
+# A passage of 50 words holds such a stretch whole: 4 words for the hash to forget
+# what stands before the passage, and up to 8 more to the next chunk.
+STRETCH_WORDS = 38
+# Narrow rows: the stretch's start and end share a number.
+STRETCHES = "doc_id long, digest long, span long, word int"
 
 
 def gear_hash(data: np.ndarray) -> np.ndarray:
@@ -40,53 +41,46 @@ def gear_hash(data: np.ndarray) -> np.ndarray:
     return sums & np.uint32((1 << WINDOW_BITS) - 1)
 
 
-def chunk_starts(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Byte positions where chunks begin, and where words begin."""
-    space = SPACE[data]
-    words = np.flatnonzero(~space & np.concatenate([[True], space[:-1]]))
-    if not len(words):
-        return words, words
-    # The highest bits depend on the most bytes; the hash ends at the space before the word.
-    before = gear_hash(data)[words - 1] >> np.uint32(WINDOW_BITS - BOUNDARY_BITS)
-    chosen = words[(before == 0) | (words == words[0])]
-    return chosen, words
-
+def text_stretches(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """``start, end, word, digest`` of the STRETCH_WORDS words from each chunk's start.
 
-def text_chunks(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """``start, end, words, digest`` of every chunk, positions in UTF-8 bytes.
-
-    White space at a chunk's end belongs to it but not to its digest. A text
-    without words has no chunks.
+    Positions are in UTF-8 bytes, and ``word`` is the number of words before.
+    White space at a stretch's end belongs to it but not to its digest. A shorter
+    text has no stretches.
     """
     raw = text.encode()
-    starts, words = chunk_starts(np.frombuffer(raw, dtype=np.uint8))
-    ends = np.append(starts[1:], len(raw)) if len(starts) else starts
-    counts = np.searchsorted(words, ends) - np.searchsorted(words, starts)
+    data = np.frombuffer(raw, dtype=np.uint8)
+    space = SPACE[data]
+    words = np.flatnonzero(~space & np.concatenate([[True], space[:-1]])) if raw else np.array([], dtype=np.int64)
+    places = len(words) - STRETCH_WORDS + 1
+    if places <= 0:
+        return (np.array([], dtype=np.int64),) * 4
+    before = gear_hash(data)[words[:places] - 1]  # the hash ends at the space before the word
+    lowest = sliding_window_view(before, min(CHUNK_WORDS, places)).argmin(1)
+    chosen = np.unique(lowest + np.arange(len(lowest)))
+    starts, ends = words[chosen], np.append(words, len(raw))[chosen + STRETCH_WORDS]
     digest = xxhash.xxh3_64_intdigest
     digests = [digest(raw[start:end].rstrip()) for start, end in zip(starts.tolist(), ends.tolist(), strict=True)]
-    return starts, ends, counts, np.array(digests, dtype=np.uint64).view(np.int64)
+    return starts, ends, chosen, np.array(digests, dtype=np.uint64).view(np.int64)
 
 
-def chunk_documents(docs: DataFrame) -> DataFrame:
-    """The chunks of every whole text, with the word counts of the chunks around each."""
-    names = ["doc_id", "digest", "span", "counts"]
+def document_stretches(docs: DataFrame) -> DataFrame:
+    """The stretches of every whole text."""
+    names = ["doc_id", "digest", "span", "word"]
+    types = [pa.int64(), pa.int64(), pa.int64(), pa.int32()]
 
-    def chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parts: list[tuple] = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                starts, ends, words, digests = text_chunks(text.as_py() or "")
-                around = np.minimum(np.concatenate([[0], words, [0]]), (1 << COUNT_BITS) - 1)
-                counts = np.arange(len(starts))
-                for part in (around[1:-1], around[:-2], around[2:]):
-                    counts = counts << COUNT_BITS | part
-                parts.append((np.full(len(starts), doc_id), digests, starts << 32 | ends, counts))
+                starts, ends, words, digests = text_stretches(text.as_py() or "")
+                parts.append((np.full(len(starts), doc_id), digests, starts << 32 | ends, words))
             columns = [np.concatenate(column) for column in zip(*parts, strict=True)] or [[]] * len(names)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(column, pa.int64()) for column in columns], names=names
+                [pa.array(column).cast(kind) for column, kind in zip(columns, types, strict=True)], names=names
             )
 
-    return docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(chunk, CHUNKS)
+    return docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(cut, STRETCHES)
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -94,48 +88,37 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
 
     One row for each passage of each document that has it: ``doc_id``, ``start``
     and ``end`` (UTF-8 bytes, end exclusive), ``words`` and ``first_doc_id``, the
-    smallest id of a document that shares some of it. The passage stays in that
-    document and can go from the others (see ``remove_passages``). Spans cover whole chunks, so a few words
-    at a passage's ends lie outside. Repeats within one document don't count,
-    nor do rows that repeat a doc_id; documents without an id, null and empty
-    texts have no passages.
-
-    A digest of 64 bits is enough, as a passage needs several equal chunks in a
-    row. Common chunks are counted in the tasks before they are shuffled.
+    smallest id of a document that has every stretch of the passage. The passage
+    stays in that document and can go from the others (see ``remove_passages``).
+    Where the first document changes within a copied text, rows overlap.
+
+    Every shared passage of 50 words is found, but for one that begins with many
+    very short words, and none under STRETCH_WORDS. Spans begin and end with
+    stretches, so a few words at a passage's ends lie outside. Repeats within one
+    document don't count, nor do rows that repeat a doc_id; documents without an
+    id, null and empty texts have no passages.
+
+    Common stretches are counted in the tasks before they are shuffled.
     """
-    chunks = write_stage(chunk_documents(docs), "chunks")
+    stretches = write_stage(document_stretches(docs), "stretches")
     shared = (
-        chunks.groupBy("digest")
+        stretches.groupBy("digest")
         .agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("_last"))
         .where("first_doc_id < _last")
         .drop("_last")
     )
-    in_text = Window.partitionBy("doc_id").orderBy("counts")  # which begin with the chunk's place
-    low = (1 << COUNT_BITS) - 1
-    found = chunks.join(shared, "digest").drop("digest").withColumn("_place", F.dense_rank().over(in_text)).select(
-        "doc_id",
-        "_place",
-        "first_doc_id",
-        F.shiftright("span", 32).alias("start"),
-        F.col("span").bitwiseAND((1 << 32) - 1).alias("end"),
-        F.shiftright("counts", 3 * COUNT_BITS).alias("chunk"),
-        *(
-            F.shiftright("counts", place * COUNT_BITS).bitwiseAND(low).alias(name)
-            for place, name in ((2, "words"), (1, "before"), (0, "after"))
-        ),
-    )
-    runs = found.withColumn("run", F.col("chunk") - F.col("_place"))
+    found = stretches.join(shared, "digest").drop("digest")
+    in_text = Window.partitionBy("doc_id", "first_doc_id").orderBy("word")
+    # Stretches of neighbouring chunks overlap in most of their words.
+    apart = F.col("word") - F.lag("word").over(in_text) > CHUNK_WORDS
+    runs = found.withColumn("_apart", F.coalesce(apart, F.lit(False)).cast("int")).withColumn("run", F.sum("_apart").over(in_text))
     return (
-        runs.groupBy("doc_id", "run")
+        runs.groupBy("doc_id", "first_doc_id", "run")
         .agg(
-            F.min("start").alias("start"),
-            F.max("end").alias("end"),
-            F.sum("words").alias("words"),
-            F.min_by("before", "chunk").alias("_before"),
-            F.max_by("after", "chunk").alias("_after"),
-            F.min("first_doc_id").alias("first_doc_id"),
+            F.min(F.shiftright("span", 32)).alias("start"),
+            F.max(F.col("span").bitwiseAND((1 << 32) - 1)).alias("end"),
+            (F.max("word") - F.min("word") + STRETCH_WORDS).cast("long").alias("words"),
         )
-        .where((F.col("words") >= MIN_SHARED_WORDS) & (F.col("words") + F.col("_before") + F.col("_after") >= MIN_PASSAGE_WORDS))
         .select("doc_id", "start", "end", "words", "first_doc_id")
     )
 

@@ -229,5 +229,20 @@ def test_repeated_passages(spark):
     assert left[1] == rows[0][1] and left[3] == own[3] and len(left[2]) < len(rows[1][1]) / 2
 
 
+def test_passages_stay_in_a_document_that_has_them(spark):
+    """Made-up texts of common words; the earliest document shares all words but no passage."""
+    random = np.random.default_rng(7)
+    common = [f"{a}{b}" for a in ("the", "of", "and", "it", "so") for b in ("", "re", "n", "s")]
+    prose = lambda n: " ".join(random.choice(common, n))
+    passage = prose(50)
+    rows = [(1, prose(3_000)), *((i, f"{prose(60)} {passage} {prose(60)}") for i in range(2, 6))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = repeated_passages(docs)
+    assert {(r.doc_id, r.first_doc_id) for r in found.collect()} == {(i, 2) for i in range(2, 6)}
+    assert all(text.encode()[r.start : r.end].decode().strip() in passage for r in found.collect() for i, text in rows if i == r.doc_id)
+    left = {r.doc_id: r.text for r in remove_passages(docs, found).collect()}
+    assert [i for i, text in left.items() if passage in text] == [2] and left[1] == rows[0][1]
+
+
 def test_long_words_have_fingerprints():
     assert text_fingerprint("x" * 3_000_000, 3) % 2**64 == plain_fingerprint("x" * 3_000_000)
