@@ -90,7 +90,9 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     and ``end`` (UTF-8 bytes, end exclusive), ``words`` and ``first_doc_id``, the
     smallest id of a document that has every stretch of the passage. The passage
     stays in that document and can go from the others (see ``remove_passages``).
-    Where the first document changes within a copied text, rows overlap.
+    One other document has all of a row's stretches: the first one or, for the
+    first one's own rows, the last. Where that document changes within a copied
+    text, rows overlap.
 
     Every shared passage of 50 words is found, but for one that begins with many
     very short words, and none under STRETCH_WORDS. Spans begin and end with
@@ -105,21 +107,21 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
         stretches.groupBy("digest")
         .agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("_last"))
         .where("first_doc_id < _last")
-        .drop("_last")
     )
-    found = stretches.join(shared, "digest").drop("digest")
-    in_text = Window.partitionBy("doc_id", "first_doc_id").orderBy("word")
+    other = F.when(F.col("first_doc_id") < F.col("doc_id"), F.col("first_doc_id")).otherwise(F.col("_last"))
+    found = stretches.join(shared, "digest").select("doc_id", other.alias("other"), "word", "span")
+    in_text = Window.partitionBy("doc_id", "other").orderBy("word")
     # Stretches of neighbouring chunks overlap in most of their words.
     apart = F.col("word") - F.lag("word").over(in_text) > CHUNK_WORDS
     runs = found.withColumn("_apart", F.coalesce(apart, F.lit(False)).cast("int")).withColumn("run", F.sum("_apart").over(in_text))
     return (
-        runs.groupBy("doc_id", "first_doc_id", "run")
+        runs.groupBy("doc_id", "other", "run")
         .agg(
             F.min(F.shiftright("span", 32)).alias("start"),
             F.max(F.col("span").bitwiseAND((1 << 32) - 1)).alias("end"),
             (F.max("word") - F.min("word") + STRETCH_WORDS).cast("long").alias("words"),
         )
-        .select("doc_id", "start", "end", "words", "first_doc_id")
+        .select("doc_id", "start", "end", "words", F.least("doc_id", "other").alias("first_doc_id"))
     )
 
 

@@ -244,5 +244,20 @@ def test_passages_stay_in_a_document_that_has_them(spark):
     assert [i for i, text in left.items() if passage in text] == [2] and left[1] == rows[0][1]
 
 
+def test_one_other_document_has_the_whole_passage(spark):
+    """Made-up texts: one is put together from short parts of others, one from two long parts that overlap."""
+    words = [f"term{i * i % 8_999}" for i in range(900)]
+    parts = [" ".join(words[i : i + 20]) for i in range(0, 400, 20)]
+    rows = [(i, f"{' '.join(f'own{i}x{n}' for n in range(40))} {part} tail{i}") for i, part in enumerate(parts)]
+    rows += [(50, " ".join(parts)), (60, " ".join(words[500:700])), (61, " ".join(words[500:620])), (62, " ".join(words[580:700]))]
+    texts = dict(rows)
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id for r in found} == {60, 61, 62}
+    for row in found:
+        passage = texts[row.doc_id].encode()[row.start : row.end].decode().strip()
+        assert len(passage.split()) == row.words and passage in texts[row.first_doc_id]
+        assert any(passage in text for doc_id, text in rows if doc_id != row.doc_id)
+
+
 def test_long_words_have_fingerprints():
     assert text_fingerprint("x" * 3_000_000, 3) % 2**64 == plain_fingerprint("x" * 3_000_000)
