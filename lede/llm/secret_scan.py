@@ -68,7 +68,6 @@ class FormatModel:
     """Tells credentials from ordinary strings by the likelihood of their formats."""
 
     def __init__(self, credentials: Counter[str], ordinary: Counter[str]):
-        self.lengths = range(min(map(len, credentials), default=0), max(map(len, credentials), default=-1) + 1)
         self.credentials, self.ordinary = Automaton(credentials), Automaton(ordinary)
         scores = [self.score(form) for form in credentials]
         self.threshold = max(0.0, float(np.quantile(scores, PASSING))) if scores else np.inf
@@ -78,7 +77,7 @@ class FormatModel:
         return (self.credentials.log_likelihood(form) - self.ordinary.log_likelihood(form)) / (len(form) + 1)
 
     def is_credential(self, value: str) -> bool:
-        return len(value) in self.lengths and self.score(shape(value)) > self.threshold
+        return self.score(shape(value)) > self.threshold
 
 
 def learn_formats(docs: DataFrame) -> FormatModel:

@@ -213,6 +213,18 @@ def test_secrets(spark):
     assert clean[0] == "intro [secret]\" then 4111222233334444 end" and clean[102] is None
 
 
+def test_long_secrets_without_a_label(spark):
+    """All credentials here are made up; the long one has the format of the others but no known pattern."""
+    random = np.random.default_rng(11)
+    key = lambda n: "".join(random.choice(list("ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"), n))
+    long = key(300)
+    rows = [(i, f"token = {key(40)} for order-number-{i}-of-the-year") for i in range(80)] + [(100, f"see {long} there")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: [(s.kind, s.start, s.end) for s in r.secrets] for r in find_secrets(docs).collect()}
+    assert found[100] == [("format", 4, 304)] and all(len(found[i]) == 1 for i in range(80))
+    assert redact_secrets(docs).where("doc_id = 100").first().text == "see [secret] there"
+
+
 def test_automata_merge_loops():
     automaton = Automaton(Counter({"ab" * n: 400 >> n for n in range(1, 8)}))
     assert len({id(step) for step in automaton.next}) and automaton.log_likelihood("ab" * 12) > automaton.log_likelihood("aa")
