@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 
 # How a byte-level BPE vocabulary splits text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}  # not in the rank file
 PART_CHARS = 1 << 20  # texts are encoded in parts of about this size
 PART_END = re.compile(r"(?<=[^\W\d_]) (?=[^\W\d_])")  # tokens never reach across such a space from the left
 SPACE_RUN = re.compile(r"\s{100000,}")
@@ -25,7 +26,7 @@ def load_encoding(file_name: str) -> tiktoken.Encoding:
     """The encoding of a .tiktoken rank file that was added to the Spark job."""
     with open(SparkFiles.get(file_name), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(file_name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(file_name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
 
 
 def text_parts(text: str) -> Iterator[str]:
@@ -41,10 +42,10 @@ def text_parts(text: str) -> Iterator[str]:
 
 
 def encode(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
-    """Token ids of a whole text; names of special tokens count as plain text."""
+    """Token ids of a whole text; the name of a special token gives that token."""
     if len(text) <= PART_CHARS:
-        return encoding.encode_to_numpy(text, disallowed_special=())
-    return np.concatenate([encoding.encode_to_numpy(part, disallowed_special=()) for part in text_parts(text)])
+        return encoding.encode_to_numpy(text, allowed_special="all")
+    return np.concatenate([encoding.encode_to_numpy(part, allowed_special="all") for part in text_parts(text)])
 
 
 def piece_starts(tokens: int, capacity: int) -> list[int]:

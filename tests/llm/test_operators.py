@@ -152,8 +152,10 @@ def test_shards(docs):
 def test_packing(docs):
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
-    rows = pack_documents(docs.where("doc_id is not null").dropDuplicates(["doc_id"]), os.path.join(folder, "byte_bpe_50k.tiktoken")).collect()
+    marked = ["one <|endoftext|> two", "<|endoftext|>" * 3 + "  \n<|endoftext|", "a  <|endoftext|>\n" + "long text " * 120_000 + "<|endoftext|>b"]
+    docs = docs.where("doc_id is not null").dropDuplicates(["doc_id"]).select("doc_id", "text")
+    docs = docs.union(docs.sparkSession.createDataFrame(list(enumerate(marked, 100)), "doc_id long, text string"))
+    rows = pack_documents(docs, os.path.join(folder, "byte_bpe_50k.tiktoken")).collect()
     pieces, texts = {}, {r.doc_id: r.text for r in docs.collect()}
     for row in rows:
         pieces.setdefault(row.doc_id, []).append(row)
