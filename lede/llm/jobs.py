@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lede.llm.exact_copies import exact_duplicates
@@ -16,8 +16,10 @@ from lede.llm.repeated_passages import repeated_passages
 from lede.llm.secret_scan import FORMAT, PATTERNS, find_secrets
 from lede.llm.shuffle_shards import shard_documents
 from lede.llm.simhash import near_duplicates
+from lede.llm.source_mix import mix_sources
 from lede.llm.subword_pieces import encode_texts, load_pieces
 from lede.llm.toxicity import toxicity_scores
+from lede.llm.whitening import grid_vector, is_finite, whiten_vectors
 
 SHARDS = 8
 
@@ -107,3 +109,23 @@ def piece_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     encoded = encode_texts(docs, load_pieces(tokenizer_file("piece_bpe_32k.model")))
     return encoded.select("doc_id", "ids", F.size("ids").alias("n_ids"), "round_trip")
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on the first principal components of all distinct vectors, one row for each component."""
+    embedding = F.col("embedding")
+    vectors = read_table(spark, tables_dir, "embeddings").where(is_finite(embedding))
+    found = whiten_vectors(vectors.select("vec_id", grid_vector(embedding).alias("vector")))
+    return found.select(
+        "vec_id", "n", "deviation", "identity_error", F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "on")
+    ).select(
+        "vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "on.whitened", "on.explained", "identity_error"
+    )
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document a mix of all sources takes, at weights of 3, 1 and 2 in turn."""
+    docs = read_table(spark, tables_dir, "documents")
+    place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last()))
+    weights = docs.select("source").distinct().select("source", F.get(F.array(F.lit(2), F.lit(3), F.lit(1)), place % 3).alias("weight"))
+    return mix_sources(docs, weights, share=1.5, most_repeats=2)
