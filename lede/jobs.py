@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lede.operators import lemma_models, lemmas, linking, markup, pages, redirects, review, search
+from lede.operators import history, lemma_models, lemmas, link_graph, linking, markup, pages, redirects, review, search
 from lede.operators.reuse import materialize
 from lede.operators.sentences import current_clean_texts, first_sentence_stage, validation_report
 from lede.operators.sentences import extract_subject_names as _subjects
@@ -164,6 +164,11 @@ def _linked(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lead_sentences.linked_lead_sentences(_current(spark, tables_dir), _entities(spark, tables_dir))
 
 
+def lead_sentence_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every wording of each page's lead sentence with the time in which it stood."""
+    return history.lead_sentence_history(_revisions(spark, tables_dir))
+
+
 def extract_subject_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The subject name marked in each lead sentence."""
     return _subjects(_linked(spark, tables_dir))
@@ -360,6 +365,24 @@ def resolve_redirect_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
     return redirects.resolve_redirect_chains(_revision_rows(spark, tables_dir))
 
 
+def redirect_resolved_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Redirect pages without an item of their own, linked to the item of their final page."""
+    return link_graph.redirect_resolved_links(_revision_rows(spark, tables_dir), _entities(spark, tables_dir))
+
+
+# --- the link graph ------------------------------------------------------
+
+
+def resolve_page_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every link of every article with the page and the item it leads to."""
+    return link_graph.resolve_page_links(_revision_rows(spark, tables_dir), _entities(spark, tables_dir))
+
+
+def link_text_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every link text the items it leads to, most used first."""
+    return link_graph.link_text_candidates(_revision_rows(spark, tables_dir), _entities(spark, tables_dir))
+
+
 # --- search --------------------------------------------------------------
 
 

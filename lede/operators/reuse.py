@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
+from lede.sources.storage import new_folder
+
 
 def materialize(df: DataFrame) -> DataFrame:
     """``df`` computed once for all its later uses.
@@ -18,3 +20,15 @@ def materialize(df: DataFrame) -> DataFrame:
     if df.sparkSession.sparkContext.getCheckpointDir():
         return df.checkpoint(eager=True)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder of the shared storage and read back.
+
+    Unlike a checkpoint, the table has a known size and no partitioning of its
+    own. Joins with it can be broadcast if it is small, and adaptive execution
+    can split a key that many rows share.
+    """
+    path = new_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

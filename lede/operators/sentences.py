@@ -95,13 +95,12 @@ def _cut(cleaned: DataFrame, keep: list[str], rules: PageRules) -> DataFrame:
 
 
 def first_sentence_stage(
-    pages: DataFrame, rules: PageRules = DEFAULT_RULES
+    pages: DataFrame, rules: PageRules = DEFAULT_RULES, keep: tuple[str, ...] = ("lang", "page_id", "rev_id", "title")
 ) -> DataFrame:
     """Every page with its first sentence (valid pages only) and its reason.
 
     ``pages`` holds one row per page (lang, page_id, rev_id, title, text),
-    normally the current revisions. Output: lang, page_id, rev_id, title,
-    first_sentence, reason.
+    normally the current revisions. Output: ``keep``, first_sentence, reason.
 
     Only valid pages are cleaned (the others pass a null text), in one
     Arrow-batched call for all bracket passes. Ranking revisions before
@@ -109,26 +108,20 @@ def first_sentence_stage(
     the dearer step per byte, so it runs only on each page's winner.
     """
     flagged = pages.select(
-        "lang",
-        "page_id",
-        "rev_id",
-        "title",
+        *keep,
         "text",
         internal_flag("title", rules).alias("_internal"),
         redirect_flag("text", rules).alias("_redirect"),
     )
     valid = F.col("text").isNotNull() & ~F.col("_redirect") & ~F.col("_internal")
     cleaned = flagged.select(
-        "lang",
-        "page_id",
-        "rev_id",
-        "title",
+        *keep,
         "_internal",
         "_redirect",
         F.col("text").isNull().alias("_null_text"),
         balanced_strip_udf(bracket_passes(rules.namespace_link_prefixes))(F.when(valid, F.col("text"))).alias("_clean"),
     )
-    return _cut(cleaned, ["lang", "page_id", "rev_id", "title"], rules)
+    return _cut(cleaned, list(keep), rules)
 
 
 def first_sentences(pages: DataFrame, rules: PageRules = DEFAULT_RULES) -> DataFrame:
@@ -151,16 +144,21 @@ def lead_sentences(pages: DataFrame, rules: PageRules = DEFAULT_RULES) -> DataFr
     kept sentence has the markup deletions applied once more and its quote
     runs spaced. Output: lang, page_id, rev_id, title (normalized), sentence.
     """
-    stage = first_sentence_stage(pages, rules).filter(F.col("reason") == "ok")
-    return stage.select(
-        "lang",
-        "page_id",
-        "rev_id",
-        normalize_title("title").alias("title"),
-        space_quote_runs(strip_markup("first_sentence")).alias("sentence"),
+    return emitted_sentences(first_sentence_stage(pages, rules))
+
+
+def emitted_sentences(stage: DataFrame) -> DataFrame:
+    """The lead sentences among the rows of first_sentence_stage."""
+    return stage.filter(F.col("reason") == "ok").select(
+        "lang", "page_id", "rev_id", normalize_title("title").alias("title"), final_sentence().alias("sentence")
     )
 
 
+def final_sentence() -> Column:
+    """The stored form of ``first_sentence``: marked-up spans that only show on one line are gone, quotes stand apart."""
+    return space_quote_runs(strip_markup("first_sentence"))
+
+
 def extract_subject_names(sentences: DataFrame, sentence: str = "sentence") -> DataFrame:
     """The last quoted span of every sentence, as ``subject_name``."""
     return sentences.select("lang", "page_id", subject_name(sentence).alias("subject_name"))

@@ -42,10 +42,17 @@ def sentence_records(
 ) -> DataFrame:
     """The sentence records of every emitted page, with the page's rev_id.
 
-    ``pages``: one row per page. Lemmas are regrouped by page before the
-    entity join; that shuffle carries sentence tokens only.
+    ``pages``: one row per page.
+    """
+    return records_of_sentences(lead_sentences(pages, rules), entities, lexicons)
+
+
+def records_of_sentences(lead: DataFrame, entities: DataFrame, lexicons: Lexicons) -> DataFrame:
+    """Lead sentences with their lemmas and linked item.
+
+    Lemmas are regrouped by page before the entity join; that shuffle carries
+    sentence tokens only.
     """
-    lead = lead_sentences(pages, rules)
     lemmatized = lemmatize_column(
         lead, "sentence", ["lang", "page_id", "rev_id", "title", "sentence"], lexicons
     )

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from lede.operators.lemmas import Lexicons
 from lede.operators.pages import current_revisions, page_counts, page_counts_of_revisions
-from lede.operators.sentences import validation_report
-from lede.plans.lead_sentences import sentence_records
+from lede.operators.reuse import stored
+from lede.operators.sentences import emitted_sentences, first_sentence_stage
+from lede.plans.lead_sentences import records_of_sentences, sentence_records
 from lede.plans.sentence_table import write_sentence_table
 from lede.rules import DEFAULT_RULES, PageRules
 from lede.sources import wiki_dump
@@ -58,12 +59,12 @@ def run_sentence_table(
     entities = read_entities(spark, table_path(tables_dir, "kb_entities"))
     lexicons = Lexicons(read_table(spark, tables_dir, "lemma_lexicon"), read_table(spark, tables_dir, "tag_lexicon"))
     counts = _counts(page_counts_of_revisions(revisions, rules))
-    current = current_revisions(revisions)
+    stage = first_sentence_stage(current_revisions(revisions), rules)
     if rejected_path:
-        validation_report(current, rules).filter(F.col("reason") != "ok").write.mode("overwrite").parquet(
-            rejected_path
-        )
-    written = write_sentence_table(sentence_records(current, entities, lexicons, rules), out_path)
+        stage = stored(stage, "first-sentences")  # both tables come from one cleaning
+        rejected = stage.filter(F.col("reason") != "ok").select("lang", "page_id", "rev_id", "reason")
+        rejected.write.mode("overwrite").parquet(rejected_path)
+    written = write_sentence_table(records_of_sentences(emitted_sentences(stage), entities, lexicons), out_path)
     return RunReport(counts, written.count())
 
 
@@ -75,14 +76,34 @@ def run_dump_to_sentence_table(
     quarantine_path: str,
     rules: PageRules = DEFAULT_RULES,
 ) -> RunReport:
-    """The whole run from raw export chunks to the sentence table.
+    """The whole run from stored export chunks to the sentence table (see run_dump)."""
+    return run_dump(read_declared(spark, chunks_path, DUMP_XML), tables_dir, out_path, quarantine_path, rules)
+
+
+def run_dump_files(
+    spark: SparkSession,
+    files_path: str,
+    tables_dir: str,
+    out_path: str,
+    quarantine_path: str,
+    lang: str = "",
+    rules: PageRules = DEFAULT_RULES,
+) -> RunReport:
+    """The whole run from the export files of one wiki, or of all, to the sentence table (see run_dump)."""
+    return run_dump(wiki_dump.read_dump_files(spark, files_path, lang), tables_dir, out_path, quarantine_path, rules)
+
+
+def run_dump(
+    chunks: DataFrame, tables_dir: str, out_path: str, quarantine_path: str, rules: PageRules = DEFAULT_RULES
+) -> RunReport:
+    """From raw export chunks to the sentence table.
 
     Every page chunk of every file is parsed once (the parsed pages are
     checkpointed); unreadable chunks go to ``quarantine_path`` with their raw
     xml and a reason; a page id found in two readable chunks of one language
     stops the run. Entities and lexicons come from ``tables_dir``.
     """
-    chunks = read_declared(spark, chunks_path, DUMP_XML)
+    spark = chunks.sparkSession
     entities = read_entities(spark, table_path(tables_dir, "kb_entities"))
     lexicons = Lexicons(read_table(spark, tables_dir, "lemma_lexicon"), read_table(spark, tables_dir, "tag_lexicon"))
     parsed = wiki_dump.parse_dump_chunks(chunks).checkpoint()

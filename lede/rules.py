@@ -6,7 +6,8 @@ the job applies when the caller passes nothing else.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from collections.abc import Iterable
+from dataclasses import dataclass, field, replace
 
 # Text prefixes that mark a redirect page, compared case-sensitively against
 # the untrimmed raw text.
@@ -60,5 +61,9 @@ class PageRules:
     disambiguation_phrases: tuple[str, ...] = DISAMBIGUATION_PHRASES
     lemma_languages: tuple[str, ...] = field(default=LEMMA_LANGUAGES)
 
+    def extended(self, **entries: Iterable[str]) -> PageRules:
+        """These rules with more entries at the end of the named lists."""
+        return replace(self, **{name: (*getattr(self, name), *more) for name, more in entries.items()})
+
 
 DEFAULT_RULES = PageRules()

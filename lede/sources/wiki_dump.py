@@ -8,7 +8,7 @@ set aside in a quarantine instead of being dropped silently.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # The fields of a <page> element the job reads. Ids are read as strings so a
@@ -23,6 +23,9 @@ PAGE_XML_SCHEMA = (
 # parser drops texts of white space only. A private-use character.
 _TEXT_END = "\ue000"
 
+# What an export file begins with, before its first page.
+FILE_HEADER = r"\A[\s\x{FEFF}]*+<(\?xml|mediawiki)"
+
 _PARSE_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": "_corrupt_record",
@@ -135,20 +138,22 @@ def write_quarantine(chunks: DataFrame, path: str, mode: str = "overwrite") -> N
     dump_quarantine(chunks, keep_xml=True).write.mode(mode).parquet(path)
 
 
-def read_dump_files(spark, path: str) -> DataFrame:
+def read_dump_files(spark: SparkSession, path: str, lang: str = "") -> DataFrame:
     """Raw MediaWiki export files (plain or .bz2) as (chunk_id, dump_file, xml) chunks.
 
-    The files are read as text records ending at each "</page>", so Spark
-    splits even one huge file (bzip2 is a splittable codec) into parallel
-    tasks. Each record is cut to start at its "<page>" and closed again; the
-    file header before the first page and the closing tag are dropped. A page
-    cut off at the end of a truncated file stays unclosed and is quarantined
-    by the parser. chunk_id increases in file order within each file.
+    Only files whose name starts with ``lang`` are read. They are read as text
+    records that begin after each "<page>", so Spark splits even one huge file
+    (bzip2 is a splittable codec) into parallel tasks. A page ends at its
+    "</page>"; what follows is dropped, as is the file's header. A page that is
+    cut off, by the next page or the end of the file, stays unclosed, so the parser
+    sets it aside, and the next page is whole. chunk_id increases in file order
+    within each file.
     """
-    records = spark.read.option("lineSep", "</page>").text(path)
-    start = F.instr(F.col("value"), "<page>")
-    return records.filter(start > 0).select(
+    files = spark.read.option("lineSep", "<page>").option("pathGlobFilter", f"{lang}*").text(path)
+    body = F.substring_index("value", "</page>", 1)
+    closing = F.when(F.contains("value", F.lit("</page>")), "</page>").otherwise("")
+    return files.where((F.col("value") != "") & ~F.rlike("value", F.lit(FILE_HEADER))).select(
         F.monotonically_increasing_id().alias("chunk_id"),
         F.col("_metadata.file_name").alias("dump_file"),
-        F.concat(F.lit("  "), F.expr("substring(value, instr(value, '<page>'))"), F.lit("</page>\n")).alias("xml"),
+        F.concat(F.lit("<page>"), body, closing).alias("xml"),
     )

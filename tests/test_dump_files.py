@@ -1,5 +1,6 @@
 import bz2
 
+from lede.__main__ import run
 from lede.sources import wiki_dump
 from tests.test_dump_and_sinks import HEADER, chunks
 
@@ -70,3 +71,36 @@ def test_dump_folder_of_two_languages(spark, scratch_dir):
     got = sorted((r.lang, r.page_id, r.text) for r in wiki_dump.read_wiki_dump(chunks).collect())
     assert got == [("de", 1, "p1."), ("en", 2, "p2.")]
     assert chunks.select("chunk_id").distinct().count() == chunks.count()
+
+
+def test_pages_after_a_cut_off_page(spark, data_dir, scratch_dir):
+    """Two compressed files of several blocks, run with one wiki's settings."""
+    from tests.test_dump_and_sinks import page, rev
+
+    # made-up articles, with page 7 cut off inside its text, page 9 after its last revision, and the last one by the file's end
+    filler = " ".join(f"{i * i % 9973:x}" for i in range(40_000))
+    texts = {i: f"Artikel {i} [[Vorlage:X|fort]]ist da. {filler}" for i in range(1, 20)}
+    texts |= {4: "#WEITERLEITUNG [[A]]", 5: "#REDIRECT [[A]]"}
+    pages = {i: page(i, "Hilfe:Y" if i == 6 else f"P{i}", rev(i, "2020-01-01T00:00:00Z", f"<text>{text}</text>")) for i, text in texts.items()}
+    pages[7] = pages[7][:400]
+    pages[9] = pages[9].replace("</page>", "")
+    pages[19] = pages[19].replace("</page>", "")
+    for name, ids in (("dewiki-1.xml.bz2", range(1, 12)), ("dewiki-2.xml.bz2", range(12, 20)), ("enwiki-1.xml.bz2", [1])):
+        end = "" if 19 in ids else "</mediawiki>\n"
+        with open(f"{scratch_dir}/{name}", "wb") as file:
+            file.write(bz2.compress((HEADER + "".join(pages[i] for i in ids) + end).encode(), compresslevel=1))
+    out = f"{scratch_dir}/out"
+    settings = ["--lang", "de", "--redirect-prefix", "#WEITERLEITUNG", "--title-marker", "Hilfe:", "--link-prefix", "[[Vorlage:"]
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    try:
+        assert wiki_dump.read_dump_files(spark, scratch_dir, "de").rdd.getNumPartitions() > 5
+        folders = ["--files", scratch_dir, "--tables", f"{data_dir}/sf0.001", "--out", out, "--quarantine", f"{scratch_dir}-quarantine"]
+        report = run(["dump", *folders, *settings])
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    found = {row.page_id: (row.lang, row.sentence) for row in spark.read.parquet(out).collect()}
+    assert found == {i: ("de", f"Artikel {i} ist da .") for i in range(1, 20) if i not in (4, 5, 6, 7, 9, 19)}
+    assert report.page_counts == {"de": (13, 1)} and report.quarantined_chunks == 3
+    set_aside = spark.read.parquet(f"{scratch_dir}-quarantine").collect()
+    assert sorted(row.xml.split("<id>")[1].split("<")[0] for row in set_aside) == ["19", "7", "9"]
+    assert {row.dump_file for row in set_aside} == {"dewiki-1.xml.bz2", "dewiki-2.xml.bz2"} and all(row.reason for row in set_aside)
