@@ -2,15 +2,16 @@
 
 Every lookup the job would make one request at a time is a distributed join
 here: the title link is a left equi-join on (lang, sitelink), the label
-lookup a phrase join anchored on each phrase's rarest word.
+lookup a join on each phrase's rarest pair of words.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lede.functions.text import words
+from lede.operators.reuse import stored
 
 TOP_K = 10_000
 
@@ -129,6 +130,15 @@ def near_titles(pages: DataFrame, entities: DataFrame, title: str = "title") ->
 # Phrase matching: a query's word sequence inside a document's word sequence.
 
 
+def phrase_terms(words_col: Column | str) -> Column:
+    """What a phrase can be looked up by, with positions: its one word, or each pair of neighbours."""
+    words_col = F.col(words_col) if isinstance(words_col, str) else words_col
+    pairs = F.transform(
+        F.slice(words_col, 1, F.size(words_col) - 1), lambda word, i: F.concat(word, F.lit(" "), F.get(words_col, i + 1))
+    )
+    return F.when(F.size(words_col) > 1, pairs).otherwise(words_col)
+
+
 def phrase_matches(queries: DataFrame, docs: DataFrame) -> DataFrame:
     """Documents whose words contain each query's words contiguously, in order.
 
@@ -136,40 +146,35 @@ def phrase_matches(queries: DataFrame, docs: DataFrame) -> DataFrame:
     phrase is the words joined by spaces. ``docs``: (lang, doc_id, dwords).
     Returns distinct (lang, phrase, doc_id, n_doc_words).
 
-    Each phrase is anchored on its rarest word (fewest documents holding it,
-    counted in one aggregation), so a phrase like "common rare" probes only
-    the few documents with "rare". A phrase with a word no document has
-    cannot match and is dropped before the join. Candidates are then
-    verified by comparing the document's word slice around the anchor.
+    Documents are found by single words and by pairs of neighbouring words, of
+    which only those that some query needs are kept. Each phrase is looked up by
+    its one word or its rarest pair, so phrases with a common word don't meet
+    every document that has it. For one or two words that is the answer; longer
+    phrases are compared with the words around the pair.
     """
-    # Postings carry no word arrays: the verification below fetches each
-    # candidate document's words once, instead of copying a document's whole
-    # word list onto every one of its postings.
-    postings = docs.select("lang", "doc_id", F.posexplode("dwords").alias("dpos", "word"))
-    doc_freq = postings.groupBy("lang", "word").agg(F.count(F.lit(1)).alias("df"))
-    qwords = queries.select("lang", "phrase", "qwords", F.posexplode("qwords").alias("qpos", "word"))
-    rated = qwords.join(doc_freq, ["lang", "word"], "left").withColumn(
-        "df", F.coalesce(F.col("df"), F.lit(0))
+    terms = queries.select("lang", "phrase", "qwords", F.posexplode(phrase_terms("qwords")).alias("qpos", "term"))
+    size = F.size("dwords")
+    entries = F.concat("dwords", F.when(size > 1, phrase_terms("dwords")).otherwise(F.array().cast("array<string>")))
+    postings = (
+        docs.select("lang", "doc_id", size.alias("n_doc_words"), F.posexplode(entries).alias("place", "term"))
+        .withColumn("dpos", F.col("place") % F.col("n_doc_words"))  # pairs follow the words
+        .join(terms.select("lang", "term").distinct(), ["lang", "term"], "left_semi")
     )
-    anchors = (
-        rated.groupBy("lang", "phrase")
-        .agg(
-            F.min_by(F.struct("word", "qpos", "qwords"), F.struct("df", "qpos")).alias("a"),
-            F.min("df").alias("min_df"),
-        )
-        .filter(F.col("min_df") > 0)
-        .select("lang", "phrase", "a.word", "a.qpos", "a.qwords")
+    postings = stored(postings.drop("place"), "postings")
+    found = postings.groupBy("lang", "term").agg(F.count("*").alias("n"))
+    # A term that no document has doesn't come up here; its phrase is dropped below.
+    rarest = (
+        terms.join(found, ["lang", "term"], "left")
+        .groupBy("lang", "phrase")
+        .agg(F.min_by(F.struct("term", "qpos", "qwords"), F.struct(F.coalesce("n", F.lit(0)), "qpos")).alias("by"))
+        .select("lang", "phrase", "by.*")
     )
-    hits = anchors.join(postings, ["lang", "word"]).filter(F.col("dpos") >= F.col("qpos"))
-    hits = hits.join(docs.select("lang", "doc_id", "dwords"), ["lang", "doc_id"])
+    hits = rarest.join(postings, ["lang", "term"])
+    result = ["lang", "phrase", "doc_id", "n_doc_words"]
+    long = hits.where(F.size("qwords") > 2).join(docs.select("lang", "doc_id", "dwords"), ["lang", "doc_id"])
     start = F.col("dpos") - F.col("qpos")
-    verified = hits.filter(
-        (start >= 0)
-        & (F.slice("dwords", (start + 1).cast("int"), F.size("qwords")) == F.col("qwords"))
-    )
-    return verified.select(
-        "lang", "phrase", "doc_id", F.size("dwords").alias("n_doc_words")
-    ).dropDuplicates(["lang", "phrase", "doc_id"])
+    same = (start >= 0) & (F.slice("dwords", F.greatest(start, F.lit(0)) + 1, F.size("qwords")) == F.col("qwords"))
+    return hits.where(F.size("qwords") <= 2).select(*result).unionByName(long.where(same).select(*result)).dropDuplicates(result[:3])
 
 
 def phrase_key(qwords_col) -> F.Column:
@@ -196,22 +201,32 @@ def distinct_phrases(named: DataFrame, text: str) -> DataFrame:
     )
 
 
+def first_of_each(df: DataFrame, keys: list[str], order: list[str], k: int) -> DataFrame:
+    """The first ``k`` rows of each group in ``order``, with their ``rank``.
+
+    Ranking in two steps: first within buckets, each of which takes its rows from
+    some of the tasks before it, then the best ``k`` of every bucket. Both steps
+    cut in the tasks too, so even for a group that every task has rows of, no
+    task receives more than ``k`` rows from each of about the square root of all tasks.
+    """
+    spark = df.sparkSession
+    allow_group_limit(spark, k)
+    buckets = max(1, round(int(spark.conf.get("spark.sql.shuffle.partitions")) ** 0.5))
+    bucketed = df.withColumn("_bucket", F.spark_partition_id() % buckets)
+    for partition in (["_bucket", *keys], keys):
+        place = F.row_number().over(Window.partitionBy(*partition).orderBy(*order))
+        bucketed = bucketed.withColumn("rank", place).where(F.col("rank") <= k)
+    return bucketed.drop("_bucket")
+
+
 def ranked_label_candidates(phrases: DataFrame, entities: DataFrame, k: int = TOP_K) -> DataFrame:
     """(lang, phrase, entity_id, rank) for the best ``k`` items per phrase.
 
     Fewer words in the matching label rank first, then entity_id ascending.
-    A row_number() filter with a constant bound is planned as a group limit
-    before the shuffle, so a phrase with millions of candidates sends at most
-    ``k`` rows per map task to the task that ranks it.
     """
     matches = phrase_matches(phrases, label_docs(entities))
-    allow_group_limit(phrases.sparkSession, k)
-    w = Window.partitionBy("lang", "phrase").orderBy("n_doc_words", "doc_id")
-    return (
-        matches.withColumn("rank", F.row_number().over(w))
-        .filter(F.col("rank") <= k)
-        .select("lang", "phrase", F.col("doc_id").alias("entity_id"), "rank")
-    )
+    ranked = first_of_each(matches, ["lang", "phrase"], ["n_doc_words", "doc_id"], k)
+    return ranked.select("lang", "phrase", F.col("doc_id").alias("entity_id"), "rank")
 
 
 def _mention_phrases(mentions: DataFrame, text: str = "mention") -> DataFrame:

@@ -1,3 +1,5 @@
+import pytest
+
 from lede.operators import linking
 
 ENTITY_SCHEMA = "entity_id string, type string, labels map<string,string>, sitelinks map<string,string>, modified timestamp_ntz"
@@ -85,3 +87,32 @@ def test_phrase_matches_brute_force(spark):
     got = sorted((r.phrase, r.doc_id) for r in linking.phrase_matches(dq, dd).collect())
     want = sorted((p, i) for _, p, q in queries for _, i, d in docs if brute_phrase(q, d))
     assert got == want
+
+
+def test_common_words_are_paired(spark):
+    """Labels that share a word with a phrase are not looked at unless they have its rarest pair."""
+    rows = [(f"Q{i}", "item", {"en": f"the {i} of the"}, None, None) for i in range(3_000)]
+    rows += [("R1", "item", {"en": "of the sea"}, None, None), ("R2", "item", {"en": "The Sea of the sea"}, None, None)]
+    catalogue = spark.createDataFrame(rows, ENTITY_SCHEMA)
+    names = ["of the sea", "the the", "Sea", "sea of", "the 7"]
+    mentions = spark.createDataFrame([(i, "en", name) for i, name in enumerate(names)], "mention_id long, lang string, mention string")
+    found = linking.candidates_by_label(mentions, catalogue)
+    assert sorted(map(tuple, found.collect())) == [(0, "R1"), (0, "R2"), (2, "R1"), (2, "R2"), (3, "R2"), (4, "Q7")]
+
+
+@pytest.mark.parametrize("k", [1, 7, 5_000])
+def test_first_rows_of_a_large_group(spark, k):
+    rows = spark.range(0, 9_000, 1, 9).selectExpr("if(id % 10 < 8, 'hot', concat('g', id % 70)) as g", "id * 7919 % 1000 as n", "id")
+    found = {}
+    for row in linking.first_of_each(rows, ["g"], ["n", "id"], k).collect():
+        found.setdefault(row.g, []).append((row["rank"], row.n, row.id))
+    groups = {}
+    for row in rows.collect():
+        groups.setdefault(row.g, []).append((row.n, row.id))
+    assert {g: sorted(found[g]) for g in found} == {g: [(i, *row) for i, row in enumerate(sorted(groups[g])[:k], 1)] for g in groups}
+
+
+def test_no_cross_joins_in_the_label_lookup(spark):
+    mentions = spark.createDataFrame([(1, "en", "a b c")], "mention_id long, lang string, mention string")
+    plan = linking.top_candidates(mentions, entities(spark))._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
