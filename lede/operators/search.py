@@ -43,8 +43,11 @@ def build_search_index(sentences: DataFrame) -> DataFrame:
 
 
 def write_search_index(postings: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Store the postings as parquet partitioned by lang and field."""
-    postings.write.mode(mode).partitionBy("lang", "field").parquet(path)
+    """Store the postings as parquet partitioned by lang and field.
+
+    Tasks are evened out by lang and field first, so each writes to few of these folders.
+    """
+    postings.hint("rebalance", "lang", "field").write.mode(mode).partitionBy("lang", "field").parquet(path)
 
 
 def term_document_frequency(postings: DataFrame) -> DataFrame:

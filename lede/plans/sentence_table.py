@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lede.schemas import SENTENCE_TABLE, STORED_SENTENCES
-from lede.sources.storage import is_committed, latest_version, read_version, write_version
+from lede.operators.linking import link_titles
+from lede.sources.page_table import PageTable
+from lede.sources.storage import is_committed
 
 STORED_COLUMNS = [f.name for f in STORED_SENTENCES.fields]
 CONTENT_COLUMNS = ["title", "subject_id", "sentence", "lem_sentence"]
@@ -75,22 +77,8 @@ def collapse_stored(stored: DataFrame) -> DataFrame:
     return stored.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
-def upsert_sentences(
-    stored: DataFrame,
-    records: DataFrame,
-    current_keys: DataFrame,
-    ts: dt.datetime | None = None,
-) -> DataFrame:
-    """Merge this run's records into the stored table, one row per page.
-
-    ``records``: the run's sentence records with rev_id. ``current_keys``:
-    (lang, page_id) of every page the run saw. A record replaces the stored
-    row unless the stored rev_id is greater; a page the run saw without a
-    record is removed; a page the run did not see keeps its stored row. A
-    record equal to its stored row keeps the stored row and its time stamp,
-    so a rerun with the same inputs changes nothing.
-    """
-    ts = ts or run_timestamp()
+def merged_sentences(stored: DataFrame, records: DataFrame, current_keys: DataFrame, ts: dt.datetime) -> DataFrame:
+    """The rows of upsert_sentences and those it removes, with ``change``: "kept", "written" or "removed"."""
     old = collapse_stored(stored).select(*[F.col(c).alias("o_" + c) if c not in KEY else F.col(c) for c in STORED_COLUMNS])
     new = stamped(records, ts).select(*[F.col(c).alias("n_" + c) if c not in KEY else F.col(c) for c in STORED_COLUMNS])
     seen = current_keys.select(*KEY).distinct().withColumn("_seen", F.lit(True))
@@ -101,41 +89,78 @@ def upsert_sentences(
     has_old = F.col("o_rev_id").isNotNull()
     has_new = F.col("n_rev_id").isNotNull()
     take_new = has_new & (~has_old | ((F.col("n_rev_id") >= F.col("o_rev_id")) & ~same))
-    keep_old = has_old & (
-        (has_new & ~take_new) | (~has_new & F.col("_seen").isNull())
-    )
-    rows = merged.filter(take_new | keep_old)
+    change = F.when(take_new, "written").when(~has_new & F.col("_seen").isNotNull(), "removed").otherwise("kept")
+    rows = merged.withColumn("change", change).where(has_old | has_new)
     return rows.select(
         *[
-            F.col(c) if c in KEY else F.when(take_new, F.col("n_" + c)).otherwise(F.col("o_" + c)).alias(c)
+            F.col(c) if c in KEY else F.when(F.col("change") == "written", F.col("n_" + c)).otherwise(F.col("o_" + c)).alias(c)
             for c in STORED_COLUMNS
-        ]
+        ],
+        "change",
     )
 
 
-def upsert_table(
-    spark: SparkSession,
-    root: str,
+def upsert_sentences(
+    stored: DataFrame,
     records: DataFrame,
     current_keys: DataFrame,
     ts: dt.datetime | None = None,
-) -> int:
-    """Merge this run's records into the versioned sentence table at ``root``.
+) -> DataFrame:
+    """Merge this run's records into the stored table, one row per page.
 
-    The latest committed version is merged with the records (see
-    upsert_sentences) and written as the next version; readers keep seeing
-    the previous version until that write commits. Returns the new version.
+    ``records``: the run's sentence records with rev_id. ``current_keys``:
+    (lang, page_id) of every page the run saw. A record replaces the stored
+    row unless the stored rev_id is greater; a page the run saw without a
+    record is removed; a page the run did not see keeps its stored row. A
+    record equal to its stored row keeps the stored row and its time stamp,
+    so a rerun with the same inputs changes nothing.
     """
-    prev = latest_version(spark, root)
-    stored = read_version(spark, root, prev, STORED_SENTENCES)
-    version = 0 if prev is None else prev + 1
-    write_version(upsert_sentences(stored, records, current_keys, ts), root, version)
-    return version
+    return merged_sentences(stored, records, current_keys, ts or run_timestamp()).where("change != 'removed'").drop("change")
+
+
+def sentence_pages(spark: SparkSession, path: str, buckets: int = 64) -> PageTable:
+    """The stored sentence table at ``path``, kept in partitions that runs can replace."""
+    return PageTable(spark, path, STORED_SENTENCES, buckets)
 
 
-def read_table_version(spark: SparkSession, root: str) -> DataFrame:
-    """The latest committed version of a versioned sentence table."""
-    return read_version(spark, root, latest_version(spark, root), STORED_SENTENCES)
+def upsert_table(table: PageTable, records: DataFrame, current_keys: DataFrame, ts: dt.datetime | None = None) -> int:
+    """Merge this run's records into the stored table (see upsert_sentences).
+
+    Only partitions with a page that changes, or that is stored more than once,
+    are written. Returns their number: 0 for a rerun with the same inputs.
+    """
+    table.finish()
+    ts = ts or run_timestamp()
+    stored = table.read()
+    changed = merged_sentences(stored, records, current_keys, ts).where("change != 'kept'").select(*KEY)
+    parts = table.parts_of(changed.unionByName(sentence_table_duplicates(stored).select(*KEY)))
+    if parts:
+        table.replace(parts, upsert_sentences(table.read(parts), table.within(parts, records), table.within(parts, current_keys), ts))
+    return sum(map(len, parts.values()))
+
+
+def relinked(stored: DataFrame, entities: DataFrame) -> DataFrame:
+    """Stored rows with ``new_subject_id``: the item that their title has in ``entities``."""
+    return link_titles(stored, entities, "title", "_item").withColumn("new_subject_id", F.array("_item")).drop("_item")
+
+
+def relink_table(table: PageTable, entities: DataFrame, ts: dt.datetime | None = None) -> int:
+    """Give every stored sentence the item that its title has in a new entity catalogue.
+
+    Titles are compared as they are stored. Rows whose item changes get this
+    run's time stamp, all others stay as they are, repeated rows included. A first
+    pass reads only titles and items, and only partitions with a change are then
+    read whole and written. Returns their number.
+    """
+    table.finish()
+    moved = relinked(table.read().select(*KEY, "title", "subject_id"), entities)
+    differs = ~F.col("subject_id").eqNullSafe(F.col("new_subject_id"))
+    parts = table.parts_of(moved.where(differs))
+    if parts:
+        stamp = F.lit((ts or run_timestamp()).isoformat(sep=" ")).cast("timestamp_ntz")
+        rows = relinked(table.read(parts), entities).withColumn("indexed_ts", F.when(differs, stamp).otherwise(F.col("indexed_ts")))
+        table.replace(parts, rows.withColumn("subject_id", F.col("new_subject_id")))
+    return sum(map(len, parts.values()))
 
 
 def sentence_table_diff(stored: DataFrame, records: DataFrame) -> DataFrame:

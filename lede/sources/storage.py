@@ -1,21 +1,11 @@
-"""Committed table versions on any Hadoop-compatible file system.
-
-A version is a directory written by one Spark job; Spark's commit protocol
-creates its _SUCCESS marker only after every task has committed, so a
-version with the marker is complete and one without it is ignored. Readers
-take the newest complete version, so they never see a half-written table.
-"""
+"""Folders on any Hadoop-compatible file system."""
 
 from __future__ import annotations
 
-import re
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
-
-_VERSION_DIR = re.compile(r"^v=(\d+)$")
+from pyspark.sql import SparkSession
 
 
 def _fs(spark: SparkSession, path: str):
@@ -48,40 +38,7 @@ def is_committed(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
 
 
-def version_path(root: str, version: int) -> str:
-    return f"{root.rstrip('/')}/v={version:012d}"
-
-
-def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    """Version numbers under ``root`` whose write completed, ascending."""
-    fs, p = _fs(spark, root)
-    if not fs.exists(p):
-        return []
-    out = []
-    for status in fs.listStatus(p):
-        m = _VERSION_DIR.match(status.getPath().getName())
-        if m and status.isDirectory() and is_committed(spark, status.getPath().toString()):
-            out.append(int(m.group(1)))
-    return sorted(out)
-
-
-def latest_version(spark: SparkSession, root: str, below: int | None = None) -> int | None:
-    versions = [v for v in committed_versions(spark, root) if below is None or v < below]
-    return versions[-1] if versions else None
-
-
-def read_version(spark: SparkSession, root: str, version: int | None, schema: T.StructType) -> DataFrame:
-    """Rows of a committed version, or an empty table when there is none."""
-    if version is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(version_path(root, version))
-
-
-def read_latest(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    return read_version(spark, root, latest_version(spark, root), schema)
-
-
-def write_version(df: DataFrame, root: str, version: int) -> None:
-    """Write ``df`` as version ``version``; a rerun of the same version replaces
-    the output of an earlier, unfinished attempt."""
-    df.write.mode("overwrite").parquet(version_path(root, version))
+def mark(spark: SparkSession, path: str) -> None:
+    """An empty file at ``path``."""
+    fs, p = _fs(spark, path)
+    fs.create(p, True).close()

@@ -1,4 +1,5 @@
 import datetime as dt
+import glob
 import json
 import os
 
@@ -141,22 +142,83 @@ def test_bulk_files(spark, scratch_dir):
         assert doc["sentence"] == 'say "hi"\n' and isinstance(doc["page-id"], int)
 
 
-def test_versioned_upsert_in_place(spark, scratch_dir):
-    from lede.sources.storage import committed_versions, write_version
-
-    root = f"{scratch_dir}/versioned"
-    write_version(stored(spark, [(1, "de", 10, "A", [""], "a", "a", T0), (2, "de", 10, "B", [""], "b", "b", T0)]), root, 0)
-    new = records(spark, [("de", 1, 11, "A", ["Q1"], "a2", "a2")])
-    seen = spark.createDataFrame([("de", 1), ("de", 2)], "lang string, page_id long")
-    assert sentence_table.upsert_table(spark, root, new, seen) == 1
-    first = sorted(map(tuple, sentence_table.read_table_version(spark, root).collect()))
-    assert [(r[0], r[5]) for r in first] == [(1, "a2")]
-    sentence_table.upsert_table(spark, root, new, seen)
-    assert sorted(map(tuple, sentence_table.read_table_version(spark, root).collect())) == first
-    assert committed_versions(spark, root) == [0, 1, 2]
-    # an unfinished write of a later version is never read
-    os.makedirs(f"{root}/v=000000000009/_temporary", exist_ok=True)
-    assert sorted(map(tuple, sentence_table.read_table_version(spark, root).collect())) == first
+def test_published_index(spark, scratch_dir):
+    """Every record once, in files of its language; a second run leaves nothing of the first."""
+    rows = [(lang, i, i, f"T{i}", ["Q1"], 'say "hi"\n', "l") for lang, n in (("de", 45), ("en", 3), ("fr", 1)) for i in range(n)]
+    recs = records(spark, rows).drop("rev_id")
+    export.publish_index(recs, scratch_dir, batch=10)
+    manifest = {row.lang: row for row in export.publish_index(recs.where("lang != 'fr'"), scratch_dir, batch=10).collect()}
+    assert {lang: row.n_records for lang, row in manifest.items()} == {"de": 45, "en": 3}
+    written = {file for file in glob.glob(f"{scratch_dir}/indexes/**/*.txt", recursive=True) if "requests" in file}
+    assert written == {file for row in manifest.values() for file in row.files}
+    for lang, row in manifest.items():
+        lines = [open(file, encoding="utf-8").read().splitlines() for file in row.files]
+        assert max(map(len, lines)) <= 20
+        actions = [json.loads(line)["index"]["_index"] for part in lines for line in part[::2]]
+        pages = [json.loads(line)["page-id"] for part in lines for line in part[1::2]]
+        assert set(actions) == {row.index_name} == {f"test-wiki-sentence-index-{lang}"} and sorted(pages) == list(range(row.n_records))
+        (definition,) = glob.glob(f"{scratch_dir}/indexes/lang={lang}/content=definition/*.txt")
+        body = json.loads(open(definition, encoding="utf-8").read())
+        assert body == json.loads(row.definition)
+        types = {name: field["type"] for name, field in body["mappings"]["wikipedia-sentences"]["properties"].items()}
+        assert types == {"page-id": "long", "subject-id": "keyword", "sentence": "text", "lem-sentence": "text"}
+        assert body["settings"] == {"number_of_shards": 1, "number_of_replicas": 0}
+
+
+def files(folder):
+    return {name: os.stat(name).st_mtime_ns for name in glob.glob(f"{folder}/lang=*/bucket=*/*.parquet")}
+
+
+def page_table(spark, folder, rows):
+    table = sentence_table.sentence_pages(spark, folder, buckets=8)
+    frame = stored(spark, rows)
+    table.replace(table.parts_of(frame), frame)
+    return table
+
+
+def test_upsert_writes_only_changed_parts(spark, scratch_dir):
+    rows = [(i, "de", 10, f"A{i}", [""], "a", "a", T0) for i in range(40)]
+    table = page_table(spark, f"{scratch_dir}/table", rows)
+    before = files(table.path)
+    new = records(spark, [("de", 1, 11, "A1", ["Q1"], "a2", "a2"), ("de", 2, 10, "A2", [""], "a", "a"), ("fr", 9, 1, "F", [""], "f", "")])
+    seen = spark.createDataFrame([("de", 1), ("de", 2), ("de", 3), ("fr", 9)], "lang string, page_id long")
+    assert 2 <= sentence_table.upsert_table(table, new, seen) <= 3
+    first = sorted(map(tuple, table.read().collect()))
+    expected = {(i, "a2" if i == 1 else "a") for i in range(40) if i != 3} | {(9, "f")}
+    assert {(row[0], row[5]) for row in first} == expected and len(first) == 40
+    after = files(table.path)
+    assert sum(before[name] == after.get(name) for name in before) >= len(before) - 2
+    assert sentence_table.upsert_table(table, new, seen) == 0 and files(table.path) == after
+    # a part that loses its last page
+    gone = spark.createDataFrame([("fr", 9)], "lang string, page_id long")
+    assert sentence_table.upsert_table(table, new.where("false"), gone) == 1
+    assert table.read().where("lang = 'fr'").count() == 0
+
+
+def test_relink_after_a_new_catalogue(spark, scratch_dir):
+    rows = [(i, "de", 10, f"A{i}", ["Q1" if i == 5 else ""], "a", "a", T0) for i in range(40)]
+    rows += [rows[7], rows[7], (50, "en", 1, "A7", ["Q9"], "b", "b", T0)]
+    table = page_table(spark, f"{scratch_dir}/table", rows)
+    entity_rows = [("Q3", "item", None, {"de": "A7"}), ("Q20", "item", None, {"de": "A7", "en": "a7"}), ("P1", "property", None, {"de": "A8"}), ("Q2", "item", None, None)]
+    entities = spark.createDataFrame(entity_rows, "entity_id string, type string, labels map<string,string>, sitelinks map<string,string>")
+    before = files(table.path)
+    assert 2 <= sentence_table.relink_table(table, entities) <= 3
+    found = table.read().collect()
+    changed = {(row.page_id, row.lang, *row.subject_id) for row in found if row.indexed_ts != T0}
+    assert len(found) == len(rows) and changed == {(5, "de", ""), (7, "de", "Q20"), (50, "en", "")}
+    after = files(table.path)
+    assert sum(before[name] == after.get(name) for name in before) >= len(before) - 3
+    assert sentence_table.relink_table(table, entities) == 0 and files(table.path) == after
+
+
+def test_a_stopped_replacement_is_finished(spark, scratch_dir):
+    """The rows were stored, but the run ended before they replaced the old ones."""
+    table = page_table(spark, f"{scratch_dir}/table", [(1, "de", 10, "A", [""], "a", "a", T0)])
+    changed = table.bucketed(stored(spark, [(1, "de", 11, "A", [""], "b", "b", T0)]))
+    changed.write.mode("overwrite").parquet(f"{table.path}/_next")
+    assert [row.sentence for row in table.read().collect()] == ["a"]
+    table.finish()
+    assert [row.sentence for row in table.read().collect()] == ["b"]
 
 
 def test_search_index_table(spark, scratch_dir):
