@@ -7,13 +7,30 @@ list of (filling, times) pairs.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import combinations_with_replacement
 
 Counts = dict[int, int]
 Plan = list[tuple[tuple[int, ...], int]]
 
 
+class SearchEnded(Exception):
+    """The search has done all the work it may."""
+
+
+class Work:
+    """Counts the steps of a search, of whatever kind, and ends it after ``limit``."""
+
+    def __init__(self, limit: int):
+        self.left = limit
+
+    def step(self) -> None:
+        self.left -= 1
+        if self.left < 0:
+            raise SearchEnded
+
+
 def lower_bound(counts: Counts, capacity: int) -> int:
     """No packing has fewer bins: for each limit, items too large to share with
     one another take a bin each, and the rest must fit in the space they leave."""
@@ -55,7 +72,7 @@ def without(counts: Counts, filling, times: int) -> Counts:
     return left
 
 
-def fillings(counts: Counts, room: int) -> Iterator[tuple[int, ...]]:
+def fillings(counts: Counts, room: int, work: Work) -> Iterator[tuple[int, ...]]:
     """Undominated ways to fill ``room``, the fullest first, then those with the largest items.
 
     ``reach[i]`` has bit s set if the i smallest lengths can add up to s, so the
@@ -64,6 +81,7 @@ def fillings(counts: Counts, room: int) -> Iterator[tuple[int, ...]]:
     lengths = sorted(length for length in counts if length <= room)
     reach, within = [1], (1 << (room + 1)) - 1
     for length in lengths:
+        work.step()
         sums, left, step = reach[-1], min(counts[length], room // length), 1
         while left:
             take = min(step, left)
@@ -76,6 +94,7 @@ def fillings(counts: Counts, room: int) -> Iterator[tuple[int, ...]]:
             yield ()
             return
         for i in range(upto, 0, -1):
+            work.step()
             length = lengths[i - 1]
             for n in range(min(counts[length], total // length), 0, -1):
                 if reach[i - 1] >> (total - n * length) & 1:
@@ -85,31 +104,36 @@ def fillings(counts: Counts, room: int) -> Iterator[tuple[int, ...]]:
     for total in range(room, -1, -1):
         if reach[-1] >> total & 1:
             for filling in adding_up(total, len(lengths)):
-                if not dominated(filling, counts, room - total):
+                if not dominated(filling, counts, room - total, work):
                     yield filling
 
 
-def dominated(filling: tuple[int, ...], counts: Counts, spare: int) -> bool:
+def dominated(filling: tuple[int, ...], counts: Counts, spare: int, work: Work) -> bool:
     """True if one unused item could stand in for some of the filling's items and
     take at least their room; the items it frees are easier to place than it is."""
+    used = Counter(filling)
     for size in range(1, min(len(filling), 3) + 1):
-        for some in set(combinations(filling, size)):
+        for some in combinations_with_replacement(sorted(used), size):
+            work.step()
+            if any(some.count(length) > used[length] for length in some):
+                continue
             total = sum(some)
             for length in range(total + (size == 1), total + spare + 1):
-                if counts.get(length, 0) > filling.count(length):
+                if counts.get(length, 0) > used[length]:
                     return True
     return False
 
 
-def complete_bins(counts: Counts, capacity: int, search_steps: int = 20_000) -> Plan:
+def complete_bins(counts: Counts, capacity: int, search_steps: int = 300_000) -> Plan:
     """A packing of ``counts`` (items by length) into as few bins as the search finds.
 
     Depth-first: the largest item left opens a bin, each undominated filling of
     its remaining room is a branch, and a filling is used as often as the counts
     allow, or once when that turns out worse. Best fit gives the first incumbent.
     A branch ends when its waste leaves no way to beat the incumbent. The search
-    stops at a proven optimum or after ``search_steps`` bins; the incumbent is
-    then the answer, so every item is placed in any case.
+    stops at a proven optimum or after ``search_steps`` steps of any kind, which
+    bounds its time; the incumbent is then the answer, so every item is placed
+    in any case.
     """
     counts = {length: n for length, n in counts.items() if n}
     if not counts:
@@ -119,11 +143,12 @@ def complete_bins(counts: Counts, capacity: int, search_steps: int = 20_000) ->
     incumbent = best_fit(counts, capacity)
     fewest, bound = sum(times for _, times in incumbent), lower_bound(counts, capacity)
     total = sum(length * n for length, n in counts.items())
+    work = Work(search_steps)
 
     def branches(left: Counts) -> Iterator[tuple[tuple[int, ...], int]]:
         largest = max(left)
         others = without(left, (largest,), 1)
-        for rest in fillings(others, capacity - largest):
+        for rest in fillings(others, capacity - largest, work):
             filling = (largest, *rest)
             most = min(left[length] // filling.count(length) for length in set(filling))
             yield filling, most
@@ -132,29 +157,29 @@ def complete_bins(counts: Counts, capacity: int, search_steps: int = 20_000) ->
 
     path: Plan = []
     stack = [(counts, 0, 0, branches(counts))]
-    while stack and fewest > bound and search_steps:
-        left, bins, waste, options = stack[-1]
-        option = next(options, None)
-        allowed = (fewest - 1) * capacity - total  # waste of a packing with one bin less
-        if option is None or waste > allowed:
-            stack.pop()
-            if path:
-                path.pop()
-            continue
-        filling, times = option
-        spilled = waste + times * (capacity - sum(filling))
-        if spilled > allowed:
-            if times == 1:  # later fillings waste at least as much
+    try:
+        while stack and fewest > bound:
+            work.step()
+            left, bins, waste, options = stack[-1]
+            option = next(options, None)
+            allowed = (fewest - 1) * capacity - total  # waste of a packing with one bin less
+            spilled = waste + option[1] * (capacity - sum(option[0])) if option else 0
+            if option is None or waste > allowed or (spilled > allowed and option[1] == 1):
+                # Later fillings waste at least as much.
                 stack.pop()
                 if path:
                     path.pop()
-            continue
-        search_steps -= 1
-        rest = without(left, filling, times)
-        path.append((filling, times))
-        if rest:
-            stack.append((rest, bins + times, spilled, branches(rest)))
-        else:
-            incumbent, fewest = list(path), bins + times
-            path.pop()
+                continue
+            if spilled > allowed:
+                continue
+            filling, times = option
+            rest = without(left, filling, times)
+            path.append((filling, times))
+            if rest:
+                stack.append((rest, bins + times, spilled, branches(rest)))
+            else:
+                incumbent, fewest = list(path), bins + times
+                path.pop()
+    except SearchEnded:
+        pass
     return incumbent

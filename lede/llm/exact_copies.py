@@ -54,10 +54,14 @@ def exact_duplicates(docs: DataFrame, digest: Callable[[Column], Column] = conte
     keyed = facts.join(collisions, "_digest", "left").withColumn(
         "_variant", F.when(F.col("_texts").isNotNull(), F.col("text_sha256")).otherwise("")
     )
-    groups = keyed.groupBy("_digest", "_variant").agg(
-        F.min("doc_id").alias("keep_id"),
-        F.coalesce(F.min_by("_row", "doc_id"), F.min("_row")).alias("_keep_row"),
-        F.count("*").alias("group_size"),
+    # Stored before the join, so that adaptive execution can split a text with very many copies.
+    groups = write_stage(
+        keyed.groupBy("_digest", "_variant").agg(
+            F.min("doc_id").alias("keep_id"),
+            F.coalesce(F.min_by("_row", "doc_id"), F.min("_row")).alias("_keep_row"),
+            F.count("*").alias("group_size"),
+        ),
+        "groups",
     )
     return keyed.join(groups, ["_digest", "_variant"]).select(
         "doc_id", "keep_id", "group_size", (F.col("_row") == F.col("_keep_row")).alias("kept"), "text_sha256"
@@ -71,10 +75,9 @@ def keep_one_copy(docs: DataFrame) -> DataFrame:
     """
     verdicts = write_stage(exact_duplicates(docs), "verdicts")
     keepers = verdicts.where("kept").select("keep_id", "text_sha256")
-    keyed = docs.withColumn("_sha256", F.sha2(normalized_text(F.col("text")), 256))
-    kept = keyed.join(
-        keepers, (F.col("_sha256") == F.col("text_sha256")) & F.col("doc_id").eqNullSafe(F.col("keep_id")), "left_semi"
-    )
+    keyed = docs.select(F.struct("*").alias("document"), F.sha2(normalized_text(F.col("text")), 256).alias("text_sha256"))
+    same = keyed["text_sha256"] == keepers["text_sha256"]
+    kept = keyed.join(keepers, same & F.col("document.doc_id").eqNullSafe(F.col("keep_id")), "left_semi")
     if not verdicts.where("not kept and doc_id <=> keep_id").isEmpty():
-        kept = kept.dropDuplicates(["doc_id", "_sha256"])
-    return kept.drop("_sha256")
+        kept = kept.withColumn("doc_id", F.col("document.doc_id")).dropDuplicates(["doc_id", "text_sha256"])
+    return kept.select("document.*")

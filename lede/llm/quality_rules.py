@@ -17,10 +17,10 @@ MAX_REPEATED = 0.5  # share of words inside word triples that occur again
 MIN_TEXT_LEFT = 0.5  # share of characters that must survive the line rules
 
 # A word that ends in a symbol or in doubled marks, as spam and broken markup have.
-MARKED_WORD = r"[^\x20\x09-\x0D]([#*$%&<>]|[!?]{2,})+(?![^\x20\x09-\x0D])"
+MARKED_WORD = r"[^\x20\x09-\x0D](?:[#*$%&<>]|[!?]{2,}+)++(?![^\x20\x09-\x0D])"
 MAX_MARKED = 0.3
 # A separator between menu entries, such as | or >.
-SEPARATOR = r"(?<![^\x20\x09-\x0D])[|>»•·]+(?![^\x20\x09-\x0D])"
+SEPARATOR = r"(?<![^\x20\x09-\x0D])[|>»•·]++(?![^\x20\x09-\x0D])"
 MAX_SEPARATORS = 0.2
 MARKS = r"[#*$%&<>!?|»•·]"
 # Lines that say nothing about the document's subject: rights, licences and site notices.
@@ -28,7 +28,7 @@ BOILERPLATE = (
     r"(?i)\b(all rights reserved|(licensed|released) under|terms of (use|service)|privacy policy"
     r"|this (site|website) uses cookies|accept cookies|click here|sign up for our newsletter|skip to content)\b"
 )
-MAX_BOILERPLATE_CHARS = 200  # a longer line is prose that mentions such a phrase
+PHRASE_WORDS = 30  # a line with more words than this for each such phrase is prose that mentions it
 
 
 def line_fails(line: Column) -> Column:
@@ -36,7 +36,7 @@ def line_fails(line: Column) -> Column:
     words = F.regexp_count(line, F.lit(WORD))
     marked = F.regexp_count(line, F.lit(MARKED_WORD)) > MAX_MARKED * words
     navigation = F.regexp_count(line, F.lit(SEPARATOR)) > MAX_SEPARATORS * words
-    boilerplate = (F.char_length(line) <= MAX_BOILERPLATE_CHARS) & line.rlike(BOILERPLATE)
+    boilerplate = F.when(line.rlike(BOILERPLATE), F.regexp_count(line, F.lit(BOILERPLATE)) * PHRASE_WORDS >= words).otherwise(False)
     # Most lines hold none of the marks, which one quick search settles.
     return F.when(line.rlike(MARKS), marked | navigation | boilerplate).otherwise(boilerplate)
 
@@ -107,6 +107,9 @@ def judge_documents(docs: DataFrame) -> DataFrame:
 
 
 def clean_documents(docs: DataFrame) -> DataFrame:
-    """The documents that pass, without their failing lines; all columns stay."""
-    judged = judge_documents(docs.drop("rules")).where("rules.kept")
-    return judged.withColumn("text", F.col("rules.clean_text")).select(*docs.columns)
+    """The documents that pass, without their failing lines; all columns stay.
+
+    Null and empty texts don't pass, and repeated rows stay or go together.
+    """
+    judged = judge_documents(docs.select("text", F.struct("*").alias("document"))).where("rules.kept")
+    return judged.select(*[F.col("rules.clean_text" if name == "text" else f"document.`{name}`").alias(name) for name in docs.columns])

@@ -59,8 +59,12 @@ def known_secrets(text: str) -> Iterator[tuple[Span, str]]:
 
 def other_candidates(text: str, known: list[Span]) -> Iterator[tuple[Span, str]]:
     """Long strings with a digit that no known secret overlaps."""
+    ahead, reach, passed = sorted(known), 0, 0
     for match in CANDIDATE.finditer(text):
-        if DIGIT.search(match[0]) and not any(start < match.end() and match.start() < end for start, end, _ in known):
+        while passed < len(ahead) and ahead[passed][0] < match.end():
+            reach = max(reach, ahead[passed][1])
+            passed += 1
+        if reach <= match.start() and DIGIT.search(match[0]):
             yield (match.start(), match.end(), FORMAT), match[0]
 
 
@@ -131,7 +135,11 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
 
 def redact_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
-    """``docs`` with a mark in place of every secret; overlapping secrets share one mark."""
+    """``docs`` with a mark in place of every secret; overlapping secrets share one mark.
+
+    All rows and columns stay. Null and empty texts are left as they are, and
+    repeated rows get equal texts.
+    """
 
     @F.pandas_udf("string")
     def redact(texts: pd.Series, secrets: pd.Series) -> pd.Series:
@@ -145,4 +153,6 @@ def redact_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
 
         return pd.Series([clean(text, spans) for text, spans in zip(texts, secrets, strict=True)], dtype=object)
 
-    return find_secrets(docs).withColumn("text", redact("text", "secrets")).select(*docs.columns)
+    found = find_secrets(docs.select("text", F.struct("*").alias("document")))
+    columns = [redact("text", "secrets") if name == "text" else F.col("document")[name] for name in docs.columns]
+    return found.select(*[column.alias(name) for column, name in zip(columns, docs.columns, strict=True)])

@@ -138,8 +138,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 3) -> DataFrame:
 def keep_one_variant(docs: DataFrame, shingle: int = 3) -> DataFrame:
     """``docs`` with one document of each near-duplicate group, that of the smallest doc_id.
 
-    Documents without an id stay, as no group can name them.
+    Documents without an id stay, as no group can name them. Rows of different
+    texts that share an id stay together if one of them does.
     """
     groups = near_duplicates(docs, shingle)
-    dropped = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti")
+    dropped = groups.groupBy("doc_id").agg(F.min(F.col("doc_id") != F.col("component_id")).alias("all_go")).where("all_go")
+    return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")

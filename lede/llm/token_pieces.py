@@ -18,7 +18,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 SPECIAL_TOKENS = {"<|endoftext|>": 50256}  # not in the rank file
 PART_CHARS = 1 << 20  # texts are encoded in parts of about this size
 PART_END = re.compile(r"(?<=[^\W\d_]) (?=[^\W\d_])")  # tokens never reach across such a space from the left
-SPACE_RUN = re.compile(r"\s{100000,}")
+# More white space (by Unicode) than the split pattern can match.
+SPACE_RUN = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{100000,}")
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -42,10 +43,25 @@ def text_parts(text: str) -> Iterator[str]:
 
 
 def encode(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
-    """Token ids of a whole text; the name of a special token gives that token."""
-    if len(text) <= PART_CHARS:
-        return encoding.encode_to_numpy(text, allowed_special="all")
-    return np.concatenate([encoding.encode_to_numpy(part, allowed_special="all") for part in text_parts(text)])
+    """Token ids of a whole text; the name of a special token gives that token.
+
+    The split pattern takes a run of white space whole, but leaves its last
+    character to a word that follows. Very long runs are cut out by that rule.
+    """
+    parts, at = [], 0
+    for run in SPACE_RUN.finditer(text) if len(text) > PART_CHARS // 16 else ():
+        alone = run.end() == len(text) or text.startswith(tuple(SPECIAL_TOKENS), run.end())
+        end = run.end() - (not alone)
+        parts += [text[at : run.start()], text[run.start() : end]]
+        at = end
+    parts.append(text[at:])
+    ids = []
+    for i, part in enumerate(parts):
+        if i % 2:
+            ids.append(encoding._encode_single_piece(part))
+        else:
+            ids += [encoding.encode_to_numpy(piece, allowed_special="all") for piece in text_parts(part)]
+    return np.concatenate(ids)
 
 
 def piece_starts(tokens: int, capacity: int) -> list[int]:

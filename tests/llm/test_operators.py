@@ -249,7 +249,7 @@ def test_passages_stay_in_a_document_that_has_them(spark):
     common = [f"{a}{b}" for a in ("the", "of", "and", "it", "so") for b in ("", "re", "n", "s")]
     prose = lambda n: " ".join(random.choice(common, n))
     passage = prose(50)
-    rows = [(1, prose(3_000)), *((i, f"{prose(60)} {passage} {prose(60)}") for i in range(2, 6))]
+    rows = [(1, prose(3_000)), *((i, f"{prose(60)} before{i} {passage} after{i} {prose(60)}") for i in range(2, 6))]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     found = repeated_passages(docs)
     assert {(r.doc_id, r.first_doc_id) for r in found.collect()} == {(i, 2) for i in range(2, 6)}
