@@ -92,7 +92,7 @@ def document_sequences(docs: DataFrame) -> DataFrame:
     return docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(cut, SEQUENCES)
 
 
-def repeated_passages(docs: DataFrame) -> DataFrame:
+def repeated_passages(docs: DataFrame, min_words: int = 30) -> DataFrame:
     """Passages of about 50 words or more that another document has too.
 
     One row for each passage of each document that has it: ``doc_id``, ``start``
@@ -103,9 +103,11 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     one or, for the first one's own rows, the last. Where that document changes
     within a copied text, rows overlap.
 
-    Every shared passage of 50 words is found, but for one that begins with many
-    very short words; of 24 to 49 words, some are. Spans begin and end with chunks,
-    so a few words at a passage's ends lie outside. Repeats within one document
+    Spans begin and end with chunks, so some words at a passage's ends lie outside,
+    and what is left of shorter passages is dropped if it is under ``min_words``. All
+    shared passages of 55 words are found, and all but about one in a thousand of
+    50 words; of shorter ones, some are. (Very short words at a passage's
+    beginning count less, as the hash remembers bytes.) Repeats within one document
     don't count, nor do rows that repeat a doc_id; documents without an id, null
     and empty texts have no passages.
     """
@@ -133,6 +135,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
             F.max(F.col("span").bitwiseAND((1 << 32) - 1)).alias("end"),
             (F.max(last_word) - F.min(word)).alias("words"),
         )
+        .where(F.col("words") >= min_words)
         .select("doc_id", "start", "end", "words", F.least("doc_id", "other").alias("first_doc_id"))
     )
 

@@ -110,7 +110,9 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     model = LabelModel(patterns["votes"].to_numpy(), patterns["count"].to_numpy(dtype=float))
 
     kinds = voted.groupBy("votes", "hits").count()
-    training = kinds.orderBy(F.desc("count"), F.xxhash64("hits")).limit(TRAINING_ROWS).toPandas()
+    # A random draw by hash, in which frequent kinds are likelier; it favours no kind of insult.
+    chance = (F.xxhash64("votes", "hits").bitwiseAND((1 << 52) - 1) + 1) / float(1 << 52)
+    training = kinds.orderBy(-F.log(chance) / F.sqrt("count"), "hits").limit(TRAINING_ROWS).toPandas()
     entries = len(Lexicon(lexicon_stems).entries)
     weights = fit_linear(
         text_features(training["hits"].tolist(), training["votes"].to_numpy(), entries),
