@@ -346,6 +346,11 @@ def disambiguation_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def item_sentence_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every page title of every item, whether the sentence table has its sentence, and if not, why."""
+    return review.item_sentence_coverage(first_sentence_stage(_current(spark, tables_dir)), _entities(spark, tables_dir))
+
+
 def sample_sentences_for_review(spark: SparkSession, tables_dir: str, seed: int = 0) -> DataFrame:
     """Up to 500 uniformly drawn lead sentences per language."""
     linked = _linked(spark, tables_dir).drop("rev_id")
@@ -383,6 +388,12 @@ def link_text_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return link_graph.link_text_candidates(_revision_rows(spark, tables_dir), _entities(spark, tables_dir))
 
 
+def link_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The one item that every requested name most likely means, and what decided it."""
+    mentions = read_table(spark, tables_dir, "mentions")
+    return link_graph.link_mentions(mentions, _revision_rows(spark, tables_dir), _entities(spark, tables_dir))
+
+
 # --- search --------------------------------------------------------------
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lede.functions.text import java_trim, normalize_title
-from lede.operators.linking import link_titles, unique_sitelinks
+from lede.operators.linking import link_titles, top_candidates, unique_sitelinks
 from lede.operators.pages import valid_flag
 from lede.operators.ranking import rank_all
 from lede.operators.redirects import page_facts, resolve_chains
@@ -110,3 +110,31 @@ def redirect_resolved_links(revisions: DataFrame, entities: DataFrame, rules: Pa
     ends = resolve_chains(facts).select("lang", "page_id", "final_page_id", "final_title")
     ended = own.where("own_id = ''").join(ends, ["lang", "page_id"])
     return link_titles(ended, entities, "final_title").select("lang", "page_id", "norm_title", "final_page_id", "entity_id")
+
+
+def link_mentions(mentions: DataFrame, revisions: DataFrame, entities: DataFrame, rules: PageRules = DEFAULT_RULES) -> DataFrame:
+    """``mention_id, entity_id, basis``: the one item that each name most likely means.
+
+    A name means what links with this text lead to most often, first in the
+    page it comes from ("page"), then in all pages ("links"). Otherwise it is the
+    best item whose label has the name ("label"), or none ("none").
+    """
+    facts = linked_page_facts(revisions, rules)
+    in_pages = stored(link_text_items(page_links(facts), title_destinations(facts, entities), "page_id"), "page-items")
+    in_all = in_pages.groupBy("lang", "link_text", "entity_id").agg(F.sum("n_links").alias("n_links"))
+
+    def first_item(counted: DataFrame, keys: list[str], name: str) -> DataFrame:
+        """The item with the most links, and of several the one with the smallest id."""
+        least = F.min(F.struct((-F.col("n_links")).alias("order"), "entity_id"))
+        return stored(counted.groupBy(*keys).agg(least.alias("best")).select(*keys, F.col("best.entity_id").alias(name)), "best-items")
+
+    named = mentions.select("mention_id", "lang", "page_id", F.lower(java_trim("mention")).alias("link_text"))
+    found = (
+        named.join(first_item(in_pages, ["lang", "page_id", "link_text"], "page"), ["lang", "page_id", "link_text"], "left")
+        .join(first_item(in_all, ["lang", "link_text"], "links"), ["lang", "link_text"], "left")
+        .join(top_candidates(mentions, entities, 1).select("mention_id", F.col("entity_id").alias("label")), "mention_id", "left")
+    )
+    basis = F.when(F.col("page").isNotNull(), "page").when(F.col("links").isNotNull(), "links").when(F.col("label").isNotNull(), "label")
+    return found.select(
+        "mention_id", F.coalesce("page", "links", "label", F.lit("")).alias("entity_id"), F.coalesce(basis, F.lit("none")).alias("basis")
+    )

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lede.functions.text import java_trim, normalize_title, subject_name
-from lede.operators.linking import items, link_titles
-from lede.operators.reuse import materialize
+from lede.operators.linking import item_sitelinks, items, link_titles, unique_sitelinks
+from lede.operators.reuse import materialize, stored
 
 
 def link_rate_by_lang(linked: DataFrame) -> DataFrame:
@@ -87,3 +87,29 @@ def sample_per_lang(rows: DataFrame, n: int = 500, seed: int | Column = 0, by: t
     key = F.xxhash64(seed_col, F.col("lang"), F.col("page_id"))
     w = Window.partitionBy(*by).orderBy(key, F.col("page_id"))
     return rows.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= n).drop("_rn")
+
+
+def item_sentence_coverage(stage: DataFrame, entities: DataFrame) -> DataFrame:
+    """Whether the sentence table has a sentence for each item's page title, and if not, why.
+
+    ``entity_id, lang, sitelink, page_id, status``, one row for each sitelink of each
+    item. ``stage`` has the current pages with their reason (see first_sentence_stage).
+    The status is "linked"; "other_item" if another item with the same sitelink has
+    the sentence; the reason why the page yields none; or "missing" without a page.
+    """
+    ok_id = F.when(F.col("reason") == "ok", F.col("page_id"))
+    titles = stored(
+        stage.groupBy("lang", normalize_title("title").alias("sitelink")).agg(
+            F.min(ok_id).alias("ok_id"), F.min(F.struct("page_id", "reason")).alias("first")
+        ),
+        "titles",
+    )
+    owners = unique_sitelinks(entities).select("lang", "sitelink", F.col("entity_id").alias("owner"))
+    found = item_sitelinks(entities).join(owners, ["lang", "sitelink"]).join(titles, ["lang", "sitelink"], "left")
+    status = (
+        F.when(F.col("first").isNull(), "missing")
+        .when(F.col("ok_id").isNull(), F.col("first.reason"))
+        .when(F.col("entity_id") == F.col("owner"), "linked")
+        .otherwise("other_item")
+    )
+    return found.select("entity_id", "lang", "sitelink", F.coalesce("ok_id", "first.page_id").alias("page_id"), status.alias("status"))

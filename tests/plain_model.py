@@ -9,8 +9,14 @@ import re
 
 import regex
 
-from lede.functions.balanced import bracket_passes, strip_all
-from lede.rules import INTERNAL_TITLE_MARKERS, REDIRECT_PREFIXES
+REDIRECT_PREFIXES = ("#Redirect", "#REDIRECT", "#redirect")
+INTERNAL_TITLE_MARKERS = (
+    "Category:", "Template:", "Portal:", "File:", "List_of", "List of", "Benutzer:", "Wikipedia:", "Help:", "Liste_von", "Liste von",
+)
+# What starts a span that is removed with all it encloses, in the order of removal.
+SPANS = (
+    "{{", "(", "[[File:", "[[Category:", "[[Image:", "[[Datei:", "[[Kategorie:", "[[Bild:", "[[image:", "[[:", "[[User:", "[[Template:",
+)
 
 _LINE = "[^\n\r\u0085\u2028\u2029]"
 _DELETIONS = [r"(?s)<!--.*?-->", "<" + _LINE + "*?>", "==" + _LINE + "*?==", r"\{" + _LINE + r"*?\}",
@@ -26,8 +32,22 @@ def markup(s: str) -> str:
     return s
 
 
+def without_spans(s: str, start: str) -> str:
+    """Character by character: a span opens at ``start`` and lasts until as many brackets close as open."""
+    opening, closing = start[0], {"{": "}", "(": ")", "[": "]"}[start[0]]
+    out, depth = [], 0
+    for i, char in enumerate(s):
+        if depth or s.startswith(start, i):
+            depth += (char == opening) - (char == closing)
+        else:
+            out.append(char)
+    return "".join(out)
+
+
 def clean(s: str) -> str:
-    return markup(strip_all(s, bracket_passes()))
+    for start in SPANS:
+        s = without_spans(s, start)
+    return markup(s)
 
 
 def java_trim(s: str) -> str:

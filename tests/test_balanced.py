@@ -19,31 +19,22 @@ def naive(text: str, pattern: str, o: str, c: str) -> str:
     return "".join([*kept, text[end:]])
 
 
-def test_link_examples():
-    assert strip_balanced("[[xxx]]", "[[", "[", "]") == ""
-    assert strip_balanced("abc[[xxx]]", "[[", "[", "]") == "abc"
-    assert strip_balanced("[[xxx]]123", "[[", "[", "]") == "123"
-    assert strip_balanced("a[[x[[x]]x]]1", "[[", "[", "]") == "a1"
-    assert strip_balanced("[[abc[[File:x[[x]]x]]123]]", "[[File:", "[", "]") == "[[abc123]]"
-
-
-def test_templates_and_parentheses():
-    assert strip_balanced("a{{b|{{c}}}}d", "{{", "{", "}") == "ad"
-    assert strip_balanced("x{{y", "{{", "{", "}") == "x"
-    assert strip_balanced("a (b (c) d) e", "(", "(", ")") == "a  e"
-    assert strip_balanced("x) y", "(", "(", ")") == "x) y"
-    assert strip_balanced("a (b", "(", "(", ")") == "a "
-    # multi-line nested templates inside single braces
-    text = "{a {{b\n{{c}}\n}}{{d}} r}"
-    assert strip_balanced(text, "{{", "{", "}") == "{a  r}"
-
-
-def test_caption_links():
-    assert strip_balanced("A[[File:x|a [[b]] c]]B", "[[File:", "[", "]") == "AB"
-    assert strip_balanced("A[[Category:x|*]] B", "[[Category:", "[", "]") == "A B"
-    # a span formed across a deletion is not searched again
-    assert strip_balanced("{{{x}}{y}}", "{{", "{", "}") == ""
-    assert strip_balanced("{{a}}{", "{{", "{", "}") == "{"
+def test_spans_end_where_their_bracket_closes():
+    assert strip_balanced("Rot [[Bild:r.png|ein [[Kreis]] in [Rot]]], dann Blau", "[[Bild:", "[", "]") == "Rot , dann Blau"
+    assert strip_balanced("{{Koord|50|{{#expr:3*{{N}}}}}}Der Fluss{{Quelle}}", "{{", "{", "}") == "Der Fluss"
+    assert strip_balanced("f(x, g(y)) und (z", "(", "(", ")") == "f und "
+    assert strip_balanced("zu) früh( zu", "(", "(", ")") == "zu) früh"
+
+
+def test_only_the_pattern_starts_a_span():
+    assert strip_balanced("{eins} {{zwei\n{drei}\n}} }}", "{{", "{", "}") == "{eins}  }}"
+    assert strip_balanced("[[Fluss]] [[User:K|[[K]]]]", "[[User:", "[", "]") == "[[Fluss]] "
+    assert strip_balanced("", "{{", "{", "}") == ""
+
+
+def test_joined_text_is_not_searched_again():
+    assert strip_balanced("{{weg}}{ {{auch}}{", "{{", "{", "}") == "{ {"
+    assert strip_balanced("{{{drei}}vier}rest", "{{", "{", "}") == "rest"
 
 
 def test_passes_in_order():
