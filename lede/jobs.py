@@ -266,9 +266,10 @@ def suffix_rule_lemmas(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def lemmatize_with_models(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lemma sentences by a form model learned from the earlier run's stored lemmas."""
-    model = lemma_models.learn_form_model(read_table(spark, tables_dir, "prior_sentences"))
-    return lemma_models.lemmatize_with_form_model(_unlinked_sentences(spark, tables_dir, ("en", "de")), model)
+    """Lemma and German tag of every lead-sentence token, by models learned from stored lemmas and the tag lexicon."""
+    lemma_model = lemma_models.learn_form_model(read_table(spark, tables_dir, "prior_sentences"))
+    tag_model = lemma_models.TagModel(read_table(spark, tables_dir, "tag_lexicon"))
+    return lemma_models.lemmatize_with_form_model(_unlinked_sentences(spark, tables_dir, ("en", "de")), lemma_model, tag_model)
 
 
 # --- linking -------------------------------------------------------------

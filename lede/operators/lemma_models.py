@@ -3,10 +3,12 @@ learned from an earlier run's stored lemma sentences."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lede.functions.text import has_annotation, tokens
+from lede.functions.text import has_annotation
+from lede.operators.lemmas import token_rows
+from lede.operators.reuse import stored as stored_table
 
 
 def _common_prefix_length(a, b):
@@ -102,14 +104,14 @@ def apply_suffix_rules(words_df: DataFrame, rules: DataFrame) -> DataFrame:
 def aligned_lemma_pairs(stored: DataFrame) -> DataFrame:
     """(lang, token, prev_token, lemma) from stored sentences and their lemmas.
 
-    A stored lemma sentence holds one lemma per token of its sentence, joined
-    by spaces; sentences whose counts differ (a lemma with inner spaces) are
-    left out rather than misaligned.
+    A stored lemma sentence holds one lemma per token of its sentence, both
+    joined by spaces; sentences whose counts differ (a lemma with inner spaces)
+    are left out rather than misaligned.
     """
     pairs = stored.select(
         "lang",
-        tokens("sentence").alias("_t"),
-        F.split(F.col("lem_sentence"), " ").alias("_l"),
+        F.split("sentence", " ").alias("_t"),
+        F.split("lem_sentence", " ").alias("_l"),
     ).filter((F.size("_t") == F.size("_l")) & (F.size("_t") > 0))
     return pairs.select(
         "lang",
@@ -137,21 +139,40 @@ def _majority(pairs: DataFrame, keys: list[str], min_support: int) -> DataFrame:
     )
 
 
+def token_kind(token: Column) -> Column:
+    """Whether a token is capitalized, another word or a mark."""
+    return F.when(token.rlike(r"^\p{Lu}"), "capitalized").when(token.rlike(r"\p{L}"), "word").otherwise("mark")
+
+
+def token_ending(token: Column) -> Column:
+    return F.concat_ws(" ", token_kind(token), F.right(token, F.lit(3)))
+
+
 class FormModel:
-    """Lemmas the stored run chose: by (previous token, token) where that
-    context was seen at least ``min_context`` times, else by the token."""
+    """Lemmas the stored run chose: by the previous token and the token, else by the
+    previous token's kind (see token_kind) and the token, where that context was
+    seen at least ``min_context`` times, else by the token alone."""
 
     def __init__(self, stored: DataFrame, min_context: int = 2):
         pairs = aligned_lemma_pairs(stored)
-        self.by_token = _majority(pairs, ["lang", "token"], 1)
-        self.by_context = _majority(pairs.filter(F.col("prev_token").isNotNull()), ["lang", "prev_token", "token"], min_context)
+        # Stored, so that small tables are broadcast and joins on very common tokens can be split.
+        self.by_token = stored_table(_majority(pairs, ["lang", "token"], 1), "lemmas")
+        after = pairs.filter(F.col("prev_token").isNotNull()).withColumn("prev_kind", token_kind(F.col("prev_token")))
+        self.by_context = stored_table(_majority(after, ["lang", "prev_token", "token"], min_context), "lemmas")
+        self.by_kind = stored_table(_majority(after, ["lang", "prev_kind", "token"], min_context), "lemmas")
 
     def annotate(self, rows: DataFrame) -> DataFrame:
         """Add ``model_lemma`` to rows of (lang, prev_token, token); null when unseen."""
         ctx = self.by_context.select("lang", "prev_token", "token", F.col("lemma").alias("_ctx"))
+        kind = self.by_kind.select("lang", "prev_kind", "token", F.col("lemma").alias("_kind"))
         tok = self.by_token.select("lang", "token", F.col("lemma").alias("_tok"))
-        out = rows.join(ctx, ["lang", "prev_token", "token"], "left").join(tok, ["lang", "token"], "left")
-        return out.withColumn("model_lemma", F.coalesce("_ctx", "_tok")).drop("_ctx", "_tok")
+        out = (
+            rows.withColumn("prev_kind", token_kind(F.col("prev_token")))
+            .join(ctx, ["lang", "prev_token", "token"], "left")
+            .join(kind, ["lang", "prev_kind", "token"], "left")
+            .join(tok, ["lang", "token"], "left")
+        )
+        return out.withColumn("model_lemma", F.coalesce("_ctx", "_kind", "_tok")).drop("_ctx", "_kind", "_tok", "prev_kind")
 
 
 def learn_form_model(stored: DataFrame) -> FormModel:
@@ -163,30 +184,44 @@ def _guess(token="token", model="model_lemma"):
     return F.when(has_annotation(token), F.col(token)).otherwise(F.coalesce(F.col(model), F.lower(token)))
 
 
-def lemmatize_with_form_model(sentences: DataFrame, model: FormModel) -> DataFrame:
-    """(lang, page_id, lem_sentence) by the learned model; unseen tokens lower-cased."""
-    toks = sentences.select("lang", "page_id", tokens("sentence").alias("_t"))
-    rows = toks.select(
-        "lang",
-        "page_id",
-        F.inline_outer(
-            F.transform(
-                "_t",
-                lambda t, i: F.struct(
-                    i.alias("pos"), t.alias("token"), F.when(i > 0, F.element_at("_t", i)).alias("prev_token")
-                ),
-            )
-        ),
-    )
-    looked = model.annotate(rows)
-    return looked.groupBy("lang", "page_id").agg(
-        F.array_join(
-            F.transform(
-                F.array_sort(F.collect_list(F.when(F.col("pos").isNotNull(), F.struct("pos", _guess().alias("l"))))),
-                lambda x: x["l"],
-            ),
-            " ",
-        ).alias("lem_sentence")
+class TagModel:
+    """German part-of-speech tags from a lexicon, for any token.
+
+    The tag of a token after the previous one, else that of the token alone,
+    else the most frequent tag of forms with the same ending, or of the same kind
+    (capitalized, other words, marks).
+    """
+
+    def __init__(self, tag_lexicon: DataFrame):
+        tag, form = F.mode("tag", True), F.col("form")
+        default = F.max(F.when(F.col("prev_form").isNull(), F.col("tag")))
+        known = tag_lexicon.distinct()
+        self.levels = [
+            (["token", "prev_token"], known.where("prev_form is not null").groupBy(form.alias("token"), F.col("prev_form").alias("prev_token")).agg(tag.alias("tag"))),
+            (["token"], known.groupBy(form.alias("token")).agg(F.coalesce(default, tag).alias("tag"))),
+            (["ending"], known.groupBy(token_ending(form).alias("ending")).agg(tag.alias("tag"))),
+            (["kind"], known.groupBy(token_kind(form).alias("kind")).agg(tag.alias("tag"))),
+        ]
+        self.most_frequent = known.agg(tag).first()[0]
+
+    def annotate(self, rows: DataFrame) -> DataFrame:
+        """Add ``tag`` to token rows, null for other languages."""
+        rows = rows.withColumn("kind", token_kind(F.col("token"))).withColumn("ending", token_ending(F.col("token")))
+        for level, (keys, tags) in enumerate(self.levels):
+            rows = rows.join(stored_table(tags.withColumnRenamed("tag", f"_tag{level}"), "tags"), keys, "left")
+        tag = F.coalesce(*[f"_tag{level}" for level in range(len(self.levels))], F.lit(self.most_frequent))
+        return rows.withColumn("tag", F.when(F.col("lang") == "de", tag))
+
+
+def lemmatize_with_form_model(sentences: DataFrame, lemmas: FormModel, tags: TagModel) -> DataFrame:
+    """(lang, page_id, pos, token, lemma, tag) for every token of English and German sentences.
+
+    Tokens that the lemma model hasn't seen are lower-cased, and wiki marks are
+    their own lemmas. Only German tokens have tags.
+    """
+    rows = token_rows(sentences, "sentence", ["lang", "page_id"]).where("pos is not null")
+    return tags.annotate(lemmas.annotate(rows)).select(
+        "lang", "page_id", F.col("pos").cast("int").alias("pos"), "token", _guess().alias("lemma"), "tag"
     )
 
 
