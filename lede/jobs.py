@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lede.operators import history, lemma_models, lemmas, link_graph, linking, markup, pages, redirects, review, search
+from lede.operators import history, lemma_models, lemmas, link_graph, link_rank, linking, markup, pages, redirects, review, search
 from lede.operators.reuse import materialize
 from lede.operators.sentences import current_clean_texts, first_sentence_stage, validation_report
 from lede.operators.sentences import extract_subject_names as _subjects
@@ -389,6 +389,11 @@ def link_text_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return link_graph.link_text_candidates(_revision_rows(spark, tables_dir), _entities(spark, tables_dir))
 
 
+def page_link_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How prominent each article is in the link graph of its wiki."""
+    return link_rank.page_link_rank(_revision_rows(spark, tables_dir))
+
+
 def link_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The one item that every requested name most likely means, and what decided it."""
     mentions = read_table(spark, tables_dir, "mentions")

@@ -39,21 +39,27 @@ def page_links(facts: DataFrame) -> DataFrame:
     return links.withColumn("target", link_target("link")).where("target != ''")
 
 
-def title_destinations(facts: DataFrame, entities: DataFrame) -> DataFrame:
-    """``lang, target, target_page_id, entity_id`` for every title that leads to a page or an item.
+def title_pages(facts: DataFrame) -> DataFrame:
+    """``lang, target, target_page_id, final_title`` for the title of every page.
 
     The page is the one with the smallest id of all that have the title, or the
-    end of its redirect chain. The item is that of the title or else of the page.
-    Stored, as each title is looked up by the links of many pages.
+    end of its redirect chain, which then has a title of its own.
     """
     first = facts.groupBy("lang", "norm_title").agg(F.min(F.struct("page_id", "is_redirect")).alias("first"))
     titles = first.select("lang", F.col("norm_title").alias("target"), "first.page_id", "first.is_redirect")
     ends = resolve_chains(facts).select("lang", "page_id", "final_page_id", "final_title")
-    ended = titles.join(ends, ["lang", "page_id"], "left").select(
-        "lang", "target", F.when(F.col("is_redirect"), F.col("final_page_id")).otherwise(F.col("page_id")).alias("target_page_id"), "final_title"
-    )
+    page_id = F.when(F.col("is_redirect"), F.col("final_page_id")).otherwise(F.col("page_id"))
+    return titles.join(ends, ["lang", "page_id"], "left").select("lang", "target", page_id.alias("target_page_id"), "final_title")
+
+
+def title_destinations(facts: DataFrame, entities: DataFrame) -> DataFrame:
+    """``lang, target, target_page_id, entity_id`` for every title that leads to a page or an item.
+
+    For the page see title_pages. The item is that of the title or else of the
+    page. Stored, as each title is looked up by the links of many pages.
+    """
     items = unique_sitelinks(entities).select("lang", F.col("sitelink").alias("target"), F.col("entity_id").alias("own_id"))
-    named = ended.join(items, ["lang", "target"], "full")
+    named = title_pages(facts).join(items, ["lang", "target"], "full")
     # Only redirects have a final title of their own.
     moved = link_titles(named.where("final_title is not null and own_id is null"), entities, "final_title", "final_id")
     settled = named.where("final_title is null or own_id is not null").withColumn("final_id", F.lit(""))
