@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
-from lede.sources.storage import new_folder
+from lede.sources.storage import new_folder, shared_folder
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -13,13 +12,11 @@ def materialize(df: DataFrame) -> DataFrame:
 
     Spark does not share a subplan between two branches of one query when it
     holds a non-deterministic step (the markup cleaner is one), so each branch
-    would recompute it. With a checkpoint folder configured (the shared folder
-    of spark.checkpoint.dir) the rows are written there and lineage is cut;
-    otherwise they are persisted in memory and on local disk.
+    would recompute it. The rows are written to the shared folder of
+    spark.checkpoint.dir, which cuts their lineage and survives lost executors.
     """
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    shared_folder(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:

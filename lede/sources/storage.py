@@ -14,8 +14,8 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def new_folder(spark: SparkSession, name: str) -> str:
-    """An unused folder under spark.checkpoint.dir, which the whole cluster shares.
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder under spark.checkpoint.dir, which the whole cluster shares.
 
     Only a local session without that setting gets a temporary folder.
     """
@@ -25,7 +25,12 @@ def new_folder(spark: SparkSession, name: str) -> str:
         if not shared and not context.master.startswith("local["):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="lede-"))
-    return f"{context.getCheckpointDir().rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    return context.getCheckpointDir().rstrip("/")
+
+
+def new_folder(spark: SparkSession, name: str) -> str:
+    """An unused folder in the shared one."""
+    return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
