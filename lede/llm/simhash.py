@@ -91,7 +91,9 @@ def fingerprint_links(distinct: DataFrame, crowd: int = CROWD) -> DataFrame:
     def keys_of(values: pd.Series) -> pd.Series:
         return pd.Series([np.unique(keys) for keys in fuzzy_keys(values.to_numpy())])
 
-    keyed = distinct.select("fingerprint", F.explode(keys_of("fingerprint")).alias("key"))
+    # Spark takes exploded rows for as small as the table they come from and would
+    # broadcast them all. Once they are stored, their size is known.
+    keyed = write_stage(distinct.select("fingerprint", F.explode(keys_of("fingerprint")).alias("key")), "keys")
     shared = keyed.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
     candidates = write_stage(keyed.join(shared, "key"), "candidates")
     few = candidates.where(F.col("members") <= crowd)
