@@ -96,7 +96,8 @@ def fingerprint_links(distinct: DataFrame, crowd: int = CROWD) -> DataFrame:
     keyed = write_stage(distinct.select("fingerprint", F.explode(keys_of("fingerprint")).alias("key")), "keys")
     shared = keyed.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
     candidates = write_stage(keyed.join(shared, "key"), "candidates")
-    few = candidates.where(F.col("members") <= crowd)
+    # The two joins below grow with the documents, and no key in them has many rows: they are merged, never broadcast.
+    few = candidates.where(F.col("members") <= crowd).hint("merge")
     near = (
         few.select("key", F.col("fingerprint").alias("a"))
         .join(few.select("key", F.col("fingerprint").alias("b")), "key")
@@ -109,7 +110,7 @@ def fingerprint_links(distinct: DataFrame, crowd: int = CROWD) -> DataFrame:
         "fingerprint", F.col("fingerprint").bitwiseXOR(F.col("bit")).alias("between")
     )
     least = around.groupBy("between").agg(F.min("fingerprint").alias("b"), F.count("*").alias("n")).where("n > 1")
-    crowded = around.join(least, "between").select(F.col("fingerprint").alias("a"), "b").where("a != b")
+    crowded = around.hint("merge").join(least, "between").select(F.col("fingerprint").alias("a"), "b").where("a != b")
     return near.unionByName(crowded).distinct()
 
 
