@@ -1,7 +1,7 @@
 """Markup cleaning of revision texts.
 
 The bracket passes (templates, parentheses, namespace links) run in one
-pandas UDF call per Arrow batch; the six regular-expression deletions run
+Arrow UDF call per batch; the six regular-expression deletions run
 natively afterwards. Comments are deleted only in that last step, so an
 unclosed "(" inside a comment still truncates the text, as the job intends.
 """

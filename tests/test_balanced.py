@@ -1,10 +1,12 @@
 import re
+import tracemalloc
 from itertools import accumulate
 
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lede.functions.balanced import strip_all, strip_balanced
+from lede.functions.balanced import balanced_strip_udf, strip_all, strip_balanced
 
 
 def naive(text: str, pattern: str, o: str, c: str) -> str:
@@ -47,3 +49,16 @@ def test_passes_in_order():
 def test_matches_recursive_rule(text):
     for pattern, o, c in [("[[", "[", "]"), ("{{", "{", "}"), ("(", "(", ")"), ("[[F:", "[", "]")]:
         assert strip_balanced(text, pattern, o, c) == naive(text, pattern, o, c)
+
+
+def test_a_batch_is_never_held_whole_as_python_strings():
+    texts = pa.array(["{{weg}}日" * 1000, None, ""] * 1000)  # 20 MB as Python strings
+    strip = balanced_strip_udf([("{{", "{", "}")]).func
+    tracemalloc.start()
+    try:
+        stripped = strip(texts)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert stripped.equals(pa.array(["日" * 1000, None, ""] * 1000)) and peak < 4_000_000
+    assert len(strip(texts[:0])) == 0
