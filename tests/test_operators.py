@@ -93,3 +93,11 @@ def test_failed_input_leaves_the_old_table(spark, scratch_dir):
     with pytest.raises(Exception):
         sentence_table.write_sentence_table(broken, path)
     assert [tuple(r) for r in spark.read.parquet(path).collect()] == [tuple(r) for r in old.collect()]
+
+
+def test_templates_leave_every_text_of_a_large_batch(spark):
+    """Each text keeps its own row, over many more texts than the cleaner holds at a time."""
+    text = "case when id % 7 = 0 then null else concat('a', id, '{{b|{{', id, '}}}}d') end as text"
+    revisions = spark.range(0, 1000, 1, 1).selectExpr("id as rev_id", text)  # made up
+    found = {r.rev_id: r.text for r in markup.strip_templates(revisions.unionByName(revisions)).collect()}
+    assert found == {i: f"a{i}d" for i in range(1000) if i % 7}
