@@ -8,7 +8,7 @@ set aside in a quarantine instead of being dropped silently.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # The fields of a <page> element the job reads. Ids are read as strings so a
@@ -103,21 +103,24 @@ def read_wiki_dump(chunks: DataFrame) -> DataFrame:
     return readable_pages(parse_dump_chunks(chunks))
 
 
-def readable_pages(parsed: DataFrame) -> DataFrame:
-    """Typed page rows of already parsed chunks (see parse_dump_chunks)."""
-    return parsed.filter(F.col("problem").isNull()).select(
-        "chunk_id",
-        "lang",
+def page_columns() -> list[Column]:
+    """The typed columns of a page, from already parsed chunks (see parse_dump_chunks)."""
+    return [
+        F.col("chunk_id"),
+        F.col("lang"),
         F.col("_id").try_cast("long").alias("page_id"),
         F.col("_ns").try_cast("int").alias("ns"),
-        "title",
-        "redirect_title",
+        F.col("title"),
+        F.col("redirect_title"),
         F.col("_rev_id").try_cast("long").alias("rev_id"),
-        F.to_timestamp_ntz(F.regexp_replace("_rev_ts", "Z$", ""), F.lit("yyyy-MM-dd'T'HH:mm:ss")).alias(
-            "rev_ts"
-        ),
-        "text",
-    )
+        F.to_timestamp_ntz(F.regexp_replace("_rev_ts", "Z$", ""), F.lit("yyyy-MM-dd'T'HH:mm:ss")).alias("rev_ts"),
+        F.col("text"),
+    ]
+
+
+def readable_pages(parsed: DataFrame) -> DataFrame:
+    """Typed page rows of already parsed chunks (see parse_dump_chunks)."""
+    return parsed.filter(F.col("problem").isNull()).select(*page_columns())
 
 
 def dump_quarantine(chunks: DataFrame, keep_xml: bool = False) -> DataFrame:
