@@ -1,8 +1,8 @@
 """Markup cleaning of revision texts.
 
 The bracket passes (templates, parentheses, namespace links) run in one
-Arrow UDF call per batch; the six regular-expression deletions run
-natively afterwards. Comments are deleted only in that last step, so an
+Python call per text or batch of texts; the six regular-expression deletions
+run natively afterwards. Comments are deleted only in that last step, so an
 unclosed "(" inside a comment still truncates the text, as the job intends.
 """
 
@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lede.functions.balanced import Pass, balanced_strip_udf, bracket_passes
+from lede.functions.balanced import Pass, balanced_strip_text_udf, balanced_strip_udf, bracket_passes
 from lede.functions.text import strip_markup
 from lede.operators.parallelism import spread
 from lede.rules import DEFAULT_RULES, PageRules
@@ -42,7 +42,7 @@ def _per_revision(revisions: DataFrame, transform) -> DataFrame:
 
 
 def _passes(passes: Sequence[Pass]):
-    udf = balanced_strip_udf(passes)
+    udf = balanced_strip_text_udf(passes)
     return lambda text: udf(text)
 
 

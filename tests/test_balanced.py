@@ -6,7 +6,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lede.functions.balanced import balanced_strip_udf, strip_all, strip_balanced
+from lede.functions.balanced import balanced_strip_text_udf, balanced_strip_udf, strip_all, strip_balanced
 
 
 def naive(text: str, pattern: str, o: str, c: str) -> str:
@@ -62,3 +62,11 @@ def test_a_batch_is_never_held_whole_as_python_strings():
         tracemalloc.stop()
     assert stripped.equals(pa.array(["日" * 1000, None, ""] * 1000)) and peak < 4_000_000
     assert len(strip(texts[:0])) == 0
+
+
+def test_texts_pass_unchanged_through_both_functions(spark):
+    texts = ["{{weg}}\U0001d11e\x00é\r\n\u2028", None, "", "x{{y"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    for make in (balanced_strip_udf, balanced_strip_text_udf):
+        found = df.select("i", make([("{{", "{", "}")])("t")).orderBy("i").collect()
+        assert [r[1] for r in found] == ["\U0001d11e\x00é\r\n\u2028", None, "", "x"]
