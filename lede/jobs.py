Join the lemmas of whole texts before they are grouped by page

Symptom: lemmatize_clean_text spilled to disk, because grouping single tokens by page sorts every token that a task holds.
Evidence: Over 0.11 GB, with Spark's default partition sizes and a heap of 2 GB for four cores, that stage spilled 213 MB (from the event log); its lists of tokens made 219 of the 317 MB of shuffle.
Fix: Neighbouring tokens of a text are joined in Arrow batches first, so that the grouping sorts a few rows for each page. It still puts rows in order that arrive otherwise.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1136 -> 903 s, shuffle 3.15 -> 1.60 GB, spill 1.28 -> 0.00 GB, read 1.04 -> 1.04 GB, longest task 74 -> 52 s, peak JVM execution memory of a task 305 -> 305 MB; at 6 GB of input CPU 4660 -> 4282 s, shuffle 18.78 -> 9.52 GB, spill 10.54 -> 0.00 GB, read 6.18 -> 6.18 GB, longest task 63 -> 54 s, peak JVM execution memory of a task 304 -> 304 MB; with hot keys, at 1 GB of input CPU 936 -> 938 s, shuffle 3.15 -> 1.60 GB, spill 1.28 -> 0.00 GB, read 1.04 -> 1.04 GB, longest task 53 -> 56 s, peak JVM execution memory of a task 305 -> 305 MB.

@@ -246,7 +246,9 @@ def validate_lexicons(spark: SparkSession, tables_dir: str) -> DataFrame:
 def lemmatize_clean_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The lemma text of every valid page's whole cleaned text."""
     cleaned = current_clean_texts(_current(spark, tables_dir)).filter(F.col("clean").isNotNull())
-    return lemmas.lemmatize_column(cleaned, "clean", ["lang", "page_id"], _lexicons(spark, tables_dir), "lem_text")
+    return lemmas.lemmatize_column(
+        cleaned, "clean", ["lang", "page_id"], _lexicons(spark, tables_dir), "lem_text", long_texts=True
+    )
 
 
 def _unlinked_sentences(spark: SparkSession, tables_dir: str, languages) -> DataFrame:

@@ -11,7 +11,11 @@ lookups; common tokens such as articles therefore cause no skew.
 from __future__ import annotations
 
 import copy
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -227,6 +231,31 @@ def lemmatize_tokens(rows: DataFrame, lex: Lexicons) -> DataFrame:
     )
 
 
+def join_neighbours(lemma_rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Neighbouring tokens of a text as one row: the first one's ``pos``, and their lemmas joined by spaces as ``lemma``.
+
+    Grouping the tokens of whole texts sorts every token of a task. Tokens mostly
+    arrive in text order, so nearly all of them are joined here, an Arrow batch at a
+    time, and regroup_lemmas is left with a few rows for each text. Rows in any other
+    order are right too, only more.
+    """
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            before, after = batch.slice(0, batch.num_rows - 1), batch.slice(1)
+            follows = pc.equal(after["pos"], pc.add(before["pos"], 1))
+            for key in keys:
+                follows = pc.and_(follows, pc.equal(after[key], before[key]))
+            follows = pc.fill_null(follows, False).to_numpy(zero_copy_only=False)
+            starts = np.append(0, np.flatnonzero(~follows) + 1)
+            runs = pa.ListArray.from_arrays(pa.array(np.append(starts, len(batch)), pa.int32()), batch["lemma"])
+            first = batch.select([*keys, "pos"]).take(pa.array(starts))
+            yield pa.RecordBatch.from_arrays([*first.columns, pc.binary_join(runs, " ")], [*keys, "pos", "lemma"])
+
+    rows = lemma_rows.select(*keys, "pos", "lemma")
+    return rows.mapInArrow(join, rows.schema)
+
+
 def regroup_lemmas(lemma_rows: DataFrame, keys: list[str], out: str = "lem_sentence") -> DataFrame:
     """Join each row group's lemmas in token order with single spaces, trimmed.
 
@@ -249,14 +278,15 @@ def regroup_lemmas(lemma_rows: DataFrame, keys: list[str], out: str = "lem_sente
 
 
 def lemmatize_column(
-    df: DataFrame, text: str, keys: list[str], lex: Lexicons, out: str = "lem_sentence"
+    df: DataFrame, text: str, keys: list[str], lex: Lexicons, out: str = "lem_sentence", long_texts: bool = False
 ) -> DataFrame:
     """``df`` grouped back by ``keys`` with the lemma sentence of ``text``.
 
-    ``keys`` must identify a row and should carry every column to keep.
+    ``keys`` must identify a row and should carry every column to keep. Set
+    ``long_texts`` for whole articles (see join_neighbours).
     """
-    rows = token_rows(df, text, keys)
-    return regroup_lemmas(lemmatize_tokens(rows, lex), keys, out)
+    rows = lemmatize_tokens(token_rows(df, text, keys), lex)
+    return regroup_lemmas(join_neighbours(rows, keys) if long_texts else rows, keys, out)
 
 
 def sentence_token_lemmas(sentences: DataFrame, lex: Lexicons, languages=("en", "de")) -> DataFrame:

@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from lede.operators import lemmas
 from lede.operators.lemmas import LexiconConflict, Lexicons, lemmatize_column, lexicon_conflicts, sentence_token_lemmas
 
 LEMMA_SCHEMA = "lang string, form string, tag string, lemma string"
@@ -97,3 +98,20 @@ def test_lemmas_do_not_depend_on_partitioning(spark):
     b = lemmatize_column(rows.coalesce(1), "sentence", ["lang", "page_id"], lex)
     assert sorted(a.collect()) == sorted(b.collect())
     assert a.select(F.countDistinct("lem_sentence")).first()[0] == 1
+
+
+def test_joined_neighbours_group_to_the_same_texts(spark):
+    """Rows out of order, without tokens, with null keys or of interleaved texts included."""
+    rows = [("en", 1, pos, f"w{pos}") for pos in range(50)]
+    rows += [("en", 2, None, None), (None, 3, 0, "x"), (None, 3, 1, "y"), ("de", None, 0, "n"), ("de", None, 1, "")]
+    rows += [("de", 4, 2, "c"), ("de", 4, 0, "a"), ("de", 4, 1, "b"), ("de", 5, 0, "a"), ("de", 6, 1, "q"), ("de", 5, 1, "b"), ("de", 6, 0, "p")]
+    tokens = spark.createDataFrame(rows, "lang string, page_id long, pos int, lemma string").coalesce(1)
+    joined = lemmas.join_neighbours(tokens, ["lang", "page_id"])
+    assert joined.where("page_id = 1").count() == 1
+
+    def texts(df):
+        return {(row.lang, row.page_id): row.lem_sentence for row in lemmas.regroup_lemmas(df, ["lang", "page_id"]).collect()}
+
+    assert texts(joined) == texts(tokens)
+    assert texts(joined)["de", 4] == "a b c" and texts(joined)["en", 2] == ""
+    assert joined.where("false").count() == 0 and lemmas.join_neighbours(tokens.where("page_id < 0"), ["lang", "page_id"]).count() == 0
