@@ -42,14 +42,18 @@ def index_vectors() -> tuple[np.ndarray, np.ndarray]:
 
 
 def add_contexts(vectors: np.ndarray, ids: np.ndarray, places: np.ndarray, signs: np.ndarray) -> None:
-    """Add to each word's vector the index vectors of the words around it, for one text."""
-    size = vectors.size
-    for offset in range(-REACH, REACH + 1):
-        words = ids[max(0, -offset) : len(ids) - max(0, offset)] * DIMENSIONS
-        around = ids[max(0, offset) : len(ids) + min(0, offset)]
-        for active in range(ACTIVE):
-            flat = np.bincount(words + places[around, active], weights=signs[around, active], minlength=size)
-            vectors += flat.reshape(vectors.shape)
+    """Add to each word's vector its own index vector and those of the words around it, for one text.
+
+    Texts repeat their word pairs, so pairs are counted first and each is added once, times its count.
+    """
+    ids = ids.astype(np.int32)  # wide enough for the number of a pair, too
+    for distance in range(REACH + 1):
+        pairs, counts = np.unique(ids[: len(ids) - distance] * BUCKETS + ids[distance:], return_counts=True)
+        left, right = np.divmod(pairs, BUCKETS)
+        for words, around in ((left, right), (right, left)) if distance else ((left, right),):
+            for active in range(ACTIVE):
+                flat, weights = words * DIMENSIONS + places[around, active], signs[around, active] * counts
+                vectors += np.bincount(flat, weights=weights, minlength=vectors.size).reshape(vectors.shape)
 
 
 def batch_ids(texts: pd.Series) -> Iterator[np.ndarray]:
